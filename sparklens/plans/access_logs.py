@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklens.functions.scalar import utc_date
-from sparklens.operators.logs import host_and_status, parse_access_log
+from sparklens.operators.logs import LINE_PATTERN, host_and_status, parse_access_log
 from sparklens.operators.ranking import top_k
 from sparklens.session import scratch_path
 from sparklens.sources import sinks
@@ -108,3 +108,56 @@ def approx_distinct_hosts_per_status(spark: SparkSession, data_dir: str, rsd: fl
     """HyperLogLog++ estimate of distinct host strings per status ('' counts as a value)."""
     hs = access_log_host_status(spark, data_dir)
     return hs.groupBy("status").agg(F.approx_count_distinct("host", rsd).alias("hosts"))
+
+
+# Reference SQL (DuckDB dialect): the same line pattern, in RE2.
+_P = LINE_PATTERN
+PARSED_CTE = f"""
+WITH raw AS (
+  SELECT file_name, arrived_at, value,
+         try_strptime(regexp_extract(value, '{_P}', 4), '%d/%b/%Y:%H:%M:%S %z') AS t,
+         regexp_matches(value, '{_P}') AS m
+  FROM access_log
+), parsed AS (
+  SELECT file_name, arrived_at,
+         CASE WHEN m AND t IS NOT NULL THEN regexp_extract(value, '{_P}', 1) END AS host,
+         CASE WHEN m AND t IS NOT NULL THEN t END AS event_time,
+         CASE WHEN m AND t IS NOT NULL THEN regexp_extract(value, '{_P}', 5) END AS method,
+         CASE WHEN m AND t IS NOT NULL THEN regexp_extract(value, '{_P}', 6) END AS path,
+         CASE WHEN m AND t IS NOT NULL THEN regexp_extract(value, '{_P}', 8) END AS status,
+         CASE WHEN m AND t IS NOT NULL THEN TRY_CAST(nullif(regexp_extract(value, '{_P}', 9), '-') AS BIGINT) END AS size,
+         (m AND t IS NOT NULL) AS parsed
+  FROM raw
+)
+"""
+ACCESS_LOG_PARSED_SQL = PARSED_CTE + (
+    "SELECT file_name, host, event_time, method, path, status, size, parsed FROM parsed"
+)
+DAILY_STATUS_COUNTS_SQL = PARSED_CTE + (
+    "SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, status, count(*) AS n "
+    "FROM parsed WHERE parsed GROUP BY 1, 2"
+)
+TOP_HOSTS_SQL = PARSED_CTE + """
+, h AS (SELECT host, count(*) AS n,
+               count(*) FILTER (WHERE CAST(status AS INT) BETWEEN 500 AND 599) AS errors
+        FROM parsed WHERE parsed GROUP BY host)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, host) AS INT) AS rank, host, n, errors,
+       errors / n AS error_share
+FROM h ORDER BY rank LIMIT 10
+"""
+LATE_LOG_LINES_SQL = PARSED_CTE + """
+, d AS (SELECT file_name, epoch_us(arrived_at) - epoch_us(event_time) AS us FROM parsed WHERE parsed)
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE us > 3600000000) AS late,
+       CAST(floor(max(us) / 1000000) AS BIGINT) AS max_delay_s
+FROM d GROUP BY file_name
+"""
+STATUS_COUNTS_SQL = (
+    "WITH hs AS (" + ACCESS_LOG_HOST_STATUS_SQL + ") SELECT status, count(*) AS n FROM hs GROUP BY status"
+)
+HOST_COUNTS_SQL = (
+    "WITH hs AS (" + ACCESS_LOG_HOST_STATUS_SQL + ") SELECT host, count(*) AS n FROM hs GROUP BY host"
+)
+STATUS_BY_FILE_SQL = r"""
+SELECT file_name, coalesce(regexp_extract(value, '\s([0-9]{3})\s', 1), '') AS status, count(*) AS n
+FROM access_log GROUP BY 1, 2
+"""

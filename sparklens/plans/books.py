@@ -75,3 +75,43 @@ WHERE w <> ''
 GROUP BY lower(w)
 ORDER BY n DESC, word
 """
+
+# Reference SQL (DuckDB dialect) for the Unicode tokenizers.  DuckDB's lower()
+# is the simple per-character mapping and its split keeps empty pieces.
+UNICODE_TOKENS_CTE = r"""
+WITH tok AS (
+  SELECT unnest(regexp_split_to_array(lower(value), '[^\p{L}\p{N}_]+')) AS word FROM book_lines
+)
+"""
+WORD_COUNTS_UNICODE_SQL = UNICODE_TOKENS_CTE + "SELECT word, count(*) AS n FROM tok GROUP BY word"
+WORD_COUNTS_RAREST_FIRST_SQL = UNICODE_TOKENS_CTE + """
+, c AS (SELECT word, count(*) AS n FROM tok GROUP BY word)
+SELECT row_number() OVER (ORDER BY n, word) AS rank, word, n FROM c
+"""
+VOCABULARY_STATS_SQL = UNICODE_TOKENS_CTE + """
+SELECT (SELECT count(*) FROM book_lines) AS lines, count(*) AS tokens,
+       count(*) FILTER (WHERE word <> '') AS nonempty_tokens,
+       count(DISTINCT word) FILTER (WHERE word <> '') AS distinct_words
+FROM tok
+"""
+WORD_COUNTS_BOUNDARY_SQL = r"""
+WITH l AS (SELECT lower(value) AS s FROM book_lines),
+tok AS (
+  SELECT unnest(regexp_extract_all(s, '[\p{L}\p{N}_]+|[^\p{L}\p{N}_]+')) AS word FROM l
+  UNION ALL SELECT '' FROM l WHERE regexp_matches(s, '^[\p{L}\p{N}_]')
+  UNION ALL SELECT '' FROM l WHERE regexp_matches(s, '[\p{L}\p{N}_]$')
+  UNION ALL SELECT '' FROM l WHERE s = ''
+)
+SELECT word, count(*) AS n FROM tok GROUP BY word
+"""
+# Unicode White_Space: tab to carriage return, space, next line, no-break space,
+# ogham space mark, en quad to hair space, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space.
+WORD_COUNTS_WHITESPACE_SQL = r"""
+WITH tok AS (
+  SELECT unnest(regexp_extract_all(value,
+    '[^\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+')) AS word
+  FROM book_lines
+)
+SELECT word, count(*) AS n FROM tok GROUP BY word
+"""

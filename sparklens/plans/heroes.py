@@ -125,3 +125,37 @@ def bfs_round_status(
     return spark.createDataFrame(
         rows, "round int, unvisited long, discovered long, processed long, target_found boolean"
     )
+
+
+# Reference SQL (DuckDB dialect) for the graph jobs.
+ADJACENCY_SQL = """
+WITH t AS (
+  SELECT string_split_regex(trim(value, ' '), ' +') AS tok FROM hero_graph WHERE trim(value, ' ') <> ''
+)
+SELECT TRY_CAST(tok[1] AS BIGINT) AS id, list_transform(tok[2:], lambda x: TRY_CAST(x AS BIGINT)) AS neighbors FROM t
+"""
+DEGREE_SQL = (
+    "WITH a AS (" + ADJACENCY_SQL + ") "
+    "SELECT id, CAST(sum(len(neighbors)) AS BIGINT) AS conn_count FROM a GROUP BY id"
+)
+DEGREE_NAMED_SQL = (
+    "WITH d AS (" + DEGREE_SQL + "), n AS (SELECT DISTINCT hero_id, name FROM hero_names) "
+    "SELECT d.id, n.name, d.conn_count FROM d JOIN n ON d.id = n.hero_id"
+)
+MOST_CONNECTED_SQL = (
+    "WITH d AS (" + DEGREE_NAMED_SQL + ") "
+    "SELECT * FROM d WHERE conn_count = (SELECT max(conn_count) FROM (" + DEGREE_SQL + ")) ORDER BY name"
+)
+LEAST_CONNECTED_SQL = (
+    "WITH d AS (" + DEGREE_NAMED_SQL + ") "
+    "SELECT * FROM d WHERE conn_count = (SELECT min(conn_count) FROM (" + DEGREE_SQL + ")) ORDER BY name"
+)
+WITH_DEGREE_ONE_SQL = "WITH d AS (" + DEGREE_NAMED_SQL + ") SELECT * FROM d WHERE conn_count = 1"
+# Least hop counts by a recursive search; {source} and {max_hops} are parameters.
+BFS_DISTANCES_SQL = (
+    "WITH RECURSIVE a AS (" + ADJACENCY_SQL + "), "
+    "e AS (SELECT DISTINCT id AS src, unnest(neighbors) AS dst FROM a), "
+    "r(id, distance) AS (SELECT CAST({source} AS BIGINT), 0 UNION "
+    "SELECT e.dst, r.distance + 1 FROM r JOIN e ON e.src = r.id WHERE r.distance < {max_hops}) "
+    "SELECT id, CAST(min(distance) AS INT) AS distance FROM r GROUP BY id"
+)

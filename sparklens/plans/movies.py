@@ -536,3 +536,47 @@ def als_top10_all_users(
     table = dense.recommendations(model.recommendForAllUsers(k))
     sinks.write_parquet(table, out)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB dialect) for further movie jobs.
+MOVIE_GENRE_ROWS_SQL = """
+SELECT movie_id, unnest(genres) AS genre FROM (SELECT DISTINCT movie_id, genres FROM movies)
+"""
+TITLE_YEAR_SQL = r"""
+SELECT DISTINCT movie_id, title,
+       CAST(nullif(regexp_extract(trim(title, ' '), '\(([0-9]{4})\)$', 1), '') AS INT) AS title_year
+FROM movies
+"""
+TITLES_FOR_IDS_SQL = "SELECT DISTINCT movie_id, title FROM movies WHERE movie_id IN (50, 172, 133)"
+USER_RATED_MOVIES_SQL = """
+SELECT user_id, list(movie_id ORDER BY movie_id) AS movie_ids, count(*) AS n FROM ratings GROUP BY user_id
+"""
+RATINGS_COGROUP_SQL = """
+WITH r AS (SELECT movie_id, list(rating ORDER BY rating) FILTER (WHERE rating IS NOT NULL) AS ratings
+           FROM ratings GROUP BY movie_id),
+     t AS (SELECT movie_id, list(title ORDER BY title) AS titles FROM movies GROUP BY movie_id)
+SELECT coalesce(r.movie_id, t.movie_id) AS movie_id,
+       coalesce(r.ratings, CAST([] AS INT[])) AS ratings,
+       coalesce(t.titles, CAST([] AS VARCHAR[])) AS titles
+FROM r FULL JOIN t ON r.movie_id = t.movie_id
+"""
+COUNT_RATINGS_SQL = "SELECT count(*) AS n FROM ratings"
+ALL_RATINGS_SQL = "SELECT user_id, movie_id, rating, rated_at FROM ratings"
+SIMILAR_MOVIES_SQL = (
+    "WITH pairs AS (" + MOVIE_PAIR_SIMILARITY_SQL + "), "
+    "c AS (SELECT CASE WHEN movie0 = {movie_id} THEN movie1 ELSE movie0 END AS other_id, score, view_count "
+    "      FROM pairs WHERE (movie0 = {movie_id} OR movie1 = {movie_id}) "
+    "      AND score >= {min_score} AND view_count >= {min_support}), "
+    "r AS (SELECT row_number() OVER (ORDER BY score DESC, view_count DESC, other_id) AS rank, * FROM c) "
+    "SELECT CAST(rank AS INT) AS rank, other_id, coalesce(t.title, 'Unknown movie') AS title, score, view_count "
+    "FROM r LEFT JOIN (SELECT DISTINCT movie_id, title FROM movies) t ON t.movie_id = r.other_id "
+    "WHERE rank <= 10"
+)
+SIMILAR_MOVIES_ALL_SQL = (
+    "WITH pairs AS (" + MOVIE_PAIR_SIMILARITY_SQL + "), "
+    "g AS (SELECT * FROM pairs WHERE score >= 0.97 AND view_count >= 50), "
+    "b AS (SELECT movie0 AS movie_id, movie1 AS other_id, score, view_count FROM g "
+    "      UNION ALL SELECT movie1, movie0, score, view_count FROM g), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY score DESC, view_count DESC, other_id) AS rank FROM b) "
+    "SELECT movie_id, CAST(rank AS INT) AS rank, other_id, score, view_count FROM r WHERE rank <= 10"
+)

@@ -204,3 +204,43 @@ def friends_json_export(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or scratch_path(spark, "friends_json")
     sinks.write_json_lines(people(spark, data_dir), out)
     return sinks.read_json_lines(spark, out, FRIENDS)
+
+
+# Reference SQL (DuckDB dialect) stating what each people job returns.
+AGE_21_OR_UNDER_SQL = "SELECT id, name, age, friend_count FROM friends WHERE age <= 21"
+COUNT_BY_AGE_SQL = "SELECT age, count(*) AS n FROM friends GROUP BY age"
+AGE_PLUS_TEN_SQL = "SELECT id, name, age, age + 10 AS age_plus_10 FROM friends"
+MEAN_FRIENDS_BY_AGE_SQL = "SELECT age, avg(friend_count) AS mean_friends FROM friends GROUP BY age"
+TOP_MEAN_FRIENDS_SQL = """
+WITH m AS (SELECT age, round(avg(friend_count), 2) AS avg FROM friends GROUP BY age)
+SELECT CAST(row_number() OVER (ORDER BY avg DESC NULLS LAST, age ASC NULLS LAST) AS INT) AS rank, age, avg
+FROM m ORDER BY rank LIMIT 5
+"""
+POWER_ARRAYS_SQL = """
+SELECT id, [CAST(friend_count AS BIGINT), CAST(friend_count AS BIGINT) * friend_count] AS powers FROM friends
+"""
+POWER_ROWS_SQL = """
+SELECT id, 1 AS position, CAST(friend_count AS BIGINT) AS value FROM friends WHERE friend_count IS NOT NULL
+UNION ALL
+SELECT id, 2, CAST(friend_count AS BIGINT) * friend_count FROM friends WHERE friend_count IS NOT NULL
+"""
+NESTED_LISTS_SQL = """
+SELECT id, 1 AS position, [CAST(friend_count AS BIGINT)] AS items FROM friends WHERE friend_count IS NOT NULL
+UNION ALL
+SELECT id, 2, [CAST(friend_count AS BIGINT), CAST(friend_count AS BIGINT) * friend_count]
+FROM friends WHERE friend_count IS NOT NULL
+"""
+CUBE_TOTAL_SQL = "SELECT CAST(sum(CAST(friend_count AS BIGINT) ** 3) AS BIGINT) AS total FROM friends"
+EXTREMES_SQL = """
+WITH e AS (SELECT min(friend_count) AS lo, max(friend_count) AS hi FROM friends)
+SELECT lo AS min_count,
+       CASE WHEN lo IS NOT NULL THEN (SELECT count(*) FROM friends WHERE friend_count = lo) END AS n_min,
+       hi AS max_count,
+       CASE WHEN hi IS NOT NULL THEN (SELECT count(*) FROM friends WHERE friend_count = hi) END AS n_max
+FROM e
+"""
+CLEAN_SQL = """
+SELECT DISTINCT id, name, age, friend_count FROM friends
+WHERE age BETWEEN 0 AND 130 AND friend_count >= 0
+"""
+ALL_PEOPLE_SQL = "SELECT id, name, age, friend_count FROM friends"

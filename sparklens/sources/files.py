@@ -13,6 +13,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# The reader's "null" text.  A character that never occurs in delimited text is
+# used, so that an unquoted empty field reads as null while a quoted empty
+# field ("") keeps the empty string.
+NULL_TEXT = "\u0000"
+
 
 def scan_text(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """One row per line, column ``value``.
@@ -35,7 +40,8 @@ def scan_csv(
 
     The schema may cover only the leading fields of each line; later fields are
     dropped.  Quotes are honoured, surrounding spaces are kept, empty fields are
-    null and unreadable values become null rather than failing the job.
+    null, a quoted empty field is the empty string, and unreadable values
+    become null rather than failing the job.
     """
     return (
         spark.read.schema(schema)
@@ -43,6 +49,7 @@ def scan_csv(
         .option("header", header)
         .option("encoding", encoding)
         .option("mode", "PERMISSIVE")
+        .option("nullValue", NULL_TEXT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -55,10 +62,12 @@ def scan_csv_inferred(
     """A headered delimited file: names from the header, types inferred from values.
 
     A UTF-8 byte-order mark before the first header name is removed by the reader.
-    Inference costs an extra pass over the sampled share of the input.
+    Empty fields follow ``scan_csv``.  Inference costs an extra pass over the
+    sampled share of the input.
     """
     return (
         spark.read.option("header", True)
+        .option("nullValue", NULL_TEXT)
         .option("inferSchema", True)
         .option("samplingRatio", sampling_ratio)
         .option("sep", sep)
