@@ -36,19 +36,31 @@ def host_and_status(lines: DataFrame) -> DataFrame:
     return lines.select(host_of().alias("host"), status_of().alias("status"))
 
 
+# Separator placed between the captured fields by one regex replacement.  No
+# captured field can hold a tab: the time field holds one space and the others
+# are runs of non-whitespace.
+_SEP = "\t"
+
+
 def parse_access_log(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """(file_name, host, event_time, method, path, status, size, parsed), one row per line.
 
     A line that does not match the format, or whose time is not a real
     calendar time, has every parsed field null and ``parsed`` false.  Columns
     named in ``keep`` (such as the raw ``value`` or ``arrived_at``) are carried along.
+
+    The line is matched once and its nine captured fields are rewritten into
+    one separated string, which is then split, instead of running the pattern
+    once per field.
     """
     v = F.col("value")
+    matched = v.rlike(LINE_PATTERN)
+    groups = _SEP.join(f"${i}" for i in range(1, 10))
+    fields = F.split(F.regexp_replace(v, "(?s)" + LINE_PATTERN + ".*", groups), _SEP, -1)
 
     def g(i: int) -> Column:
-        return F.regexp_extract(v, LINE_PATTERN, i)
+        return F.get(fields, i - 1)
 
-    matched = v.rlike(LINE_PATTERN)
     event_time = F.try_to_timestamp(g(4), F.lit(TIME_FORMAT))
     ok = matched & event_time.isNotNull()
     size = F.when(g(9) == "-", F.lit(None)).otherwise(g(9).try_cast("bigint"))

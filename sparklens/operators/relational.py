@@ -63,9 +63,12 @@ def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
 
 
 def one_per_key(dim: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """One row per key of a dimension whose rows with equal keys are copies."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return dim.dropDuplicates(keys)
+    """One row per key of a dimension whose rows with equal keys are copies.
+
+    Because equal keys mean equal rows, a plain distinct gives one row per key;
+    it aggregates on hashed keys only, with no per-column "first" buffers.
+    """
+    return dim.distinct()
 
 
 def lookup_with_default(

@@ -79,13 +79,22 @@ GROUP BY station
 
 
 def station_temperature_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station: lowest TMIN, highest TMAX (kinds trimmed and upper-cased) and days observed."""
+    """Per station: lowest TMIN, highest TMAX (kinds trimmed and upper-cased) and days observed.
+
+    Rows are first reduced to one per (station, day) carrying that day's
+    extremes, so the day count is a plain count and no distinct-aggregate
+    expansion is needed; both steps combine map-side.
+    """
     df = readings(spark, data_dir).filter(F.col("value").isNotNull())
     kind = F.upper(F.trim(F.col("kind")))
-    return df.groupBy("station").agg(
-        F.min(F.when(kind == "TMIN", F.col("value"))).alias("min_tmin"),
-        F.max(F.when(kind == "TMAX", F.col("value"))).alias("max_tmax"),
-        F.count_distinct("obs_date").alias("n_days"),
+    per_day = df.groupBy("station", "obs_date").agg(
+        F.min(F.when(kind == "TMIN", F.col("value"))).alias("tmin"),
+        F.max(F.when(kind == "TMAX", F.col("value"))).alias("tmax"),
+    )
+    return per_day.groupBy("station").agg(
+        F.min("tmin").alias("min_tmin"),
+        F.max("tmax").alias("max_tmax"),
+        F.count(F.lit(1)).alias("n_days"),
     )
 
 
