@@ -54,24 +54,30 @@ def parse_access_log(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     once per field.
     """
     v = F.col("value")
-    matched = v.rlike(LINE_PATTERN)
     groups = _SEP.join(f"${i}" for i in range(1, 10))
-    fields = F.split(F.regexp_replace(v, "(?s)" + LINE_PATTERN + ".*", groups), _SEP, -1)
+    # Two projections: the split fields and the parse flag are computed once
+    # per line, then every output column reads them.
+    staged = lines.select(
+        "*",
+        F.split(F.regexp_replace(v, "(?s)" + LINE_PATTERN + ".*", groups), _SEP, -1).alias("_f"),
+        v.rlike(LINE_PATTERN).alias("_m"),
+    )
 
     def g(i: int) -> Column:
-        return F.get(fields, i - 1)
+        return F.get(F.col("_f"), i - 1)
 
-    event_time = F.try_to_timestamp(g(4), F.lit(TIME_FORMAT))
-    ok = matched & event_time.isNotNull()
+    staged = staged.withColumn("_t", F.try_to_timestamp(g(4), F.lit(TIME_FORMAT)))
+    staged = staged.withColumn("_ok", F.col("_m") & F.col("_t").isNotNull())
+    ok = F.col("_ok")
     size = F.when(g(9) == "-", F.lit(None)).otherwise(g(9).try_cast("bigint"))
 
     def when_ok(c: Column) -> Column:
         return F.when(ok, c)
 
-    return lines.select(
+    return staged.select(
         "file_name",
         when_ok(g(1)).alias("host"),
-        when_ok(event_time).alias("event_time"),
+        when_ok(F.col("_t")).alias("event_time"),
         when_ok(g(5)).alias("method"),
         when_ok(g(6)).alias("path"),
         when_ok(g(8)).alias("status"),
