@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparklens.functions.text import (
@@ -115,3 +115,27 @@ WITH tok AS (
 )
 SELECT word, count(*) AS n FROM tok GROUP BY word
 """
+
+
+def top_words_per_book(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each book's k commonest non-empty Unicode words, ranked by count then word.
+
+    Words are counted per (book, word) with a map-side combine; the per-book
+    row_number filter runs as a group limit, so each task keeps only k rows
+    per book before the shuffle.
+    """
+    lines = read_table(spark, data_dir, "book_lines").select("book_id", "value")
+    words = lines.select("book_id", F.explode(unicode_tokens("value")).alias("word")).filter(F.col("word") != "")
+    counts = words.groupBy("book_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("book_id").orderBy(F.col("n").desc(), F.col("word").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.filter(F.col("rank") <= k).select("book_id", "rank", "word", "n")
+
+
+TOP_WORDS_PER_BOOK_SQL = r"""
+WITH tok AS (
+  SELECT book_id, unnest(regexp_split_to_array(lower(value), '[^\p{L}\p{N}_]+')) AS word FROM book_lines
+), c AS (SELECT book_id, word, count(*) AS n FROM tok WHERE word <> '' GROUP BY book_id, word),
+r AS (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY n DESC, word) AS rank FROM c)
+SELECT book_id, CAST(rank AS INT) AS rank, word, n FROM r WHERE rank <= 10
+"""

@@ -159,3 +159,30 @@ BFS_DISTANCES_SQL = (
     "SELECT e.dst, r.distance + 1 FROM r JOIN e ON e.src = r.id WHERE r.distance < {max_hops}) "
     "SELECT id, CAST(min(distance) AS INT) AS distance FROM r GROUP BY id"
 )
+
+
+def hub_reach_counts(spark: SparkSession, data_dir: str, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
+    """Heroes at each hop distance from the most connected hero (ties: lowest id).
+
+    The hub is found by Spark from the degrees (one id reaches the driver),
+    then searched from as in ``hero_reach_counts``.
+    """
+    degrees = hero_degree(spark, data_dir)
+    hub = degrees.orderBy(F.col("conn_count").desc(), F.col("id").asc()).select("id").first()
+    if hub is None:
+        return spark.createDataFrame([], "source long, distance int, n long")
+    result, _ = _search(spark, data_dir, hub["id"], max_hops)
+    rows = [(int(hub["id"]), d, n) for d, n in enumerate(result.level_sizes)]
+    return spark.createDataFrame(rows, "source long, distance int, n long")
+
+
+HUB_REACH_COUNTS_SQL = (
+    "WITH RECURSIVE a AS (" + ADJACENCY_SQL + "), "
+    "d AS (SELECT id, sum(len(neighbors)) AS c FROM a GROUP BY id), "
+    "hub AS (SELECT id FROM d ORDER BY c DESC, id LIMIT 1), "
+    "e AS (SELECT DISTINCT id AS src, unnest(neighbors) AS dst FROM a), "
+    "r(id, distance) AS (SELECT id, 0 FROM hub UNION "
+    "SELECT e.dst, r.distance + 1 FROM r JOIN e ON e.src = r.id WHERE r.distance < 10), "
+    "m AS (SELECT id, min(distance) AS distance FROM r GROUP BY id) "
+    "SELECT (SELECT id FROM hub) AS source, CAST(distance AS INT) AS distance, count(*) AS n FROM m GROUP BY distance"
+)

@@ -34,6 +34,8 @@ CASES = {
     "word_counts_rarest_first": (books.word_counts_rarest_first, books.WORD_COUNTS_RAREST_FIRST_SQL),
     "word_counts_ascii": (books.word_counts_ascii, books.WORD_COUNTS_ASCII_SQL),
     "vocabulary_stats": (books.vocabulary_stats, books.VOCABULARY_STATS_SQL),
+    "top_words_per_book": (books.top_words_per_book, books.TOP_WORDS_PER_BOOK_SQL),
+    "hub_reach_counts": (heroes.hub_reach_counts, heroes.HUB_REACH_COUNTS_SQL),
     "rating_histogram": (movies.rating_histogram, movies.RATING_HISTOGRAM_SQL),
     "count_ratings": (movies.count_ratings, movies.COUNT_RATINGS_SQL),
     "most_rated_movies": (movies.most_rated_movies, movies.MOST_RATED_MOVIES_SQL),
