@@ -28,6 +28,22 @@ def names(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hero_names").select(F.col("hero_id").alias("id"), "name")
 
 
+def hero_name_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased names with their alias (before the first '/'), first word
+    (before the first space) and number of space-separated parts, empty parts
+    counted."""
+    n = read_table(spark, data_dir, "hero_names")
+    low = F.lower(F.col("name"))
+    parts = F.when(low == "", F.lit(1)).otherwise(F.size(F.split(low, " ", -1)))
+    return n.select(
+        "hero_id",
+        low.alias("name_lower"),
+        F.substring_index(low, "/", 1).alias("alias"),
+        F.substring_index(low, " ", 1).alias("first_word"),
+        parts.cast("int").alias("n_parts"),
+    )
+
+
 def hero_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.parse_adjacency(graph_lines(spark, data_dir))
 
@@ -128,6 +144,12 @@ def bfs_round_status(
 
 
 # Reference SQL (DuckDB dialect) for the graph jobs.
+NAME_PARTS_SQL = """
+SELECT hero_id, lower(name) AS name_lower, split_part(lower(name), '/', 1) AS alias,
+       split_part(lower(name), ' ', 1) AS first_word,
+       CAST(len(string_split(lower(name), ' ')) AS INT) AS n_parts
+FROM hero_names
+"""
 ADJACENCY_SQL = """
 WITH t AS (
   SELECT string_split_regex(trim(value, ' '), ' +') AS tok FROM hero_graph WHERE trim(value, ' ') <> ''

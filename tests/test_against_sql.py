@@ -56,6 +56,7 @@ CASES = {
     "movie_pair_similarity": (movies.movie_pair_similarity, movies.MOVIE_PAIR_SIMILARITY_SQL),
     "similar_movies": (movies.similar_movies, movies.SIMILAR_MOVIES_SQL.format(movie_id=50, min_score=0.97, min_support=50)),
     "similar_movies_all": (movies.similar_movies_all, movies.SIMILAR_MOVIES_ALL_SQL),
+    "hero_name_parts": (heroes.hero_name_parts, heroes.NAME_PARTS_SQL),
     "hero_adjacency": (heroes.hero_adjacency, heroes.ADJACENCY_SQL),
     "hero_degree": (heroes.hero_degree, heroes.DEGREE_SQL),
     "hero_degree_named": (heroes.hero_degree_named, heroes.DEGREE_NAMED_SQL),

@@ -120,3 +120,17 @@ def test_sample_is_repeatable_and_near_the_fraction(spark, tables):
     n = a.count()
     assert sorted(a.collect()) == sorted(b.collect())
     assert abs(n - 400) < 4 * (4000 * 0.1 * 0.9) ** 0.5
+
+
+def test_hero_name_parts(spark, tables):
+    from sparklens.plans import heroes
+    from sparklens.sources.tables import HERO_NAMES
+
+    d = tables("hero_names", HERO_NAMES, [(1, "SPIDER-MAN/PETER PARKER "), (2, "THING"), (3, ""), (4, "ÉLAN  X")])
+    got = {r.hero_id: tuple(r)[1:] for r in heroes.hero_name_parts(spark, d).collect()}
+    assert got == {
+        1: ("spider-man/peter parker ", "spider-man", "spider-man/peter", 3),
+        2: ("thing", "thing", "thing", 1),
+        3: ("", "", "", 1),
+        4: ("élan  x", "élan  x", "élan", 3),
+    }
