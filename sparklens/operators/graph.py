@@ -43,10 +43,11 @@ def node_degree(adjacency: DataFrame) -> DataFrame:
 
 
 def directed_edges(adjacency: DataFrame) -> DataFrame:
-    """Distinct (src, dst) from each heading id to each listed neighbour."""
+    """(src, dst) from each heading id to each listed neighbour; repeats are kept,
+    since the search takes distinct destinations of each round anyway."""
     return adjacency.select(
         F.col("id").alias("src"), F.explode("neighbors").alias("dst")
-    ).filter(F.col("dst").isNotNull()).distinct()
+    ).filter(F.col("dst").isNotNull())
 
 
 def all_nodes(adjacency: DataFrame) -> DataFrame:
@@ -99,7 +100,8 @@ def bfs(
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = edges.select("src", "dst")
+    # Parsed once and written to the shared folder; every round scans it.
+    edges = edges.select("src", "dst").checkpoint(eager=True)
     frontier = spark.createDataFrame([(int(source),)], "id long")
     visited = frontier.withColumn("distance", F.lit(0))
     sizes = [1]

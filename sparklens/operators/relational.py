@@ -1,8 +1,8 @@
 """Relational building blocks: projections, filters, joins, lookups and set operations.
 
 Joins against a dimension table broadcast the dimension only after its row
-count has been checked against a bound; above the bound they fall back to a
-shuffle join, which adaptive execution may still split for skewed keys.
+count has been checked against a bound; above the bound they shuffle, and
+keys holding a large share of the fact rows are salted (see ``skew``).
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are shipped to every task instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from sparklens.operators.sizing import DEFAULT_BROADCAST_ROWS, maybe_broadcast, row_count_at_most
+from sparklens.operators.skew import dimension_join
 
 
 def project_columns(
@@ -52,16 +52,6 @@ def filter_in(df: DataFrame, column: str, values: Iterable, max_inline: int = 10
     return df.join(F.broadcast(keys), column, "left_semi")
 
 
-def row_count_at_most(df: DataFrame, bound: int) -> bool:
-    """True when ``df`` has at most ``bound`` rows, reading no more than bound + 1 of them."""
-    return df.limit(bound + 1).count() <= bound
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven to be within ``max_rows``."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
 def one_per_key(dim: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """One row per key of a dimension whose rows with equal keys are copies.
 
@@ -93,8 +83,7 @@ def lookup_with_default(
         wanted = df.select(key).distinct()
         names = names.join(F.broadcast(wanted), key, "left_semi")
     names = one_per_key(names, key)
-    names = maybe_broadcast(names, max_broadcast_rows)
-    joined = df.join(names, key, "left")
+    joined = dimension_join(df, names, key, "left", max_broadcast_rows)
     filled = F.coalesce(F.col(value), F.lit(default)) if default is not None else F.col(value)
     return joined.withColumn(out or value, filled)
 

@@ -32,6 +32,7 @@ from sparklens.operators.relational import (
     subtract_keys,
 )
 from sparklens.operators.similarity import neighbour_similarity, pair_similarity
+from sparklens.operators.skew import dimension_join
 from sparklens.session import scratch_path
 from sparklens.sources import files, sinks
 from sparklens.sources.tables import RATINGS, read_table
@@ -204,8 +205,13 @@ def movie_titles_for_ids(
 
 
 def ratings_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating with its title, null when the movie is unknown."""
-    named = lookup_with_default(ratings(spark, data_dir), movies(spark, data_dir), "movie_id", "title", None)
+    """Every rating with its title, null when the movie is unknown.
+
+    Titles are broadcast when the movie table is proven small; otherwise the
+    join salts the movies that hold a large share of the ratings.
+    """
+    titles = one_per_key(movies(spark, data_dir).select("movie_id", "title"), "movie_id")
+    named = dimension_join(ratings(spark, data_dir), titles, "movie_id", "left")
     return named.select("user_id", "movie_id", "rating", "title")
 
 
@@ -217,10 +223,20 @@ FROM ratings r LEFT JOIN t ON r.movie_id = t.movie_id
 
 
 def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings right-joined onto movies: every movie kept, unrated ones once with nulls."""
+    """Ratings right-joined onto movies: every movie kept, unrated ones once with nulls.
+
+    Written as the matched pairs (a skew-safe inner join) plus the movies no
+    rating names (an anti-join against the distinct rated ids), which equals
+    the right outer join without streaming a hot movie's ratings through one task.
+    """
     m = one_per_key(movies(spark, data_dir).select("movie_id", "title"), "movie_id")
     r = ratings(spark, data_dir).select("movie_id", "user_id", "rating")
-    return r.join(m, "movie_id", "right").select("movie_id", "title", "user_id", "rating")
+    matched = dimension_join(r, m, "movie_id", "inner")
+    rated = r.select("movie_id").distinct()
+    unrated = m.join(rated, "movie_id", "left_anti").select(
+        "movie_id", "title", F.lit(None).cast("bigint").alias("user_id"), F.lit(None).cast("int").alias("rating")
+    )
+    return matched.select("movie_id", "title", "user_id", "rating").unionByName(unrated)
 
 
 MOVIES_WITH_RATINGS_SQL = """
@@ -231,11 +247,20 @@ FROM ratings r RIGHT JOIN t ON r.movie_id = t.movie_id
 
 
 def user_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's rated movie ids as one ascending list, repeats kept."""
-    r = ratings(spark, data_dir)
-    return r.groupBy("user_id").agg(
-        F.sort_array(F.collect_list("movie_id")).alias("movie_ids"),
-        F.count(F.lit(1)).alias("n"),
+    """Each user's rated movie ids as one ascending list, repeats kept.
+
+    Rows are first counted per (user, movie), so repeated and re-rated rows
+    travel as one count, and each list is rebuilt from those counts.
+    """
+    per_pair = ratings(spark, data_dir).groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_pair.groupBy("user_id").agg(
+        F.flatten(
+            F.transform(
+                F.array_sort(F.collect_list(F.struct("movie_id", "n"))),
+                lambda x: F.array_repeat(x["movie_id"], x["n"].cast("int")),
+            )
+        ).alias("movie_ids"),
+        F.sum("n").alias("n"),
     )
 
 

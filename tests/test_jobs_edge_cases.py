@@ -134,3 +134,17 @@ def test_hero_name_parts(spark, tables):
         3: ("", "", "", 1),
         4: ("élan  x", "élan  x", "élan", 3),
     }
+
+
+def test_salted_dimension_join_equals_plain_join(spark):
+    from sparklens.operators.skew import dimension_join
+
+    fact = spark.createDataFrame(
+        [(i, 7 if i % 3 else i % 50, i % 5) for i in range(600)] + [(1, 7, 1), (1, 7, 1)],
+        "user_id long, movie_id long, rating int",
+    )
+    dim = spark.createDataFrame([(m, f"t{m}") for m in range(0, 40)], "movie_id long, title string")
+    for how in ("left", "inner"):
+        want = sorted(tuple(r) for r in fact.join(dim, "movie_id", how).collect())
+        got = sorted(tuple(r) for r in dimension_join(fact, dim, "movie_id", how, max_broadcast_rows=0, salts=4).collect())
+        assert got == want
