@@ -27,6 +27,18 @@ def derive_columns(df: DataFrame, **exprs: Column) -> DataFrame:
     return df.withColumns(exprs)
 
 
+def map_values(df: DataFrame, key: str, expr: Column, out: str) -> DataFrame:
+    """Keep the key, replace the value: (key, expr)."""
+    return df.select(key, expr.alias(out))
+
+
+def sql_over_views(spark, query: str, **tables: DataFrame) -> DataFrame:
+    """Run SQL text over DataFrames registered as temporary views under the given names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
 def filter_range(df: DataFrame, column: str, lo, hi) -> DataFrame:
     """Inclusive range; nulls drop out."""
     return df.filter(F.col(column).between(lo, hi))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The reader's "null" text.  A character that never occurs in delimited text is
@@ -87,3 +88,16 @@ def inline_table(
 def range_table(spark: SparkSession, n: int) -> DataFrame:
     """Integers 0 to n - 1 in column ``id``."""
     return spark.range(n)
+
+
+def parse_fields(
+    lines: DataFrame, fields: Sequence[tuple[int, str, str]], sep: str = ",", value: str = "value"
+) -> DataFrame:
+    """Split each line on ``sep`` (a literal, no quoting) and pick fields by position.
+
+    ``fields`` lists (0-based position, output name, Spark type).  A missing
+    field or a value that does not convert gives null instead of failing.
+    """
+    pattern = "".join("\\" + ch if ch in ".^$*+?()[]{}|\\" else ch for ch in sep)
+    parts = F.split(F.col(value), pattern, -1)
+    return lines.select(*[F.get(parts, pos).try_cast(typ).alias(name) for pos, name, typ in fields])

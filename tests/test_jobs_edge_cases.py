@@ -148,3 +148,22 @@ def test_salted_dimension_join_equals_plain_join(spark):
         want = sorted(tuple(r) for r in fact.join(dim, "movie_id", how).collect())
         got = sorted(tuple(r) for r in dimension_join(fact, dim, "movie_id", how, max_broadcast_rows=0, salts=4).collect())
         assert got == want
+
+
+def test_relational_helpers(spark):
+    from pyspark.sql import functions as F
+
+    from sparklens.operators import relational as R
+
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None), (None, "z")], "k int, v string")
+    b = spark.createDataFrame([(1, "x"), (None, "q")], "k int, v string")
+    assert sorted(R.intersect_rows(a, b).collect()) == [(1, "x")]
+    assert sorted(tuple(r) for r in R.subtract_keys(a, b, ["k"]).collect()) == [(2, None)]
+    assert R.cartesian(a, b).count() == 8
+    assert R.filter_in(a, "k", []).count() == 0
+    assert R.filter_in(a, "k", [1, 1], max_inline=0).count() == 2
+    assert [tuple(r) for r in R.map_values(a.filter("k = 2"), "k", F.lit(5), "w").collect()] == [(2, 5)]
+    grouped = {r.k: r.vs for r in R.group_values(a, "k", "v", "vs").collect()}
+    assert grouped[1] == ["x", "x"]
+    out = R.sql_over_views(spark, "SELECT count(*) AS n FROM t1 JOIN t2 USING (k)", t1=a, t2=b).first()
+    assert out.n == 2

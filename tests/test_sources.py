@@ -63,3 +63,11 @@ def test_json_round_trip_keeps_unicode_and_nulls(spark, workdir):
 def test_inline_and_range(spark):
     assert files.range_table(spark, 5).agg(F.sum("id")).first()[0] == 10
     assert files.inline_table(spark, [(1, "a")], "k int, v string").count() == 1
+
+
+def test_parse_fields_by_position(spark):
+    lines = spark.createDataFrame([("0,Will,33,385",), ("1,Jean-Luc,x,2",), ("2|odd",)], "value string")
+    df = files.parse_fields(lines, [(0, "id", "bigint"), (1, "name", "string"), (2, "age", "int")])
+    assert [tuple(r) for r in df.collect()] == [(0, "Will", 33), (1, "Jean-Luc", None), (None, None, None)]
+    piped = files.parse_fields(lines, [(1, "second", "string")], sep="|")
+    assert [r.second for r in piped.collect()] == [None, None, "odd"]

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from sparklens.functions.scalar import simple_lower
 from sparklens.functions.text import ascii_tokens, boundary_tokens, unicode_tokens, whitespace_tokens
