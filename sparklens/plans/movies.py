@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from sparklens.functions.scalar import utc_year
 from sparklens.functions.udfs import register_title_year
 from sparklens.operators import ml
-from sparklens.operators.merge import merge_latest
+from sparklens.operators.merge import list_versions, merge_latest, read_current
 from sparklens.operators.ranking import top_k
 from sparklens.operators.relational import (
     filter_in,
@@ -371,10 +371,17 @@ WHERE rn = 1
 
 
 def ratings_parquet_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the ratings as a Parquet folder (replacing earlier output) and read them back."""
+    """Write the ratings as a Parquet folder and read them back.
+
+    Each export is a new version ``<out_dir>/v=<n>`` that replaces the earlier
+    ones for readers (they take the newest complete version); earlier versions
+    are left in place, so nothing already written is deleted.
+    """
     out = out_dir or scratch_path(spark, "ratings_parquet")
-    sinks.write_parquet(ratings(spark, data_dir), out, mode="overwrite")
-    return spark.read.schema(RATINGS).parquet(out)
+    versions = list_versions(spark, out)
+    target = f"{out}/v={(versions[-1] + 1) if versions else 1}"
+    sinks.write_parquet(ratings(spark, data_dir), target)
+    return read_current(spark, out, RATINGS)
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs on small tables the tests build, including odd rows."""
 
+import os
+
 import pytest
 
 from sparklens.plans import access_logs, movies, orders, people, weather
@@ -167,3 +169,15 @@ def test_relational_helpers(spark):
     assert grouped[1] == ["x", "x"]
     out = R.sql_over_views(spark, "SELECT count(*) AS n FROM t1 JOIN t2 USING (k)", t1=a, t2=b).first()
     assert out.n == 2
+
+
+def test_parquet_export_replaces_without_deleting(spark, tables, tmp_path):
+    import datetime as dt
+
+    d = tables("ratings", RATINGS, [(1, 2, 3, dt.datetime(2025, 1, 1, 0, 0, 0, 123456)), (1, 2, None, None)])
+    out = str(tmp_path / "export")
+    first = movies.ratings_parquet_export(spark, d, out_dir=out)
+    second = movies.ratings_parquet_export(spark, d, out_dir=out)
+    assert sorted(first.collect(), key=str) == sorted(second.collect(), key=str)
+    assert second.count() == 2
+    assert sorted(os.listdir(out)) == ["v=1", "v=2"]
