@@ -1,11 +1,12 @@
 """Graph operators over co-appearance lines: parsing, degrees and breadth-first search.
 
-The search keeps two small tables per round, the frontier and the visited
-set, and never moves the edge table: the frontier (its size is counted every
-round anyway) is broadcast into a scan of the edges while it is small, and
-joined by shuffle otherwise.  Each round's frontier and visited set are
-checkpointed to the shared checkpoint folder, so the plan does not grow with
-the number of rounds and a lost executor does not replay earlier rounds.
+The search never moves the edge table: the frontier (whose size is counted
+every round anyway) is broadcast into a scan of the edges while it is small,
+and joined by shuffle otherwise.  Each round's newly reached nodes are
+checkpointed to the shared checkpoint folder as one level; the visited set is
+the union of the levels, so nothing is rewritten per round, every plan reads
+at most ``max_hops`` checkpointed levels, and a lost executor does not replay
+earlier rounds.
 """
 
 from __future__ import annotations
@@ -103,22 +104,28 @@ def bfs(
     # Parsed once and written to the shared folder; every round scans it.
     edges = edges.select("src", "dst").checkpoint(eager=True)
     frontier = spark.createDataFrame([(int(source),)], "id long")
-    visited = frontier.withColumn("distance", F.lit(0))
+    levels = [frontier.withColumn("distance", F.lit(0))]
     sizes = [1]
     found = 0 if target is not None and int(target) == int(source) else None
     r = 0
     while found is None and r < max_hops:
+        visited = levels[0].select("id")
+        for level in levels[1:]:
+            visited = visited.unionByName(level.select("id"))
         step = edges.join(_pick(frontier, sizes[-1]), edges["src"] == frontier["id"], "left_semi")
         candidates = step.select(F.col("dst").alias("id")).distinct()
-        fresh = candidates.join(_pick(visited.select("id"), sum(sizes)), "id", "left_anti")
-        fresh = fresh.checkpoint(eager=True)
-        n = fresh.count()
-        if n == 0:
+        fresh = candidates.join(_pick(visited, sum(sizes)), "id", "left_anti").checkpoint(eager=True)
+        hit = F.lit(False) if target is None else F.col("id") == F.lit(int(target))
+        stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.count_if(hit).alias("hit")).first()
+        if stats["n"] == 0:
             break
         r += 1
-        sizes.append(n)
-        visited = visited.unionByName(fresh.withColumn("distance", F.lit(r))).checkpoint(eager=True)
+        sizes.append(int(stats["n"]))
+        levels.append(fresh.withColumn("distance", F.lit(r)))
         frontier = fresh
-        if target is not None and fresh.filter(F.col("id") == int(target)).limit(1).count() > 0:
+        if stats["hit"]:
             found = r
-    return SearchResult(visited, sizes, r, found)
+    distances = levels[0]
+    for level in levels[1:]:
+        distances = distances.unionByName(level)
+    return SearchResult(distances, sizes, r, found)

@@ -17,3 +17,19 @@ def split_valid(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
     valid = tagged.filter(F.col("reason").isNull()).drop("reason")
     invalid = tagged.filter(F.col("reason").isNotNull())
     return valid, invalid
+
+
+def write_checked(
+    df: DataFrame, reason: Column, valid_path: str, quarantine_path: str, writer
+) -> None:
+    """Tag rows once, then write valid rows and quarantined rows (with ``reason``).
+
+    The tagged rows are persisted for the two writes, so the input is read and
+    checked once; they are released after both writes finish.
+    """
+    tagged = df.withColumn("reason", reason).persist()
+    try:
+        writer(tagged.filter(F.col("reason").isNotNull()), quarantine_path)
+        writer(tagged.filter(F.col("reason").isNull()).drop("reason"), valid_path)
+    finally:
+        tagged.unpersist()

@@ -50,9 +50,12 @@ def access_log_parsed(spark: SparkSession, data_dir: str, out_dir: str | None =
     with null fields and ``parsed`` false.
     """
     out = out_dir or scratch_path(spark, "access_log_parsed")
-    full = parse_access_log(access_log(spark, data_dir), keep=("value",))
-    sinks.write_parquet(full.filter("parsed").drop("value"), f"{out}/table")
-    sinks.write_parquet(full.filter(~F.col("parsed")).select("file_name", "value"), f"{out}/quarantine")
+    full = parse_access_log(access_log(spark, data_dir), keep=("value",)).persist()
+    try:
+        sinks.write_parquet(full.filter("parsed").drop("value"), f"{out}/table")
+        sinks.write_parquet(full.filter(~F.col("parsed")).select("file_name", "value"), f"{out}/quarantine")
+    finally:
+        full.unpersist()
     good = spark.read.schema(PARSED_SCHEMA).parquet(f"{out}/table")
     bad = spark.read.schema("file_name STRING, value STRING").parquet(f"{out}/quarantine").select(
         "file_name",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklens.operators.quality import split_valid
+from sparklens.operators.quality import write_checked
 from sparklens.operators.ranking import top_k
 from sparklens.session import scratch_path
 from sparklens.sources import files, sinks
@@ -186,9 +186,7 @@ def friends_clean(
         .when(F.col("friend_count").isNull(), F.lit("friend_count missing"))
         .when(F.col("friend_count") < 0, F.lit("friend_count negative"))
     )
-    valid, quarantine = split_valid(df, reason)
-    sinks.write_parquet(quarantine, f"{out}/quarantine")
-    sinks.write_parquet(valid, f"{out}/valid")
+    write_checked(df, reason, f"{out}/valid", f"{out}/quarantine", sinks.write_parquet)
     return spark.read.schema(FRIENDS).parquet(f"{out}/valid")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklens.functions.scalar import celsius_to_fahrenheit, tenths_to_celsius
-from sparklens.operators.quality import split_valid
+from sparklens.operators.quality import write_checked
 from sparklens.operators.relational import row_count_at_most
 from sparklens.session import scratch_path
 from sparklens.sources import files, sinks
@@ -121,18 +121,23 @@ def weather_quality_split(
 ) -> DataFrame:
     """Deduplicated readings flagged ``usable`` (no failed quality check, value known).
 
-    The unusable rows are written to a quarantine table under ``out_dir``.
+    Writes the usable rows to ``usable`` and the others, with a reason, to
+    ``quarantine`` under ``out_dir``; returns every written row with its flag.
     """
     out = out_dir or scratch_path(spark, "weather_quality")
     df = readings(spark, data_dir).distinct()
-    usable = F.col("q_flag").isNull() & F.col("value").isNotNull()
     reason = (
         F.when(F.col("q_flag").isNotNull(), F.lit("failed quality check"))
         .when(F.col("value").isNull(), F.lit("value missing"))
     )
-    _, quarantine = split_valid(df, reason)
-    sinks.write_parquet(quarantine, f"{out}/quarantine")
-    return df.withColumn("usable", usable)
+    write_checked(df, reason, f"{out}/usable", f"{out}/quarantine", sinks.write_parquet)
+    usable = spark.read.schema(WEATHER_READINGS).parquet(f"{out}/usable").withColumn("usable", F.lit(True))
+    unusable = (
+        spark.read.parquet(f"{out}/quarantine")
+        .select(*WEATHER_READINGS.fieldNames())
+        .withColumn("usable", F.lit(False))
+    )
+    return usable.unionByName(unusable)
 
 
 WEATHER_QUALITY_SPLIT_SQL = """
