@@ -1,11 +1,14 @@
-"""Keyed merge of change rows into a versioned Parquet table.
-
-Without a transactional table format, a merge writes a new version of the
-table under ``<target>/v=<n>`` and readers take the newest complete version.
-A change row replaces the current row of its key when it is newer; keys not
-yet present are inserted.  Because the winner of a key is a pure function of
-the rows offered (latest non-null time first, then the higher value, nulls
-lowest), merging the same changes again yields the same table.
+"""Keyed merge of change rows into a versioned, bucketed Parquet table.
+
+Without a transactional table format, the target is laid out as
+``<target>/v=<n>/_bucket=<b>/``: rows are spread over ``buckets`` buckets by a
+hash of their key, and a merge writes a new version holding only the buckets
+its changes touch.  For each bucket, readers take the newest complete version
+that contains it, so untouched buckets are never rewritten.  A change row
+replaces the current row of its key when it is newer; keys not yet present
+are inserted.  Because the winner of a key is a pure function of the rows
+offered (latest non-null time first, then the higher value, nulls lowest),
+merging the same changes again yields the same table.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BUCKET = "_bucket"
+
 
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -37,22 +42,51 @@ def list_versions(spark: SparkSession, target: str) -> list[int]:
 
 
 def read_current(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The newest complete version of an unbucketed versioned folder."""
     versions = list_versions(spark, target)
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{target}/v={versions[-1]}")
 
 
+def bucket_versions(spark: SparkSession, target: str) -> dict[int, int]:
+    """For each bucket, the newest complete version that holds it."""
+    fs, _ = _jvm_fs(spark, target)
+    newest: dict[int, int] = {}
+    for v in list_versions(spark, target):
+        for status in fs.listStatus(_jvm_fs(spark, f"{target}/v={v}")[1]):
+            name = status.getPath().getName()
+            if name.startswith(BUCKET + "="):
+                newest[int(name.split("=", 1)[1])] = v
+    return newest
+
+
+def _read_buckets(
+    spark: SparkSession, target: str, schema: T.StructType, where: dict[int, int], wanted
+) -> DataFrame:
+    paths = [f"{target}/v={v}/{BUCKET}={b}" for b, v in sorted(where.items()) if b in wanted]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def read_bucketed(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The current table: every bucket at its newest version."""
+    where = bucket_versions(spark, target)
+    return _read_buckets(spark, target, schema, where, set(where))
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], time_col: str, value_col: str
 ) -> DataFrame:
     """One row per key: latest non-null ``time_col``; ties by higher ``value_col``; nulls lowest.
 
-    Struct ordering puts nulls first, so the maximum of (time, value) is exactly
-    that winner.  The maximum is combined map-side before the shuffle.
+    Struct ordering puts nulls first, so the maximum of (time, value, ...) is
+    exactly that winner.  The maximum is combined map-side before the shuffle.
     """
     others = [c for c in rows.columns if c not in set(keys)]
-    best = F.max(F.struct(F.col(time_col), F.col(value_col), *[F.col(c) for c in others if c not in (time_col, value_col)]))
+    rest = [F.col(c) for c in others if c not in (time_col, value_col)]
+    best = F.max(F.struct(F.col(time_col), F.col(value_col), *rest))
     won = rows.groupBy(*keys).agg(best.alias("_w"))
     return won.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in others])
 
@@ -64,13 +98,27 @@ def merge_latest(
     keys: Sequence[str],
     time_col: str,
     value_col: str,
+    buckets: int = 16,
 ) -> DataFrame:
-    """Merge ``changes`` into the versioned table at ``target`` and return the new version."""
+    """Merge ``changes`` into the bucketed table at ``target`` and return the current table.
+
+    ``buckets`` is part of the table's layout and must be the same for every
+    merge into one target.
+    """
     schema = changes.schema
-    current = read_current(spark, target, schema)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    # At most ``buckets`` values reach the driver.
+    touched = {r[0] for r in changes.select(bucket.alias(BUCKET)).distinct().collect()}
+    where = bucket_versions(spark, target)
+    if where and max(where) >= buckets:
+        raise ValueError(f"{target} was laid out with more than {buckets} buckets")
+    current = _read_buckets(spark, target, schema, where, touched)
     merged = latest_per_key(current.unionByName(changes), keys, time_col, value_col)
-    merged = merged.select(*schema.fieldNames())
+    merged = merged.select(*schema.fieldNames()).withColumn(BUCKET, bucket)
     versions = list_versions(spark, target)
     nxt = (versions[-1] + 1) if versions else 1
-    merged.write.mode("errorifexists").parquet(f"{target}/v={nxt}")
-    return spark.read.schema(schema).parquet(f"{target}/v={nxt}")
+    # One writer per bucket, so each version holds one file per touched bucket;
+    # ``buckets`` should grow with the table so that a bucket stays near a
+    # file's worth of data (about 1 GB).
+    merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{target}/v={nxt}")
+    return read_bucketed(spark, target, schema)

@@ -353,7 +353,11 @@ WHERE year(r.rated_at AT TIME ZONE 'UTC') = 2025
 
 
 def ratings_latest_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge all ratings into an (initially empty) keyed table, twice; the second merge changes nothing."""
+    """Merge all ratings into an (initially empty) keyed table, twice; the second merge changes nothing.
+
+    The table is bucketed by a hash of (user_id, movie_id); a merge rewrites
+    only the buckets its change rows fall in.
+    """
     out = target or scratch_path(spark, "ratings_current")
     changes = ratings(spark, data_dir)
     keys, time_col, value_col = ["user_id", "movie_id"], "rated_at", "rating"

@@ -181,3 +181,23 @@ def test_parquet_export_replaces_without_deleting(spark, tables, tmp_path):
     assert sorted(first.collect(), key=str) == sorted(second.collect(), key=str)
     assert second.count() == 2
     assert sorted(os.listdir(out)) == ["v=1", "v=2"]
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    import datetime as dt
+
+    from sparklens.operators.merge import bucket_versions, merge_latest
+
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)
+    target = str(tmp_path / "cur")
+    first = spark.createDataFrame([(u, m, 3, t0) for u in range(20) for m in range(5)], RATINGS)
+    merge_latest(spark, first, target, ["user_id", "movie_id"], "rated_at", "rating", buckets=8)
+    assert set(bucket_versions(spark, target).values()) == {1}
+    change = spark.createDataFrame([(3, 1, 5, t1), (3, 1, 1, t0), (99, 9, 2, None)], RATINGS)
+    out = merge_latest(spark, change, target, ["user_id", "movie_id"], "rated_at", "rating", buckets=8)
+    got = {(r.user_id, r.movie_id): (r.rating, r.rated_at) for r in out.collect()}
+    assert len(got) == 101 and got[(3, 1)] == (5, t1) and got[(99, 9)] == (2, None) and got[(4, 4)] == (3, t0)
+    versions = bucket_versions(spark, target)
+    assert 1 <= list(versions.values()).count(2) <= 2
+    again = merge_latest(spark, change, target, ["user_id", "movie_id"], "rated_at", "rating", buckets=8)
+    assert sorted(again.collect(), key=str) == sorted(out.collect(), key=str)
