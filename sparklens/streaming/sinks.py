@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparklens.operators.merge import list_versions
+from sparklens.operators.merge import BUCKET, bucket_versions
 
 
 def snapshot_writer(folder: str) -> Callable[[DataFrame, int], None]:
@@ -28,28 +29,33 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def upsert_writer(folder: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """Replace the rows of the keys a batch changed.
+def upsert_writer(folder: str, keys: Sequence[str], buckets: int = 16) -> Callable[[DataFrame, int], None]:
+    """Replace the rows of the keys a batch changed, rewriting only their buckets.
 
-    Batch ``b`` writes version ``v=<b+1>``: the newest earlier version without
-    the batch's keys, plus the batch's rows.  Only changed keys travel in a
-    batch; unchanged ones are carried over from the previous version.
+    The table under ``folder`` has the bucketed, versioned layout of
+    ``operators.merge``.  Batch ``b`` writes version ``v=<b+1>`` with the
+    buckets its rows fall in: the previous rows of those buckets without the
+    batch's keys, plus the batch's rows.  A replayed batch recomputes the same
+    rows from the same earlier versions and rewrites its own version folder.
     """
     keys = list(keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         mine = batch_id + 1
-        previous = max((v for v in list_versions(spark, folder) if v < mine), default=None)
-        batch = batch.persist()
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+        batch = batch.withColumn(BUCKET, bucket).persist()
         try:
-            if previous is None:
-                merged = batch
-            else:
-                current = spark.read.parquet(f"{folder}/v={previous}")
+            # At most ``buckets`` values reach the driver.
+            touched = {r[0] for r in batch.select(BUCKET).distinct().collect()}
+            earlier = {b: v for b, v in bucket_versions(spark, folder).items() if v < mine}
+            paths = [f"{folder}/v={v}/{BUCKET}={b}" for b, v in sorted(earlier.items()) if b in touched]
+            merged = batch
+            if paths:
+                current = spark.read.parquet(*paths).withColumn(BUCKET, bucket)
                 kept = current.join(batch.select(*keys), keys, "left_anti")
                 merged = kept.unionByName(batch.select(*current.columns))
-            merged.write.mode("overwrite").parquet(f"{folder}/v={mine}")
+            merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{folder}/v={mine}")
         finally:
             batch.unpersist()
 
@@ -57,8 +63,8 @@ def upsert_writer(folder: str, keys: Sequence[str]) -> Callable[[DataFrame, int]
 
 
 def read_latest(spark: SparkSession, folder: str) -> DataFrame:
-    versions = list_versions(spark, folder)
-    if not versions:
+    """The current keyed table written by ``upsert_writer``: each bucket at its newest version."""
+    where = bucket_versions(spark, folder)
+    if not where:
         raise FileNotFoundError(f"no complete version under {folder}")
-    return spark.read.parquet(f"{folder}/v={versions[-1]}")
-
+    return spark.read.parquet(*[f"{folder}/v={v}/{BUCKET}={b}" for b, v in sorted(where.items())])
