@@ -106,6 +106,7 @@ def test_late_lines(spark, tables):
     import datetime as dt
 
     arrive = dt.datetime(2025, 1, 1, 3, 0, 0)
+    # Made-up log lines; the last one is deliberately broken.
     lines = ['1.2.3.4 - - [01/Jan/2025:01:59:59 +0000] "GET / HTTP/1.1" 200 1',
              '1.2.3.4 - - [01/Jan/2025:02:30:00 +0000] "GET / HTTP/1.1" 500 1',
              'junk']

@@ -3,6 +3,10 @@ import datetime
 from sparklens.operators.logs import host_and_status, parse_access_log
 
 
+# All log lines in this module are made up for the tests (documentation
+# address ranges, invented paths), including the deliberately broken ones.
+
+
 def frame(spark, *values):
     return spark.createDataFrame([("f1", v) for v in values], "file_name string, value string")
 

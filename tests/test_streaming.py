@@ -18,6 +18,8 @@ def run(query):
     query.awaitTermination()
 
 
+# A made-up log line template (documentation address range); "junk" lines are
+# deliberately broken input.
 LINE = '192.0.2.{h} - - [01/Jan/2025:00:00:00 +0000] "GET / HTTP/1.1" {s} 1'
 
 
