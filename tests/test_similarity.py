@@ -76,3 +76,16 @@ def test_neighbours_equal_filtered_pairs(spark):
         if b in (5, 7):
             want[(b, a)] = v
     assert got == want
+
+
+def test_several_movies_at_once_equal_one_at_a_time(spark, sf001):
+    from sparklens.plans import movies
+
+    r, m = movies.ratings(spark, sf001), movies.movies(spark, sf001)
+    both = movies.similar_movies_for(r, m, [50, 7], min_score=0.9, min_support=2)
+    got = {(x.movie_id, x["rank"]): (x.other_id, round(x.score, 9), x.view_count, x.title) for x in both.collect()}
+    want = {}
+    for mid in (50, 7):
+        for x in movies.similar_movies_for(r, m, [mid], min_score=0.9, min_support=2).collect():
+            want[(mid, x["rank"])] = (x.other_id, round(x.score, 9), x.view_count, x.title)
+    assert got == want and len(got) > 0
