@@ -3,6 +3,8 @@ inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +50,18 @@ def utc_date(ts: str | Column) -> Column:
     return F.to_date(_as_utc_wall_clock(ts))
 
 
+def utc_year_range(ts: str | Column, year: int) -> Column:
+    """``ts`` falls in calendar ``year`` (UTC), as a range on the raw column.
+
+    Stated as two comparisons with constant instants, the predicate reaches the
+    Parquet scan, where row-group statistics can skip whole groups.
+    """
+    start = _dt.datetime(year, 1, 1, tzinfo=_dt.timezone.utc).timestamp()
+    end = _dt.datetime(year + 1, 1, 1, tzinfo=_dt.timezone.utc).timestamp()
+    c = col(ts)
+    return (c >= F.timestamp_seconds(F.lit(int(start)))) & (c < F.timestamp_seconds(F.lit(int(end))))
+
+
 def md5_half(key: str | Column) -> Column:
     """True for about half of all keys: the first hex digit of md5(decimal text) is 0-7.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparklens.functions.scalar import utc_year
+from sparklens.functions.scalar import utc_year, utc_year_range
 from sparklens.functions.udfs import register_title_year
 from sparklens.operators import ml
 from sparklens.operators.merge import list_versions, merge_latest, read_current
@@ -301,7 +301,8 @@ def movie_ratings_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rated_in(df: DataFrame, year: int) -> DataFrame:
-    return df.filter(F.col("rated_at").isNotNull() & (utc_year("rated_at") == year))
+    """Rows rated in calendar ``year`` (UTC); the range reaches the scan."""
+    return df.filter(utc_year_range("rated_at", year))
 
 
 def ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,8 @@ def test_top_k_is_bounded(spark, sf001):
 def test_aggregates_combine_before_the_shuffle(spark, sf001):
     p = plan(orders.customer_spend(spark, sf001))
     assert "partial_sum" in p
+
+
+def test_year_filters_reach_the_scan(spark, sf001):
+    p = plan(movies.ratings_new_in_2025(spark, sf001))
+    assert "GreaterThanOrEqual(rated_at,2025-01-01" in p and "LessThan(rated_at,2026-01-01" in p
