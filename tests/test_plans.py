@@ -45,5 +45,9 @@ def test_aggregates_combine_before_the_shuffle(spark, sf001):
 
 
 def test_year_filters_reach_the_scan(spark, sf001):
-    p = plan(movies.ratings_new_in_2025(spark, sf001))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        p = plan(movies.ratings_new_in_2025(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(rated_at,2025-01-01" in p and "LessThan(rated_at,2026-01-01" in p
