@@ -26,6 +26,8 @@ from sparklens.operators.merge import list_versions, merge_latest, read_current
 from sparklens.operators.ranking import top_k
 from sparklens.operators.relational import (
     filter_in,
+    flat_map_values,
+    union_all,
     lookup_with_default,
     maybe_broadcast,
     one_per_key,
@@ -183,7 +185,7 @@ GROUP BY 1
 
 def movie_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     m = one_per_key(movies(spark, data_dir).select("movie_id", "genres"), "movie_id")
-    return m.select("movie_id", F.explode("genres").alias("genre"))
+    return flat_map_values(m, "movie_id", "genres", "genre")
 
 
 def movie_title_year_sql_udf(spark: SparkSession, data_dir: str, view: str = "movie_titles") -> DataFrame:
@@ -558,7 +560,7 @@ def als_new_user_recommendations(
         RATINGS,
     )
     users = spark.createDataFrame([(int(new_user_id),)], "user_id long")
-    recs, _ = _recommend(r.unionByName(extra), users, k, seed)
+    recs, _ = _recommend(union_all(r, extra), users, k, seed)
     named = lookup_with_default(recs, movies(spark, data_dir), "movie_id", "title", UNKNOWN_MOVIE, small_left=True)
     return named.select("user_id", "rank", "movie_id", "title", "score")
 

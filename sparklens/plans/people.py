@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklens.operators.quality import write_checked
+from sparklens.operators.relational import derive_columns, project_columns
 from sparklens.operators.ranking import top_k
 from sparklens.session import scratch_path
 from sparklens.sources import files, sinks
@@ -66,8 +67,8 @@ def friends_count_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def friends_age_plus_ten(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = people(spark, data_dir)
-    return df.select("id", "name", "age", (F.col("age") + 10).alias("age_plus_10"))
+    df = project_columns(people(spark, data_dir), ["id", "name", "age"])
+    return derive_columns(df, age_plus_10=F.col("age") + 10)
 
 
 def mean_friends_by_age(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparklens.functions.scalar import celsius_to_fahrenheit, tenths_to_celsius
 from sparklens.operators.quality import write_checked
-from sparklens.operators.relational import row_count_at_most
+from sparklens.operators.relational import distinct_rows, filter_contains, row_count_at_most
 from sparklens.session import scratch_path
 from sparklens.sources import files, sinks
 from sparklens.sources.tables import WEATHER_READINGS, read_table
@@ -61,9 +61,7 @@ ORDER BY min_c DESC NULLS LAST, station
 
 def station_min_temperature_substring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose kind contains 'TMIN' (case-sensitive): lowest per station in Fahrenheit."""
-    df = readings(spark, data_dir).filter(
-        F.col("kind").contains("TMIN") & F.col("value").isNotNull()
-    )
+    df = filter_contains(readings(spark, data_dir), "kind", "TMIN").filter(F.col("value").isNotNull())
     mins = df.groupBy("station").agg(F.min("value").alias("v"))
     return mins.select(
         "station", F.round(celsius_to_fahrenheit(tenths_to_celsius("v")), 2).alias("min_f")
@@ -110,7 +108,7 @@ GROUP BY station
 
 
 def distinct_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings(spark, data_dir).distinct()
+    return distinct_rows(readings(spark, data_dir))
 
 
 DISTINCT_WEATHER_READINGS_SQL = "SELECT DISTINCT * FROM weather_readings"

@@ -202,3 +202,15 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert 1 <= list(versions.values()).count(2) <= 2
     again = merge_latest(spark, change, target, ["user_id", "movie_id"], "rated_at", "rating", buckets=8)
     assert sorted(again.collect(), key=str) == sorted(out.collect(), key=str)
+
+
+def test_filter_range_and_split_valid(spark):
+    from pyspark.sql import functions as F
+
+    from sparklens.operators.quality import split_valid
+    from sparklens.operators.relational import filter_range
+
+    df = spark.createDataFrame([(1, 13), (2, 19), (3, 20), (4, None)], "id int, age int")
+    assert sorted(r.id for r in filter_range(df, "age", 13, 19).collect()) == [1, 2]
+    valid, bad = split_valid(df, F.when(F.col("age").isNull(), F.lit("age missing")))
+    assert valid.count() == 3 and [tuple(r) for r in bad.collect()] == [(4, None, "age missing")]
