@@ -27,11 +27,11 @@ from sparklens.operators.ranking import top_k
 from sparklens.operators.relational import (
     filter_in,
     flat_map_values,
-    union_all,
     lookup_with_default,
     maybe_broadcast,
     one_per_key,
     subtract_keys,
+    union_all,
 )
 from sparklens.operators.similarity import neighbour_similarity, pair_similarity
 from sparklens.operators.skew import dimension_join
