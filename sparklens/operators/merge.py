@@ -28,19 +28,28 @@ def _jvm_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def list_versions(spark: SparkSession, target: str) -> list[int]:
-    """Version numbers under ``target`` whose write completed."""
+def list_versions(spark: SparkSession, target: str, complete_only: bool = True) -> list[int]:
+    """Version numbers under ``target``: those whose write completed, or all of them."""
     fs, root = _jvm_fs(spark, target)
     if not fs.exists(root):
         return []
     versions = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            versions.append(int(name[2:]))
+        if not name.startswith("v="):
+            continue
+        if complete_only and not fs.exists(status.getPath().suffix("/_SUCCESS")):
+            continue
+        versions.append(int(name[2:]))
     return sorted(versions)
 
 
+def next_version(spark: SparkSession, target: str) -> int:
+    """A version number never used under ``target``, even by a write that failed midway."""
+    versions = list_versions(spark, target, complete_only=False)
+    return (versions[-1] + 1) if versions else 1
+
+
 def read_current(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """The newest complete version of an unbucketed versioned folder."""
     versions = list_versions(spark, target)
@@ -115,8 +124,7 @@ def merge_latest(
     current = _read_buckets(spark, target, schema, where, touched)
     merged = latest_per_key(current.unionByName(changes), keys, time_col, value_col)
     merged = merged.select(*schema.fieldNames()).withColumn(BUCKET, bucket)
-    versions = list_versions(spark, target)
-    nxt = (versions[-1] + 1) if versions else 1
+    nxt = next_version(spark, target)
     # One writer per bucket, so each version holds one file per touched bucket;
     # ``buckets`` should grow with the table so that a bucket stays near a
     # file's worth of data (about 1 GB).

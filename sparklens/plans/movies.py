@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from sparklens.functions.scalar import utc_year, utc_year_range
 from sparklens.functions.udfs import register_title_year
 from sparklens.operators import ml
-from sparklens.operators.merge import list_versions, merge_latest, read_current
+from sparklens.operators.merge import merge_latest, next_version, read_current
 from sparklens.operators.ranking import top_k
 from sparklens.operators.relational import (
     filter_in,
@@ -385,8 +385,7 @@ def ratings_parquet_export(spark: SparkSession, data_dir: str, out_dir: str | No
     are left in place, so nothing already written is deleted.
     """
     out = out_dir or scratch_path(spark, "ratings_parquet")
-    versions = list_versions(spark, out)
-    target = f"{out}/v={(versions[-1] + 1) if versions else 1}"
+    target = f"{out}/v={next_version(spark, out)}"
     sinks.write_parquet(ratings(spark, data_dir), target)
     return read_current(spark, out, RATINGS)
 

@@ -214,3 +214,13 @@ def test_filter_range_and_split_valid(spark):
     assert sorted(r.id for r in filter_range(df, "age", 13, 19).collect()) == [1, 2]
     valid, bad = split_valid(df, F.when(F.col("age").isNull(), F.lit("age missing")))
     assert valid.count() == 3 and [tuple(r) for r in bad.collect()] == [(4, None, "age missing")]
+
+
+def test_a_failed_version_is_skipped(spark, tables, tmp_path):
+    import datetime as dt
+
+    d = tables("ratings", RATINGS, [(1, 2, 3, dt.datetime(2025, 1, 1))])
+    out = tmp_path / "export"
+    (out / "v=1").mkdir(parents=True)  # a write that died before committing
+    df = movies.ratings_parquet_export(spark, d, out_dir=str(out))
+    assert df.count() == 1 and sorted(os.listdir(out)) == ["v=1", "v=2"]
