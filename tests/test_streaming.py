@@ -73,3 +73,16 @@ def test_status_by_file_and_snapshots(spark, workdir):
     last = max(r.batch_id for r in snap)
     assert {(r.status, r.n) for r in snap if r.batch_id == last} == {("200", 2), ("404", 1)}
     assert len({r.batch_id for r in snap}) == 2
+
+
+def test_rating_histogram_stream_resumes(spark, workdir):
+    from sparklens.sources.tables import RATINGS
+    from sparklens.streaming.sources import rating_file_stream
+
+    inbox, ck = f"{workdir}/ratings", f"{workdir}/ck"
+    spark.createDataFrame([(1, 1, 5, None), (1, 2, None, None), (2, 1, 5, None)], RATINGS).write.parquet(inbox)
+    run(jobs.start_rating_histogram(rating_file_stream(spark, inbox), "t_hist", ck))
+    spark.createDataFrame([(3, 1, 1, None), (3, 3, 5, None)], RATINGS).write.mode("append").parquet(inbox)
+    run(jobs.start_rating_histogram(rating_file_stream(spark, inbox), "t_hist", ck))
+    got = {r.rating: r.n for r in spark.table("t_hist").collect()}
+    assert got == {5: 3, None: 1, 1: 1}
