@@ -93,7 +93,7 @@ def lookup_with_default(
     names = dim.select(key, value)
     if small_left:
         wanted = df.select(key).distinct()
-        names = names.join(F.broadcast(wanted), key, "left_semi")
+        names = names.join(maybe_broadcast(wanted, max_broadcast_rows), key, "left_semi")
     names = one_per_key(names, key)
     joined = dimension_join(df, names, key, "left", max_broadcast_rows)
     filled = F.coalesce(F.col(value), F.lit(default)) if default is not None else F.col(value)
