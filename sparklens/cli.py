@@ -45,6 +45,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="sparklens", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("--data", help="folder holding the Parquet tables")

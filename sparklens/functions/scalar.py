@@ -13,6 +13,7 @@ MONEY = T.DecimalType(18, 2)
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -22,6 +23,7 @@ def tenths_to_celsius(tenths: str | Column) -> Column:
 
 
 def celsius_to_fahrenheit(celsius: str | Column) -> Column:
+    """Degrees Celsius to degrees Fahrenheit."""
     return col(celsius) * F.lit(9.0) / F.lit(5.0) + F.lit(32.0)
 
 
@@ -43,10 +45,12 @@ def _as_utc_wall_clock(ts: str | Column) -> Column:
 
 
 def utc_year(ts: str | Column) -> Column:
+    """Calendar year of an instant in UTC."""
     return F.year(_as_utc_wall_clock(ts))
 
 
 def utc_date(ts: str | Column) -> Column:
+    """Calendar date of an instant in UTC."""
     return F.to_date(_as_utc_wall_clock(ts))
 
 

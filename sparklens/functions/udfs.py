@@ -16,6 +16,7 @@ TITLE_YEAR_PATTERN = r"\(([0-9]{4})\)\Z"
 
 
 def title_year_values(titles: pd.Series) -> pd.Series:
+    """The year of each title as a nullable integer series."""
     years = titles.str.strip(" ").str.extract(TITLE_YEAR_PATTERN, expand=False)
     return pd.to_numeric(years, errors="coerce").astype("Int32")
 

@@ -25,14 +25,17 @@ TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
 def host_of(value: str | Column = "value") -> Column:
+    """The leading numeric host of a log line, or ''."""
     return F.regexp_extract(F.col(value) if isinstance(value, str) else value, HOST_PATTERN, 1)
 
 
 def status_of(value: str | Column = "value") -> Column:
+    """The first whitespace-delimited three-digit field of a log line, or ''."""
     return F.regexp_extract(F.col(value) if isinstance(value, str) else value, STATUS_PATTERN, 1)
 
 
 def host_and_status(lines: DataFrame) -> DataFrame:
+    """(host, status) of every line."""
     return lines.select(host_of().alias("host"), status_of().alias("status"))
 
 

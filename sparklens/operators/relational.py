@@ -19,11 +19,13 @@ from sparklens.operators.skew import dimension_join
 def project_columns(
     df: DataFrame, cols: Sequence[str], renames: Mapping[str, str] | None = None
 ) -> DataFrame:
+    """Select ``cols`` and apply ``renames``."""
     out = df.select(*cols)
     return out.withColumnsRenamed(dict(renames)) if renames else out
 
 
 def derive_columns(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add or replace columns from expressions."""
     return df.withColumns(exprs)
 
 
@@ -111,6 +113,7 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
+    """Unique rows; nulls compare equal."""
     return df.distinct()
 
 

@@ -23,10 +23,12 @@ PARSED_SCHEMA = (
 
 
 def access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The access log table (file_name, arrived_at, value)."""
     return read_table(spark, data_dir, "access_log")
 
 
 def access_log_host_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client host and HTTP status of every line, '' where a pattern does not match."""
     return host_and_status(access_log(spark, data_dir))
 
 

@@ -24,14 +24,17 @@ from sparklens.sources.tables import read_table
 
 
 def book_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every book line (one column, ``value``)."""
     return read_table(spark, data_dir, "book_lines").select("value")
 
 
 def word_counts_whitespace_of(lines: DataFrame) -> DataFrame:
+    """(word, n) over runs of non-whitespace characters of ``lines.value``."""
     return token_counts(lines, whitespace_tokens("value"))
 
 
 def word_counts_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts of the book text split on Unicode whitespace, case and punctuation kept."""
     return word_counts_whitespace_of(book_lines(spark, data_dir))
 
 
@@ -41,10 +44,12 @@ def word_counts_whitespace_from_text(spark: SparkSession, path: str) -> DataFram
 
 
 def word_counts_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of lower-cased word runs, separator runs and boundary empty tokens."""
     return token_counts(book_lines(spark, data_dir), boundary_tokens("value"))
 
 
 def word_counts_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of lower-cased pieces between non-word runs, empty pieces included."""
     return token_counts(book_lines(spark, data_dir), unicode_tokens("value"))
 
 
@@ -56,11 +61,13 @@ def word_counts_rarest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_counts_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased ASCII word counts, commonest first, ties by word."""
     counts = token_counts(book_lines(spark, data_dir), ascii_tokens("value"))
     return counts.orderBy(F.col("n").desc(), F.col("word").asc())
 
 
 def vocabulary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, tokens, non-empty tokens and distinct words of the book text (Unicode tokenizer)."""
     return vocabulary(book_lines(spark, data_dir), unicode_tokens("value"))
 
 

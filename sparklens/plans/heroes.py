@@ -21,10 +21,12 @@ DEFAULT_MAX_HOPS = 10
 
 
 def graph_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The co-appearance graph, one text line per row."""
     return read_table(spark, data_dir, "hero_graph")
 
 
 def names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hero names keyed as ``id``."""
     return read_table(spark, data_dir, "hero_names").select(F.col("hero_id").alias("id"), "name")
 
 
@@ -45,14 +47,17 @@ def hero_name_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hero_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, neighbors) for every non-blank graph line."""
     return graph.parse_adjacency(graph_lines(spark, data_dir))
 
 
 def hero_degree_of(lines: DataFrame) -> DataFrame:
+    """(id, conn_count) from graph lines: neighbour entries summed per heading id."""
     return graph.node_degree(graph.parse_adjacency(lines))
 
 
 def hero_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-appearance count of every id that heads a line."""
     return hero_degree_of(graph_lines(spark, data_dir))
 
 
@@ -62,6 +67,7 @@ def hero_degree_from_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def hero_degree_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degrees of the heroes that have a name; unnamed ids drop out."""
     named = join_names(hero_degree(spark, data_dir), names(spark, data_dir), "id")
     return named.select("id", "name", "conn_count")
 
@@ -73,14 +79,17 @@ def _extreme(spark: SparkSession, data_dir: str, pick: str) -> DataFrame:
 
 
 def most_connected_heroes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named heroes tied at the highest degree, ordered by name."""
     return _extreme(spark, data_dir, "max")
 
 
 def least_connected_heroes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named heroes tied at the lowest degree (which may be 0), ordered by name."""
     return _extreme(spark, data_dir, "min")
 
 
 def heroes_with_degree(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
+    """Named heroes whose degree is exactly ``n``."""
     deg = hero_degree(spark, data_dir).filter(F.col("conn_count") == n)
     return join_names(deg, names(spark, data_dir), "id").select("id", "name", "conn_count")
 
@@ -96,6 +105,7 @@ def _search(spark, data_dir, source, max_hops, target=None):
 def hero_bfs_distances(
     spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE, max_hops: int = DEFAULT_MAX_HOPS
 ) -> DataFrame:
+    """Least directed hop count from ``source`` to every node within ``max_hops``."""
     result, _ = _search(spark, data_dir, source, max_hops)
     return result.distances.select("id", F.col("distance").cast("int"))
 
@@ -103,6 +113,7 @@ def hero_bfs_distances(
 def hero_reach_counts(
     spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE, max_hops: int = DEFAULT_MAX_HOPS
 ) -> DataFrame:
+    """Number of nodes at each hop distance from ``source``."""
     result, _ = _search(spark, data_dir, source, max_hops)
     rows = [(d, n) for d, n in enumerate(result.level_sizes)]
     return spark.createDataFrame(rows, "distance int, n long")
@@ -115,6 +126,7 @@ def degrees_of_separation(
     target: int = DEFAULT_TARGET,
     max_hops: int = DEFAULT_MAX_HOPS,
 ) -> DataFrame:
+    """Hops from ``source`` to ``target``; 0 for the source itself, -1 when not reached."""
     result, _ = _search(spark, data_dir, source, max_hops, target)
     d = result.target_distance if result.target_distance is not None else -1
     return spark.createDataFrame([(int(source), int(target), int(d))], "source long, target long, distance int")

@@ -57,10 +57,12 @@ MOVIE_LINE = T.StructType(
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating table with its declared schema."""
     return read_table(spark, data_dir, "ratings")
 
 
 def movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movie table with its declared schema."""
     return read_table(spark, data_dir, "movies")
 
 
@@ -78,11 +80,13 @@ def titles_from_latin1(spark: SparkSession, path: str) -> DataFrame:
 
 
 def rating_histogram_of(df: DataFrame) -> DataFrame:
+    """(rating, n) ordered by rating, the null rating last."""
     hist = df.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
     return hist.orderBy(F.col("rating").asc_nulls_last())
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rating rows carry each star value."""
     return rating_histogram_of(ratings(spark, data_dir))
 
 
@@ -92,6 +96,7 @@ SELECT rating, count(*) AS n FROM ratings GROUP BY rating ORDER BY rating NULLS
 
 
 def count_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of rating rows, repeats and unreadable ratings included."""
     return ratings(spark, data_dir).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -110,6 +115,7 @@ def most_rated_movies_of(rating_rows: DataFrame, titles: DataFrame, k: int = 10)
 
 
 def most_rated_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k movies with most rating rows, named ('Unknown movie' when untitled)."""
     return most_rated_movies_of(ratings(spark, data_dir), movies(spark, data_dir), k)
 
 
@@ -184,6 +190,7 @@ GROUP BY 1
 
 
 def movie_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per genre of each movie, in list order."""
     m = one_per_key(movies(spark, data_dir).select("movie_id", "genres"), "movie_id")
     return flat_map_values(m, "movie_id", "genres", "genre")
 
@@ -308,6 +315,7 @@ def rated_in(df: DataFrame, year: int) -> DataFrame:
 
 
 def ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, distinct users and mean stars per UTC calendar year."""
     r = ratings(spark, data_dir)
     return r.groupBy(utc_year("rated_at").alias("year")).agg(
         F.count(F.lit(1)).alias("n"),
@@ -400,6 +408,7 @@ def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str, rsd: fl
 
 
 def movie_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine score and co-rating count of every co-rated movie pair."""
     pairs = pair_similarity(ratings(spark, data_dir))
     return pairs.select(
         F.col("item0").alias("movie0"), F.col("item1").alias("movie1"), "score", "view_count"
@@ -479,6 +488,7 @@ def similar_movies(
     min_support: int = 50,
     k: int = 10,
 ) -> DataFrame:
+    """The best named neighbours of one movie above the score and support thresholds."""
     out = similar_movies_for(
         ratings(spark, data_dir), movies(spark, data_dir), [movie_id], min_score, min_support, k
     )

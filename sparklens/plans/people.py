@@ -19,6 +19,7 @@ from sparklens.sources.tables import FRIENDS, read_table
 
 
 def people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people table with its declared schema."""
     return read_table(spark, data_dir, "friends")
 
 
@@ -33,6 +34,7 @@ ORDER BY age
 
 
 def teen_counts(df: DataFrame, view: str = "people") -> DataFrame:
+    """Teenagers per age by SQL text over ``df`` registered as ``view``."""
     df.createOrReplaceTempView(view)
     return df.sparkSession.sql(TEEN_COUNTS_SQL.format(view=view))
 
@@ -59,19 +61,23 @@ def friends_age_21_or_under_from_csv(spark: SparkSession, path: str) -> DataFram
 
 
 def count_by_age(df: DataFrame) -> DataFrame:
+    """Rows per age; unknown ages form one group."""
     return df.groupBy("age").agg(F.count(F.lit(1)).alias("n"))
 
 
 def friends_count_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of people rows for each age."""
     return count_by_age(people(spark, data_dir))
 
 
 def friends_age_plus_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person's id, name and age, with age + 10."""
     df = project_columns(people(spark, data_dir), ["id", "name", "age"])
     return derive_columns(df, age_plus_10=F.col("age") + 10)
 
 
 def mean_friends_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded mean friend count per age."""
     df = people(spark, data_dir)
     return df.groupBy("age").agg(F.avg("friend_count").alias("mean_friends"))
 
@@ -108,6 +114,7 @@ ORDER BY rank
 def top_ages_by_friend_ratio(
     spark: SparkSession, data_dir: str, k: int = 5, view: str = "people"
 ) -> DataFrame:
+    """Top k ages by friend sum over row count, as SQL text over a named view."""
     people(spark, data_dir).createOrReplaceTempView(view)
     return spark.sql(FRIEND_RATIO_SQL.format(view=view, k=int(k)))
 

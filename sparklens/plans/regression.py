@@ -19,10 +19,12 @@ HOUSE_FEATURES = ["house_age", "distance_to_station", "convenience_stores"]
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regression points table."""
     return read_table(spark, data_dir, "regression_points")
 
 
 def linear_regression_predictions_of(df: DataFrame) -> DataFrame:
+    """Elastic-net fit on the md5 training half of ``df``; predictions for the held-out half."""
     known = df.filter(F.col("label").isNotNull() & F.col("x").isNotNull())
     data = ml.assemble_features(known, ["x"])
     train, test = ml.split_by_key(data, "point_id")
@@ -36,6 +38,7 @@ def linear_regression_predictions(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def regression_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out row count and mean squared error of the elastic-net predictions."""
     return ml.mean_squared_error(linear_regression_predictions(spark, data_dir))
 
 
@@ -66,6 +69,7 @@ REGRESSION_MSE_SQL = (
 
 
 def house_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The house sales table."""
     return read_table(spark, data_dir, "house_sales")
 
 
@@ -75,6 +79,7 @@ def house_sales_from_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def house_sales_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with its md5-rule part, 'train' or 'test'."""
     df = house_sales(spark, data_dir)
     return df.withColumn("part", F.when(md5_half("sale_no"), "train").otherwise("test"))
 
@@ -97,6 +102,7 @@ def _tree_frames(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def decision_tree_predictions_of(sales: DataFrame) -> DataFrame:
+    """Regression tree on three features fitted to the training half; held-out predictions."""
     train, test = _tree_frames(sales)
     model = ml.fit_decision_tree(train)
     return model.transform(test).select("sale_no", "label", "prediction")
@@ -118,10 +124,12 @@ def decision_tree_mse_of(sales: DataFrame) -> DataFrame:
 
 
 def decision_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out house-price predictions of the regression tree."""
     return decision_tree_predictions_of(house_sales(spark, data_dir))
 
 
 def decision_tree_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the tree next to that of the training mean."""
     return decision_tree_mse_of(house_sales(spark, data_dir))
 
 

@@ -19,6 +19,7 @@ from sparklens.sources.tables import WEATHER_READINGS, read_table
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather readings table with its declared schema."""
     return read_table(spark, data_dir, "weather_readings")
 
 
@@ -45,6 +46,7 @@ def station_min_temperature_of(df: DataFrame) -> DataFrame:
 
 
 def station_min_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest exact-'TMIN' reading per station, warmest station first."""
     return station_min_temperature_of(readings(spark, data_dir))
 
 
@@ -108,6 +110,7 @@ GROUP BY station
 
 
 def distinct_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique reading rows, compared on all columns as stored."""
     return distinct_rows(readings(spark, data_dir))
 
 

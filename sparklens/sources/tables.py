@@ -118,6 +118,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a table's Parquet file under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
