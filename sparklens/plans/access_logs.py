@@ -109,7 +109,7 @@ def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_hosts_per_status(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_hosts_per_status(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct host strings per status ('' counts as a value)."""
     hs = access_log_host_status(spark, data_dir)
     return hs.groupBy("status").agg(F.approx_count_distinct("host", rsd).alias("hosts"))

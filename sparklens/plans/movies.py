@@ -398,7 +398,7 @@ def ratings_parquet_export(spark: SparkSession, data_dir: str, out_dir: str | No
     return read_current(spark, out, RATINGS)
 
 
-def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct raters per movie (relative standard deviation ``rsd``)."""
     r = ratings(spark, data_dir)
     return r.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("raters"))
