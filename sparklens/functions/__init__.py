@@ -10,6 +10,7 @@ from sparklens.functions.scalar import (
     tenths_to_celsius,
     utc_date,
     utc_year,
+    utc_year_range,
 )
 from sparklens.functions.text import (
     ascii_tokens,
@@ -31,5 +32,6 @@ __all__ = [
     "unicode_tokens",
     "utc_date",
     "utc_year",
+    "utc_year_range",
     "whitespace_tokens",
 ]

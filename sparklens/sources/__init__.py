@@ -2,6 +2,7 @@
 
 from sparklens.sources.files import (
     inline_table,
+    parse_fields,
     range_table,
     scan_csv,
     scan_csv_inferred,
@@ -12,6 +13,7 @@ from sparklens.sources.tables import SCHEMAS, read_table
 __all__ = [
     "SCHEMAS",
     "inline_table",
+    "parse_fields",
     "range_table",
     "read_table",
     "scan_csv",
