@@ -51,3 +51,13 @@ def test_year_filters_reach_the_scan(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(rated_at,2025-01-01" in p and "LessThan(rated_at,2026-01-01" in p
+
+
+def test_day_count_needs_no_distinct_expansion(spark, sf001):
+    p = plan(weather.station_temperature_extremes(spark, sf001))
+    assert "Expand" not in p and "partial_min" in p
+
+
+def test_pairing_is_an_equi_join(spark, sf001):
+    p = plan(movies.movie_pair_similarity(spark, sf001))
+    assert "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p
