@@ -92,3 +92,15 @@ def test_bfs_matches_recursive_sql(spark, scale, source):
     path, con = scale
     got = heroes.hero_bfs_distances(spark, path, source=source, max_hops=10)
     assert_same_rows(got, con, heroes.BFS_DISTANCES_SQL.format(source=source, max_hops=10))
+
+
+def test_spend_report_matches_python_formatting(spark, scale):
+    path, con = scale
+    totals = con.execute(orders.CUSTOMER_SPEND_SQL).fetchall()
+    ranked = sorted(totals, key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[0]))
+    want = [
+        (i + 1, cid, f"{cid:>12}  " + ("n/a" if total is None else f"{total:,.2f}"))
+        for i, (cid, total) in enumerate(ranked)
+    ]
+    got = [tuple(r) for r in orders.customer_spend_report(spark, path).orderBy("rank").collect()]
+    assert got == want
