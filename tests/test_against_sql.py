@@ -104,3 +104,23 @@ def test_spend_report_matches_python_formatting(spark, scale):
     ]
     got = [tuple(r) for r in orders.customer_spend_report(spark, path).orderBy("rank").collect()]
     assert got == want
+
+
+def test_separation_and_round_status_from_sql_distances(spark, scale):
+    path, con = scale
+    dist = dict(con.execute(heroes.BFS_DISTANCES_SQL.format(source=1, max_hops=10)).fetchall())
+    nodes = con.execute(
+        "WITH a AS (" + heroes.ADJACENCY_SQL + ") "
+        "SELECT count(DISTINCT id) FROM (SELECT id FROM a UNION ALL SELECT unnest(neighbors) FROM a)"
+    ).fetchone()[0]
+    target = max(dist, key=lambda k: (dist[k], k))
+    sep = heroes.degrees_of_separation(spark, path, source=1, target=target).first()
+    assert sep.distance == dist[target]
+    last = dist[target]
+    rows = [tuple(r) for r in heroes.bfs_round_status(spark, path, source=1, target=target).orderBy("round").collect()]
+    want = []
+    for r in range(last + 1):
+        processed = sum(1 for d in dist.values() if d < r)
+        discovered = sum(1 for d in dist.values() if d == r)
+        want.append((r, nodes - processed - discovered, discovered, processed, r >= last))
+    assert rows == want
