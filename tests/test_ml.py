@@ -85,3 +85,17 @@ def test_new_user_gets_ten_distinct_movies(spark, sf001):
     assert [r.rank for r in sorted(recs, key=lambda r: r.rank)] == list(range(1, 11))
     assert {r.user_id for r in recs} == {movies.NEW_USER_ID}
     assert len({r.movie_id for r in recs}) == 10
+
+
+def test_top10_for_every_user(spark, sf001, tmp_path):
+    table = movies.als_top10_all_users(spark, sf001, out_dir=str(tmp_path / "recs"))
+    users = {r.user_id for r in movies.ratings(spark, sf001).filter("rating IS NOT NULL").select("user_id").distinct().collect()}
+    per_user = {}
+    for r in table.collect():
+        per_user.setdefault(r.user_id, []).append(r)
+    assert set(per_user) == users
+    for recs in per_user.values():
+        recs.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in recs] == list(range(1, 11))
+        assert len({r.movie_id for r in recs}) == 10
+        assert all(a.score >= b.score for a, b in zip(recs, recs[1:]))
