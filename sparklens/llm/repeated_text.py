@@ -10,7 +10,8 @@ quarter as long, hashes lowest.  Equal strings choose the same place.  Starts
 that share their seed's place are neighbours and form a stretch.  Stretches with
 a unique seed are done; stretches that recur whole are repeated as they are;
 only in the remaining ones, at the edges of repeats, every start is ranked by
-the pair of its two halves' ranks.
+the pair of its two halves' ranks.  Stretches travel as text for that, dealt by
+seed; those of a very common seed are dealt by the ranks of their starts.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from sparklens.llm.common import documents, settle, text_slices
 from sparklens.llm.string_hash import BASE, Hasher, scramble
 
 SPAN = 200
+# Different stretches that are ranked together in a task.
+RANKED_TOGETHER = 20_000
+# Different stretches of one seed above which its starts are ranked one by one.
+COMMON_SEED = 5_000
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -67,19 +72,66 @@ def _all_stretches(docs: DataFrame, span: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, first int, count int, seed long, whole long")
 
 
+def _ranks(data: bytes, starts: np.ndarray, span: int) -> np.ndarray:
+    """The rank of the string from each start on: that of the pair of its halves' ranks."""
+    hasher, middle = Hasher(data), starts + span // 2
+    return scramble(hasher.stretches(starts, middle) * np.uint64(BASE) + hasher.stretches(middle, starts + span))
+
+
+def _texts_of_stretches(rows: DataFrame, span: int) -> DataFrame:
+    """The text of the listed stretches."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_slices(batches):
+            found = []
+            for row, (text, listed) in enumerate(zip(texts, part.column("listed").to_pylist())):
+                data = (text or "").encode()
+                found += [(row, x["place"], x["first"], data[x["first"] : x["first"] + x["count"] - 1 + span]) for x in listed]
+            row, place, first, data = zip(*found) if found else ((), (), (), ())
+            columns = [part.column("doc_id").take(pa.array(row, pa.int64())), pa.array(place, pa.int32()), pa.array(first, pa.int32())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(data, pa.binary())], names=["doc_id", "place", "first", "data"])
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.select("doc_id", "text", "listed").mapInArrow(run, f"doc_id {kind}, place int, first int, data binary")
+
+
+def _repeated_among(rows: DataFrame, span: int) -> DataFrame:
+    """Runs of starts whose strings occur more than once among the stretches of one place."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        texts = table.column("data").to_pylist()
+        counts = np.array([max(0, len(t) - span + 1) for t in texts])
+        ranks = np.concatenate([_ranks(t, np.arange(n), span) for t, n in zip(texts, counts)])
+        _, which, often = np.unique(ranks, return_inverse=True, return_counts=True)
+        again = np.zeros(len(ranks) + 2, np.int8)
+        again[1:-1] = often[which] > 1
+        owner = np.repeat(np.arange(len(texts)), counts)
+        # A run ends with its stretch.
+        change = np.diff(again) != 0
+        change[1:-1] |= (np.diff(owner) != 0) & (again[1:-2] == 1)
+        edges = np.append(np.flatnonzero(change), len(ranks))
+        begins = edges[:-1][again[edges[:-1] + 1] == 1]
+        ends = edges[np.searchsorted(edges, begins, "right")]
+        row = owner[begins] if len(begins) else np.zeros(0, np.int64)
+        first = table.column("first").to_numpy()[row] + begins - (np.cumsum(counts) - counts)[row]
+        columns = [table.column("doc_id").take(pa.array(row)), pa.array(first.astype(np.int32)), pa.array((ends - begins).astype(np.int32))]
+        return pa.Table.from_arrays(columns, names=["doc_id", "first", "count"])
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.groupBy("place").applyInArrow(compare, f"doc_id {kind}, first int, count int")
+
+
 def _single_starts(rows: DataFrame, span: int) -> DataFrame:
-    """Every start of the listed stretches, ranked by its two halves."""
+    """Every start of the listed stretches with its rank."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
             owners, starts, ranks = [], [], []
             for row, (text, listed) in enumerate(zip(texts, part.column("listed").to_pylist())):
-                hasher = Hasher((text or "").encode())
+                data = (text or "").encode()
                 at = np.concatenate([np.arange(x["first"], x["first"] + x["count"]) for x in listed])
-                at = at[at <= len(hasher) - span]
-                middle = at + span // 2
-                left, right = hasher.stretches(at, middle), hasher.stretches(middle, at + span)
-                ranks.append(scramble(left * np.uint64(BASE) + right))
+                at = at[at <= len(data) - span]
+                ranks.append(_ranks(data, at, span))
                 starts.append(at)
                 owners.append(np.full(len(at), row))
             columns = [part.column("doc_id").take(pa.array(np.concatenate(owners))), pa.array(np.concatenate(starts).astype(np.int32))]
@@ -89,7 +141,7 @@ def _single_starts(rows: DataFrame, span: int) -> DataFrame:
     return rows.select("doc_id", "text", "listed").mapInArrow(run, f"doc_id {kind}, first int, rank long")
 
 
-def repeated_starts(docs: DataFrame, span: int = SPAN) -> DataFrame:
+def repeated_starts(docs: DataFrame, span: int = SPAN, common_seed: int = COMMON_SEED) -> DataFrame:
     """doc_id, first, count: the starts of strings of ``span`` bytes that also start elsewhere."""
     found = _all_stretches(docs, span)
     seeds = found.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
@@ -101,14 +153,22 @@ def repeated_starts(docs: DataFrame, span: int = SPAN) -> DataFrame:
     )
     kinds = settle(kinds, "stretch-kinds")
     recurring = shared.join(kinds.filter("n > 1").select("seed", "whole"), ["seed", "whole"])
+    columns = ["doc_id", "first", "count"]
+    known = shared.filter("not differ").select(columns).unionByName(recurring.select(columns))
 
-    listed = kinds.select("one.*").groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("listed"))
-    ranked = settle(_single_starts(docs.select("doc_id", "text").join(listed, "doc_id"), span), "start-ranks")
-    again = ranked.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("rank")
-    single = ranked.join(again, "rank").select("doc_id", "first", F.lit(1).alias("count"))
+    texts = docs.select("doc_id", "text").filter("doc_id is not null")
+    common = settle(kinds.groupBy("seed").count().filter(F.col("count") > common_seed).select("seed"), "common-seeds")
+    if not common.isEmpty():
+        listed = kinds.join(common, "seed").select("one.*").groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("listed"))
+        ranked = settle(_single_starts(texts.join(listed, "doc_id"), span), "start-ranks")
+        again = ranked.groupBy("rank").count().filter("count > 1").select("rank")
+        known = known.unionByName(ranked.join(again, "rank").select("doc_id", "first", F.lit(1).alias("count")))
+        kinds = kinds.join(common, "seed", "left_anti")
 
-    columns = ["doc_id", "first", "count"]
-    return shared.filter("not differ").select(columns).unionByName(recurring.select(columns)).unionByName(single)
+    places = max(1, -(-kinds.count() // RANKED_TOGETHER))
+    place = F.pmod(F.xxhash64("seed"), F.lit(places)).cast("int").alias("place")
+    listed = kinds.select("one.*", place).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count", "place")).alias("listed"))
+    return known.unionByName(_repeated_among(_texts_of_stretches(texts.join(listed, "doc_id"), span), span))
 
 
 def cut(data: bytes, starts: Iterable[tuple[int, int]], span: int) -> tuple[bytes, int]:
@@ -122,6 +182,12 @@ def cut(data: bytes, starts: Iterable[tuple[int, int]], span: int) -> tuple[byte
     return np.frombuffer(data, np.uint8)[~gone].tobytes(), runs
 
 
+def _with_starts(docs: DataFrame, starts: DataFrame) -> DataFrame:
+    """All rows with what is to be cut from them; the texts are dealt as for ranking, so that Spark can reuse them."""
+    with_id = docs.filter("doc_id is not null").join(starts, "doc_id", "left")
+    return with_id.unionByName(docs.filter("doc_id is null").withColumn(starts.columns[1], F.lit(None)))
+
+
 def remove_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and the bytes that are left (``kept``) for every row.
 
@@ -147,8 +213,7 @@ def remove_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
             columns += [pa.array([a[0] for a in after], pa.binary()), pa.array([hashlib.sha256(a[0]).hexdigest() for a in after])]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    joined = docs.select("doc_id", "text").join(starts, "doc_id", "left")
-    return joined.mapInArrow(run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+    return _with_starts(docs.select("doc_id", "text"), starts).mapInArrow(run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
 
 
 def drop_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
@@ -172,7 +237,7 @@ def drop_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
                 changed["n_chars"] = pa.array([None if t is None else len(t) for t in left], kind)
             yield pa.RecordBatch.from_arrays([changed.get(n, part.column(n)) for n in names], names=names)
 
-    return docs.join(starts, "doc_id", "left").select(*[F.col(f"`{n}`") for n in names], "_starts").mapInArrow(run, docs.schema)
+    return _with_starts(docs, starts).select(*[F.col(f"`{n}`") for n in names], "_starts").mapInArrow(run, docs.schema)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
