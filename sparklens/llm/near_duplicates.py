@@ -2,11 +2,12 @@
 
 Texts are compared as sets of runs of five words.  A signature is a sample of
 the set in which two texts agree with their probability Jaccard similarity;
-texts that agree in all places of a band meet in a bucket.  In a bucket only a
-few leaders are compared with the others, never all with all, and only
+texts that agree in all places of a band meet in a bucket.  In a bucket every
+text is compared with one other, never all with all, and only
 comparisons that reach the wanted similarity on the whole sets become links.
-Linked texts form a group.  Buckets whose texts are still in different groups
-get new leaders until a round finds no further link.
+Linked texts form a group.  Where a bucket's texts are still in different groups,
+each is compared with others drawn from it in some further rounds; as near texts
+share many buckets, each of these gives them another chance to meet.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
-# Leaders of a bucket in each round after the first.
-LEADERS = 2
+# Rounds in which texts are compared with others than the first of their bucket.
+ROUNDS = 3
 
 
 def signatures(sets: Sequence[np.ndarray], weights: Sequence[np.ndarray], size: int) -> np.ndarray:
@@ -119,21 +120,29 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _next_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Pairs of different groups in one bucket: new leaders, from outside the group of its first leader, with the others."""
+    """In buckets with texts of different groups: each text with a drawn one of another group.
+
+    Two texts are drawn for a bucket, one of its first group and one of a group
+    that changes with ``turn``, so there are no more pairs than texts.
+    """
     named = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    first = F.min(F.struct("node", "label"))
-    open_keys = named.groupBy("key").agg(first["label"].alias("main"), F.min("label").alias("low"), F.max("label").alias("high"))
-    open_keys = open_keys.filter("low < high").select("key", "main")
-    inside = named.join(open_keys, "key")
-    drawn = [F.min(F.struct(F.xxhash64("node", F.lit(turn * LEADERS + i)), "node", "label")) for i in range(LEADERS)]
-    leaders = inside.filter("label <> main").groupBy("key").agg(F.array(*drawn).alias("drawn"))
-    leaders = leaders.select("key", F.explode(F.array_distinct("drawn")).alias("leader"))
-    met = inside.join(leaders, "key").filter("label <> leader.label")
-    return met.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
+    chance, mixed = F.xxhash64("node", F.lit(turn)), F.xxhash64("label", F.lit(turn))
+    drawn = named.groupBy("key").agg(
+        F.min(F.struct("label", chance.alias("chance"), "node")).alias("one"),
+        F.max(F.struct(mixed.alias("mixed"), chance.alias("chance"), "node", "label")).alias("other"),
+        F.max("label").alias("high"),
+    )
+    met = named.join(drawn.filter("one.label < high"), "key").select(
+        "node", "label", F.when(F.col("label") == F.col("one.label"), F.struct("other.node", "other.label")).otherwise(F.struct("one.node", "one.label")).alias("drawn")
+    )
+    met = met.filter("label <> drawn.label")
+    return met.select(F.least("node", "drawn.node").alias("a"), F.greatest("node", "drawn.node").alias("b")).distinct()
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: float = SIMILARITY, words: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS
+    docs: DataFrame, similarity: float = SIMILARITY, words: int = SHINGLE_WORDS,
+    bands: int = BANDS, rows: int = ROWS,
+    rounds: int = ROUNDS,
 ) -> DataFrame:
     """For every row: its group of near duplicates, the group's size, and whether the row stays.
 
@@ -156,14 +165,11 @@ def near_duplicate_groups(
 
     pairs = members.filter("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = settle(verified(pairs, sets, similarity), "links")
-    members, turn = members.select("key", "node"), 0
-    while True:
-        labels = components(links)
-        turn += 1
-        found = settle(verified(_next_pairs(members, labels, turn), sets, similarity), "links")
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
+    members = members.select("key", "node")
+    for turn in range(rounds):
+        pairs = _next_pairs(members, components(links), turn)
+        links = links.unionByName(settle(verified(pairs, sets, similarity), "links"))
+    labels = components(links)
 
     grouped = texts.join(labels, "node", "left").select("digest", "first_id", F.coalesce("label", "node").alias("label"))
     sizes = prints.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).join(grouped, "digest")
