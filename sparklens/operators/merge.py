@@ -85,6 +85,21 @@ def read_bucketed(spark: SparkSession, target: str, schema: T.StructType) -> Dat
     return _read_buckets(spark, target, schema, where, set(where))
 
 
+def fix_bucket_count(spark: SparkSession, target: str, buckets: int) -> None:
+    """Note the number of buckets with the table, or refuse one that differs from it.
+
+    A key's bucket depends on their number, so rows laid out with another would
+    be missed and doubled.
+    """
+    fs, root = _jvm_fs(spark, target)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    known = [int(n.removeprefix("_buckets_")) for n in names if n.startswith("_buckets_")]
+    if any(n != buckets for n in known):
+        raise ValueError(f"{target} is laid out in {known[0]} buckets, not {buckets}")
+    if not known:
+        fs.mkdirs(_jvm_fs(spark, f"{target}/_buckets_{buckets}")[1])
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], time_col: str, value_col: str
 ) -> DataFrame:
@@ -108,25 +123,24 @@ def merge_latest(
     time_col: str,
     value_col: str,
     buckets: int = 16,
+    writers_per_bucket: int = 1,
 ) -> DataFrame:
     """Merge ``changes`` into the bucketed table at ``target`` and return the current table.
 
-    ``buckets`` is part of the table's layout and must be the same for every
-    merge into one target.
+    ``buckets`` is part of the table's layout: it is stored with the table, and a
+    merge with another number is refused.  ``writers_per_bucket`` tasks share the
+    writing of a bucket.
     """
+    fix_bucket_count(spark, target, buckets)
     schema = changes.schema
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     # At most ``buckets`` values reach the driver.
     touched = {r[0] for r in changes.select(bucket.alias(BUCKET)).distinct().collect()}
     where = bucket_versions(spark, target)
-    if where and max(where) >= buckets:
-        raise ValueError(f"{target} was laid out with more than {buckets} buckets")
     current = _read_buckets(spark, target, schema, where, touched)
     merged = latest_per_key(current.unionByName(changes), keys, time_col, value_col)
     merged = merged.select(*schema.fieldNames()).withColumn(BUCKET, bucket)
     nxt = next_version(spark, target)
-    # One writer per bucket, so each version holds one file per touched bucket;
-    # ``buckets`` should grow with the table so that a bucket stays near a
-    # file's worth of data (about 1 GB).
-    merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{target}/v={nxt}")
+    share = F.pmod(F.hash(*[F.col(k) for k in keys]), F.lit(writers_per_bucket))
+    merged.repartition(buckets * writers_per_bucket, BUCKET, share).write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{target}/v={nxt}")
     return read_bucketed(spark, target, schema)

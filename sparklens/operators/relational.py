@@ -67,12 +67,13 @@ def filter_in(df: DataFrame, column: str, values: Iterable, max_inline: int = 10
 
 
 def one_per_key(dim: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """One row per key of a dimension whose rows with equal keys are copies.
-
-    Because equal keys mean equal rows, a plain distinct gives one row per key;
-    it aggregates on hashed keys only, with no per-column "first" buffers.
-    """
-    return dim.distinct()
+    """One row per key; of rows that differ, the one with the highest values, nulls lowest."""
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in dim.columns if c not in keys]
+    if not others:
+        return dim.distinct()
+    best = dim.groupBy(*keys).agg(F.max(F.struct(*others)).alias("_best"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}") for c in dim.columns])
 
 
 def lookup_with_default(

@@ -195,21 +195,48 @@ BFS_DISTANCES_SQL = (
 )
 
 
-def hub_reach_counts(spark: SparkSession, data_dir: str, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
-    """Heroes at each hop distance from the most connected hero (ties: lowest id).
+def _hub(spark: SparkSession, data_dir: str) -> int | None:
+    """The most connected hero, of several the one with the lowest id; one row reaches the driver."""
+    first = hero_degree(spark, data_dir).orderBy(F.desc("conn_count"), "id").select("id").first()
+    return None if first is None else int(first["id"])
+
 
-    The hub is found by Spark from the degrees (one id reaches the driver),
-    then searched from as in ``hero_reach_counts``.
-    """
-    degrees = hero_degree(spark, data_dir)
-    hub = degrees.orderBy(F.col("conn_count").desc(), F.col("id").asc()).select("id").first()
+def hub_reach_counts(spark: SparkSession, data_dir: str, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
+    """Heroes at each hop distance from the most connected hero."""
+    hub = _hub(spark, data_dir)
     if hub is None:
         return spark.createDataFrame([], "source long, distance int, n long")
-    result, _ = _search(spark, data_dir, hub["id"], max_hops)
-    rows = [(int(hub["id"]), d, n) for d, n in enumerate(result.level_sizes)]
+    result, _ = _search(spark, data_dir, hub, max_hops)
+    rows = [(hub, d, n) for d, n in enumerate(result.level_sizes)]
     return spark.createDataFrame(rows, "source long, distance int, n long")
 
 
+def hub_distances(spark: SparkSession, data_dir: str, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
+    """Least directed hop count from the most connected hero to every hero within ``max_hops``."""
+    hub = _hub(spark, data_dir)
+    return spark.createDataFrame([], "id long, distance int") if hub is None else hero_bfs_distances(spark, data_dir, hub, max_hops)
+
+
+def _last_hero(spark: SparkSession, data_dir: str) -> int:
+    return int(hero_degree(spark, data_dir).agg(F.max("id")).first()[0])
+
+
+def hub_separation(spark: SparkSession, data_dir: str, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
+    """Hops from the most connected hero to the one with the highest id, -1 when not reached."""
+    hub = _hub(spark, data_dir)
+    if hub is None:
+        return spark.createDataFrame([], "source long, target long, distance int")
+    return degrees_of_separation(spark, data_dir, hub, _last_hero(spark, data_dir), max_hops)
+
+
+def hub_round_status(spark: SparkSession, data_dir: str, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
+    """Unvisited, discovered and processed heroes in each round of that search."""
+    hub = _hub(spark, data_dir)
+    if hub is None:
+        return spark.createDataFrame([], "round int, unvisited long, discovered long, processed long, target_found boolean")
+    return bfs_round_status(spark, data_dir, hub, _last_hero(spark, data_dir), max_hops)
+
+
 HUB_REACH_COUNTS_SQL = (
     "WITH RECURSIVE a AS (" + ADJACENCY_SQL + "), "
     "d AS (SELECT id, sum(len(neighbors)) AS c FROM a GROUP BY id), "

@@ -548,24 +548,24 @@ def als_user_recommendations(
 
 # The new user's ratings: movie 50 and movie 172 get five stars, movie 133 one star.
 NEW_USER_ID = 99999
-NEW_USER_RATINGS = [(NEW_USER_ID, 50, 5), (NEW_USER_ID, 172, 5), (NEW_USER_ID, 133, 1)]
+NEW_USER_RATINGS = [(50, 5), (172, 5), (133, 1)]
 
 
 def als_new_user_recommendations(
     spark: SparkSession,
     data_dir: str,
     new_user_id: int = NEW_USER_ID,
-    new_ratings: Sequence[tuple[int, int, int]] = tuple(NEW_USER_RATINGS),
+    new_ratings: Sequence[tuple[int, int]] = tuple(NEW_USER_RATINGS),
     k: int = 10,
     seed: int = 42,
 ) -> DataFrame:
-    """Append a new user's ratings, refit ALS and recommend to that user."""
+    """Append a new user's (movie, rating) pairs, refit ALS and recommend to that user."""
     r = ratings(spark, data_dir)
     if r.filter(F.col("user_id") == new_user_id).limit(1).count() > 0:
         raise ValueError(f"user {new_user_id} already has ratings")
     extra = files.inline_table(
         spark,
-        [(int(u), int(m), int(v), None) for u, m, v in new_ratings],
+        [(int(new_user_id), int(m), int(v), None) for m, v in new_ratings],
         RATINGS,
     )
     users = spark.createDataFrame([(int(new_user_id),)], "user_id long")

@@ -56,7 +56,7 @@ def age_at_most(df: DataFrame, max_age: int = 21) -> DataFrame:
 
 def friends_age_21_or_under_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """The 'under 21' list from a headered people file whose types are inferred."""
-    raw = files.scan_csv_inferred(spark, path)
+    raw = files.scan_csv_inferred(spark, path, text_columns=("name",), multi_line=True)
     return age_at_most(raw, 21)
 
 
@@ -201,8 +201,16 @@ def friends_clean(
 def sample_friends(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42
 ) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (Bernoulli sampling)."""
-    return people(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept independently with probability ``fraction``.
+
+    Whether a row stays depends on a hash of the seed, its values and, among
+    equal rows, its number, so the sample is the same however the input is split.
+    """
+    df = people(spark, data_dir)
+    numbered = df.groupBy(*df.columns).count().withColumn("n", F.explode(F.sequence(F.lit(1).cast("long"), F.col("count"))))
+    steps = 1_000_000_007
+    drawn = F.pmod(F.xxhash64(F.lit(seed), F.to_json(F.struct(*df.columns)), F.col("n")), F.lit(steps))
+    return numbered.filter(drawn < fraction * steps).select(*df.columns)
 
 
 def friends_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

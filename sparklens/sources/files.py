@@ -58,24 +58,36 @@ def scan_csv(
 
 
 def scan_csv_inferred(
-    spark: SparkSession, path: str, sep: str = ",", sampling_ratio: float = 1.0
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    sampling_ratio: float = 1.0,
+    text_columns: Sequence[str] = (),
+    multi_line: bool = False,
 ) -> DataFrame:
     """A headered delimited file: names from the header, types inferred from values.
 
     A UTF-8 byte-order mark before the first header name is removed by the reader.
     Empty fields follow ``scan_csv``.  Inference costs an extra pass over the
     sampled share of the input.
+
+    ``text_columns`` stay text even where all values look like numbers.  With
+    ``multi_line``, quoted values may hold line breaks; each file is then read by
+    one task, so large inputs should come as many files.
     """
-    return (
+    reader = (
         spark.read.option("header", True)
         .option("nullValue", NULL_TEXT)
-        .option("inferSchema", True)
-        .option("samplingRatio", sampling_ratio)
+        .option("multiLine", multi_line)
         .option("sep", sep)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
     )
+    inferred = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio).csv(path)
+    if not text_columns:
+        return inferred
+    fields = [T.StructField(f.name, T.StringType() if f.name in text_columns else f.dataType) for f in inferred.schema]
+    return reader.schema(T.StructType(fields)).csv(path)
 
 
 def inline_table(

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklens.operators.merge import BUCKET, bucket_versions
+from sparklens.operators.merge import BUCKET, bucket_versions, fix_bucket_count
 
 
 def snapshot_writer(folder: str) -> Callable[[DataFrame, int], None]:
@@ -42,6 +42,7 @@ def upsert_writer(folder: str, keys: Sequence[str], buckets: int = 16) -> Callab
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        fix_bucket_count(spark, folder, buckets)
         mine = batch_id + 1
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
         batch = batch.withColumn(BUCKET, bucket).persist()

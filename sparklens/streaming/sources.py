@@ -15,13 +15,15 @@ def log_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     start.  Files may sit in ``file_name=<name>`` sub-folders, whose name is then
     the file's name; otherwise the file's own name is used.
     """
-    reader = spark.readStream.option("lineSep", "\n")
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.text(folder)
-    if "file_name" not in df.columns:
-        df = df.withColumn("file_name", F.col("_metadata.file_name"))
-    return df.select("file_name", "value")
+    # The path is an encoded address of a folder name that is itself escaped.
+    named = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/", 1)
+    for _ in range(2):
+        named = F.url_decode(F.replace(named, F.lit("+"), F.lit("%2B")))
+    own = F.col("_metadata.file_name")
+    return reader.text(folder).select(F.when(named != "", named).otherwise(own).alias("file_name"), "value")
 
 
 def rating_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
