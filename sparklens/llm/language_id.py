@@ -165,7 +165,10 @@ def train(labelled: DataFrame, most: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE
     order = F.xxhash64("text")
     usable = labelled.filter("text is not null and lang is not null").filter(F.col("text").rlike(r"\p{L}"))
     rows = usable.select(order.alias("order"), "lang", F.substring(F.col("text"), start, F.lit(chars)).alias("part"))
-    sample = rows.orderBy("order", "lang").limit(most).collect()
+    # About twice as many as needed are sorted out first, so that what tasks send does not grow with the table.
+    share = min(1.0, 2 * most / max(1, labelled.filter("lang is not null").count()))
+    drawn = rows.filter(F.pmod(F.xxhash64("order"), F.lit(1_000_003)) <= share * 1_000_003).distinct()
+    sample = drawn.orderBy("order", "lang").limit(most).collect()
     languages = sorted({r.lang for r in sample})
     model = LanguageModel(languages)
     if len(languages) > 1:
