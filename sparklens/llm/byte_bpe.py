@@ -10,7 +10,6 @@ import json
 import os
 import re
 import sys
-import unicodedata
 from functools import lru_cache
 from itertools import chain, repeat
 
@@ -59,11 +58,10 @@ def byte_letters() -> dict[str, int]:
 def _other_word_characters() -> re.Pattern:
     """Characters that the two syntaxes class differently, such as fractions and Roman numerals."""
 
-    def differs(c: str) -> bool:
-        kind = unicodedata.category(c)
-        return (bool(re.match(r"[^\W\d_]", c)), bool(re.match(r"\d", c))) != (kind[0] == "L", kind[0] == "N")
-
-    found = [n for n in range(sys.maxunicode + 1) if differs(chr(n))]
+    signs = "".join(map(chr, range(sys.maxunicode + 1)))
+    letters = {*re.findall(r"[^\W\d_]", signs)} ^ {*regex.findall(r"\p{L}", signs)}
+    digits = {*re.findall(r"\d", signs)} ^ {*regex.findall(r"\p{N}", signs)}
+    found = sorted(map(ord, letters | digits))
     starts = [n for i, n in enumerate(found) if not i or found[i - 1] != n - 1]
     ends = [n for i, n in enumerate(found) if i + 1 == len(found) or found[i + 1] != n + 1]
     return re.compile("[" + "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends)) + "]")

@@ -14,6 +14,7 @@ number of them, and only the last windows of a shelf stay partly empty.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
@@ -22,33 +23,48 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
-from sparklens.llm.byte_bpe import ByteVocabulary, WordStore, read_vocabulary, vocabulary_path
+from sparklens.llm.byte_bpe import ByteVocabulary, read_vocabulary, vocabulary_path
 from sparklens.llm.common import documents, settle, text_slices
 
 WINDOW = 2048
 END_TOKEN = 1
 RESTS_PER_SHELF = 20_000
 
+# The byte-level split without steps back inside a run of letters, digits or signs.
+FAST_WORDS = (
+    r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
+    r"|\s++$|\s+(?!\S)|\s++"
+)
+LONG_GAP = 5_000
+LONG_SPACE = re.compile(rf"\s{{{LONG_GAP}}}")
+
 
 class Encoder:
-    """Token ids of whole texts as the tokenizer gives them, each distinct word being encoded once."""
+    """Token ids of whole texts, as the tokenizer of a byte-level BPE file gives them.
+
+    The work is done by the faster of two libraries that read such vocabularies.
+    It needs ids in the order of the merges, and gives up on very long runs of
+    white space; texts with such a run go to the other library.
+    """
 
     def __init__(self, spec: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(spec)
-        self._vocabulary = ByteVocabulary(spec)
-        self._store = WordStore(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)])
+        vocabulary = ByteVocabulary(spec)
+        ranked = [vocabulary.ids[a + b] for a, b in sorted(vocabulary.merges, key=vocabulary.merges.get)]
+        if ranked != sorted(ranked):
+            raise ValueError("token ids must follow the order of the merges")
+        self._fast = Encoding(
+            "corpus", pat_str=FAST_WORDS, mergeable_ranks=vocabulary.ids, special_tokens=vocabulary.special
+        )
+        self._patient = Tokenizer.from_str(spec)
 
     def ids(self, text: str) -> np.ndarray:
-        parts = self._vocabulary.parts(text)
-        found = [
-            np.array([self._vocabulary.special[part]], np.int32) if i % 2 else self._store.look_up(self._vocabulary.find_words(part))[0]
-            for i, part in enumerate(parts)
-        ]
-        return found[0] if len(found) == 1 else np.concatenate(found)
+        if len(text) > LONG_GAP and LONG_SPACE.search(text):
+            return np.array(self._patient.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self._fast.encode_to_numpy(text, allowed_special="all")
 
 
 @lru_cache(maxsize=2)
@@ -118,7 +134,7 @@ def token_pieces(
         for part, texts in text_slices(batches):
             rows, starts, lengths, sums, totals, pieces = [], [], [], [], [], []
             for row, text in enumerate(texts):
-                ids = np.append(encoder.ids(text or ""), np.int32(end_token)).astype("<u4")
+                ids = np.append(encoder.ids(text or ""), np.uint32(end_token)).astype("<u4", copy=False)
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     rows.append(row)
