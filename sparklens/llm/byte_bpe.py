@@ -55,16 +55,12 @@ def byte_letters() -> dict[str, int]:
 
 
 @lru_cache(maxsize=1)
-def _other_word_characters() -> re.Pattern:
+def _other_word_characters() -> frozenset[str]:
     """Characters that the two syntaxes class differently, such as fractions and Roman numerals."""
-
     signs = "".join(map(chr, range(sys.maxunicode + 1)))
     letters = {*re.findall(r"[^\W\d_]", signs)} ^ {*regex.findall(r"\p{L}", signs)}
     digits = {*re.findall(r"\d", signs)} ^ {*regex.findall(r"\p{N}", signs)}
-    found = sorted(map(ord, letters | digits))
-    starts = [n for i, n in enumerate(found) if not i or found[i - 1] != n - 1]
-    ends = [n for i, n in enumerate(found) if i + 1 == len(found) or found[i + 1] != n + 1]
-    return re.compile("[" + "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends)) + "]")
+    return frozenset(letters | digits)
 
 
 class ByteVocabulary:
@@ -83,13 +79,13 @@ class ByteVocabulary:
         self.merges = {(as_bytes[a], as_bytes[b]): rank for rank, (a, b) in enumerate(pairs)}
         self._any_words = regex.compile(WORDS).findall
         self._plain_words = re.compile(PLAIN_WORDS).findall
-        self._odd = _other_word_characters().search
+        self._odd = _other_word_characters()
         names = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self._special = regex.compile("(" + "|".join(names) + ")") if names else None
 
     def find_words(self, text: str) -> list[str]:
         """The words that the tokenizer encodes one by one; joined they give the text."""
-        return self._plain_words(text) if text.isascii() or not self._odd(text) else self._any_words(text)
+        return self._plain_words(text) if text.isascii() or self._odd.isdisjoint(text) else self._any_words(text)
 
     def parts(self, text: str) -> list[str]:
         """The text cut at special strings: ordinary parts at even places, special ones between."""

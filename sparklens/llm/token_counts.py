@@ -10,8 +10,7 @@ first half" and "how much of it fits into a budget" are look-ups.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import zip_longest
 
@@ -28,7 +27,21 @@ TOKEN_LIMIT = 512
 # Rank of a merge that never happens.
 ENDLESS = 1 << 30
 
-TWO_SPACES = re.compile(r"\s\s\S")
+
+class Stretch(dict):
+    """The longest stretch before some place in a text that begins a token.
+
+    Maps the next byte to the stretch after it and the tokens that end there,
+    the longest first.  Entries are made when first asked for.
+    """
+
+    def __init__(self, letters: bytes, advance: Callable[[bytes], tuple[Stretch, tuple[bytes, ...]]]):
+        super().__init__()
+        self._letters, self._advance = letters, advance
+
+    def __missing__(self, byte: int) -> tuple[Stretch, tuple[bytes, ...]]:
+        found = self[byte] = self._advance(self._letters + bytes([byte]))
+        return found
 
 
 class PrefixCounter:
@@ -39,9 +52,8 @@ class PrefixCounter:
         self._halves = {a + b: (a, b) for a, b in reversed(self.vocabulary.merges)}
         self._edges: tuple[dict, dict] = {}, {}
         self._reached: dict[bytes, bool] = {}
-        # Every end of a token, and whether it is a token itself.
-        self._endings = dict.fromkeys((t[i:] for t in self.vocabulary.ids for i in range(1, len(t))), False)
-        self._endings |= dict.fromkeys(self.vocabulary.ids, True)
+        self._beginnings = {t[:n] for t in self.vocabulary.ids for n in range(1, len(t) + 1)}
+        self._stretches = {b"": Stretch(b"", self._advance)}
         self._apart: dict[tuple[bytes, bytes], bool] = {}
         self._store = WordStore(lambda words: [self._word(w) for w in words])
 
@@ -101,24 +113,27 @@ class PrefixCounter:
             else:
                 b, b_ends = next(right)
 
+    def _advance(self, letters: bytes) -> tuple[Stretch, tuple[bytes, ...]]:
+        while letters not in self._beginnings:
+            letters = letters[1:]
+        ends = (letters[i:] for i in range(len(letters)))
+        tokens = tuple(t for t in ends if t in self.vocabulary.ids and self._whole(t))
+        if letters not in self._stretches:
+            self._stretches[letters] = Stretch(letters, self._advance)
+        return self._stretches[letters], tokens
+
     def _byte_prefixes(self, data: bytes) -> list[int]:
         """Token counts of the first 0, 1, 2 ... bytes of a word."""
-        endings, apart = self._endings, self._apart
+        apart, stretch = self._apart, self._stretches[b""]
         last, count = [b""], [0]
-        for end in range(1, len(data) + 1):
-            fitting = []
-            for start in range(end - 1, -1, -1):
-                token = data[start:end]
-                whole = endings.get(token)
-                if whole is None:
-                    break
-                if whole:
-                    fitting.append((start, token))
-            for start, token in reversed(fitting):
+        for end, byte in enumerate(data, 1):
+            stretch, tokens = stretch[byte]
+            for token in tokens:
+                start = end - len(token)
                 pair = last[start], token
                 follows = apart.get(pair)
                 if follows is None:
-                    follows = apart[pair] = self._whole(token) and self._follows(*pair)
+                    follows = apart[pair] = self._follows(*pair)
                 if follows:
                     last.append(token)
                     count.append(count[start] + 1)
@@ -132,14 +147,15 @@ class PrefixCounter:
         if word[0] == "'" and len(word) > 1:
             # The start of a contraction is split differently from the whole.
             return [sum(self._byte_prefixes(w.encode())[-1] for w in self.vocabulary.find_words(word[:n])) for n in range(1, len(word) + 1)]
-        counts = self._byte_prefixes(word.encode())
-        if len(counts) == len(word) + 1:
-            return counts[1:]
-        ends = np.cumsum([len(c.encode()) for c in word])
-        return [counts[n] for n in ends]
+        data = word.encode()
+        counts = self._byte_prefixes(data)[1:]
+        if len(counts) == len(word):
+            return counts
+        # A character ends where the next byte does not continue it.
+        return [n for n, following in zip(counts, data[1:] + b" ") if following & 0xC0 != 0x80]
 
     def _ordinary(self, text: str) -> np.ndarray:
-        words, spaced = self.vocabulary.find_words(text), TWO_SPACES.search(text)
+        words = self.vocabulary.find_words(text)
         counts, sizes = self._store.look_up(words)
         if not len(counts):
             return counts.astype(np.int64)
@@ -148,9 +164,9 @@ class PrefixCounter:
         total = counts + np.repeat(before, sizes)
         # A run of white space that ends the prefix is one word; inside the
         # text its last character belongs to the next word.
-        for i, word in enumerate(words[:-1]) if spaced else ():
-            if words[i + 1][0].isspace() and word.isspace():
-                total[ends[i]] = before[i] + self._byte_prefixes((word + words[i + 1][0]).encode())[-1]
+        for i in [i for i, word in enumerate(words[:-1]) if word.isspace()]:
+            if words[i + 1][0].isspace():
+                total[ends[i]] = before[i] + self._byte_prefixes((words[i] + words[i + 1][0]).encode())[-1]
         return total
 
     def counts(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
