@@ -29,6 +29,8 @@ SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 STEP = np.uint64(0x9E3779B97F4A7C15)
 REMEMBERED = 300_000
+# Fills the rows of words that have fewer pieces than others.
+GONE = -2
 
 
 def model_path(folder: str | None = None) -> str:
@@ -67,6 +69,7 @@ class PieceCodec:
             if not (self._library.is_byte(i) or self._library.is_control(i) or self._library.is_unknown(i))
         }
         self.scores = np.array([self._library.get_score(i) for i in range(size)])
+        self._ranks = {p: -float(self.scores[i]) for p, i in self._plain.items()}
         by_length = defaultdict(list)
         for piece, i in self._plain.items():
             by_length[len(piece)].append((piece, i))
@@ -75,18 +78,22 @@ class PieceCodec:
             keys = _hashes(_letters([p for p, _ in entries]))
             order = np.argsort(keys)
             self._keys[length] = keys[order], np.array([i for _, i in entries])[order]
+        self._texts = [p.replace(SPACE, " ").encode() for p in self.pieces]
+        for byte, i in self._bytes.items():
+            self._texts[i] = bytes([byte])
         self._known: dict[str, np.ndarray] = {}
         self._apart: dict[int, bool] = {}
 
     def _merged(self, text: str) -> list[str]:
         """The pieces of a short text in a BPE model: the best scored neighbours merge first."""
-        parts = list(text)
-        while len(parts) > 1:
-            options = [(-self.scores[self._plain[a + b]], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self._plain]
-            if not options:
-                break
-            at = min(options)[1]
+        parts, rank = list(text), self._ranks.get
+        seams = [rank(a + b, np.inf) for a, b in zip(parts, parts[1:])]
+        while seams and (best := min(seams)) < np.inf:
+            at = seams.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del seams[at]
+            for i in range(max(at - 1, 0), min(at + 1, len(seams))):
+                seams[i] = rank(parts[i] + parts[i + 1], np.inf)
         return parts
 
     def _may_follow(self, last: np.ndarray, piece: np.ndarray) -> np.ndarray:
@@ -111,16 +118,16 @@ class PieceCodec:
         back = np.zeros((count, length + 1), np.int64)
         low = self.scores.min() * 2 - 10
         for end in range(1, length + 1):
-            for size, (keys, ids) in self._keys.items():
-                if size > end:
-                    break
-                start = end - size
-                probe = _hashes(letters[:, start:end])
+            for size in reversed([n for n in self._keys if n <= end]):
+                start, (keys, ids) = end - size, self._keys[size]
+                # Merging gives one path only: where it is found, no other piece can end.
+                rows = np.flatnonzero(np.isfinite(best[:, start]) & (self.unigram | ~np.isfinite(best[:, end])))
+                probe = _hashes(letters[rows, start:end])
                 at = np.minimum(np.searchsorted(keys, probe), len(keys) - 1)
-                rows = np.flatnonzero((keys[at] == probe) & np.isfinite(best[:, start]))
+                fits = keys[at] == probe
+                rows, piece = rows[fits], ids[at[fits]]
                 if not len(rows):
                     continue
-                piece = ids[at[rows]]
                 if not self.unigram:
                     allowed = self._may_follow(last[rows, start], piece)
                     rows, piece = rows[allowed], piece[allowed]
@@ -132,13 +139,17 @@ class PieceCodec:
             lost = np.flatnonzero(~np.isfinite(best[:, end]))
             lost = lost[[words[i][end - 1] not in self._plain for i in lost]] if len(lost) else lost
             best[lost, end], back[lost, end] = best[lost, end - 1] + low, end - 1
-        found = []
-        for row in range(count):
-            path, end = [], length
-            while end:
-                path.append((last[row, end], end))
-                end = back[row, end]
-            found.append(self._with_bytes(words[row], path[::-1]))
+        # Follow the back pointers of all words together.
+        ends, steps, every = np.full(count, length), [], np.arange(count)
+        while ends.any():
+            steps.append((np.where(ends > 0, last[every, ends], GONE), ends))
+            ends = back[every, ends]
+        path = np.stack([piece for piece, _ in reversed(steps)], axis=1)
+        places = np.stack([end for _, end in reversed(steps)], axis=1)
+        used = path != GONE
+        found = np.split(path[used].astype(np.int32), np.cumsum(used.sum(axis=1))[:-1])
+        for row in np.flatnonzero((path == -1).any(axis=1)):
+            found[row] = self._with_bytes(words[row], list(zip(found[row].tolist(), places[row, used[row]].tolist())))
         return found
 
     def _with_bytes(self, word: str, path: list[tuple[int, int]]) -> np.ndarray:
@@ -167,9 +178,7 @@ class PieceCodec:
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of the pieces, without the space that encoding puts in front."""
-        values = {i: bytes([b]) for b, i in self._bytes.items()}
-        plain = b"".join(values[i] if i in values else self.pieces[i].replace(SPACE, " ").encode() for i in ids)
-        text = plain.decode("utf-8", "replace")
+        text = b"".join(map(self._texts.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
 
