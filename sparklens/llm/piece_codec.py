@@ -147,7 +147,8 @@ class PieceCodec:
         path = np.stack([piece for piece, _ in reversed(steps)], axis=1)
         places = np.stack([end for _, end in reversed(steps)], axis=1)
         used = path != GONE
-        found = np.split(path[used].astype(np.int32), np.cumsum(used.sum(axis=1))[:-1])
+        flat, cuts = path[used].astype(np.int32), [0, *np.cumsum(used.sum(axis=1)).tolist()]
+        found = [flat[a:b] for a, b in zip(cuts, cuts[1:])]
         for row in np.flatnonzero((path == -1).any(axis=1)):
             found[row] = self._with_bytes(words[row], list(zip(found[row].tolist(), places[row, used[row]].tolist())))
         return found
