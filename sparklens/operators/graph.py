@@ -128,3 +128,36 @@ def bfs(
     for level in levels[1:]:
         distances = distances.unionByName(level)
     return SearchResult(distances, sizes, r, found)
+
+
+def directed_links(adjacency: DataFrame) -> DataFrame:
+    """Distinct (src, dst) links between different nodes."""
+    return directed_edges(adjacency).filter(F.col("src") != F.col("dst")).distinct()
+
+
+def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """(id, score) of every node; the scores sum to 1.
+
+    A node passes ``damping`` of its score on to the nodes it links to, in equal
+    parts, or to all nodes where it has no link.  Rounds go on until no score
+    changes by more than ``tolerance`` of itself.  Each round is written to the
+    shared folder; only a few totals reach the driver.
+    """
+    ensure_checkpoint_dir(nodes.sparkSession)
+    out = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("links"))
+    nodes = nodes.join(out, "id", "left").checkpoint()
+    links = links.withColumnRenamed("src", "id").checkpoint()
+    total = nodes.count()
+    lost = F.sum(F.when(F.col("links").isNull(), F.col("score"))).alias("lost")
+    ranked = nodes.withColumn("score", F.lit(1.0 / total) if total else F.lit(0.0))
+    held, change = ranked.agg(lost).first()["lost"] or 0.0, 1.0
+    while total and change > tolerance:
+        passed = ranked.filter("links is not null").select("id", (F.col("score") / F.col("links")).alias("part"))
+        received = links.join(passed, "id").groupBy(F.col("dst").alias("id")).agg(F.sum("part").alias("received"))
+        score = F.lit((1 - damping + damping * held) / total) + damping * F.coalesce("received", F.lit(0.0))
+        following = ranked.withColumnRenamed("score", "before").join(received, "id", "left")
+        ranked = following.select("id", "links", "before", score.alias("score")).checkpoint()
+        stats = ranked.agg(lost, F.max(F.abs(F.col("score") - F.col("before")) / F.col("score")).alias("change")).first()
+        held, change = stats["lost"] or 0.0, stats["change"]
+        ranked = ranked.drop("before")
+    return ranked.select("id", "score")

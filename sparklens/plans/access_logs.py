@@ -6,8 +6,9 @@ so the busiest client (a large share of all lines) does not make a hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from sparklens.functions.scalar import utc_date
 from sparklens.operators.logs import LINE_PATTERN, host_and_status, parse_access_log
@@ -92,6 +93,42 @@ def top_hosts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     ).orderBy("rank")
 
 
+def visitor_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each client host, separated by more than ``gap_minutes`` without a request.
+
+    Lines are first joined into visits within each day, then visits across
+    midnight are joined, so the lines of the busiest client are never ordered
+    in one task.
+    """
+    lines = access_log(spark, data_dir).distinct()
+    hits = parse_access_log(lines).filter("parsed").select("host", "event_time", "path", "size")
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+
+    def openings(start: str, end: str, *within: Column) -> tuple[Column, WindowSpec]:
+        """The start of each row that opens a visit, else null, and the rows up to each row."""
+        rows = Window.partitionBy("host", *within).orderBy(start)
+        previous = F.lag(end).over(rows)
+        opens = F.when(previous.isNull() | (F.col(start) - previous > gap), F.col(start))
+        return opens, rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    opens, rows = openings("event_time", "event_time", utc_date("event_time"))
+    parts = hits.withColumn("_opens", opens).withColumn("part", F.last("_opens", ignorenulls=True).over(rows))
+    per_path = parts.groupBy("host", "part", "path").agg(
+        F.max("event_time").alias("until"), F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")
+    )
+    ends = per_path.groupBy("host", "part").agg(F.max("until").alias("until"))
+    opens, rows = openings("part", "until")
+    visits = ends.withColumn("_opens", opens).select(
+        "host", "part", F.last("_opens", ignorenulls=True).over(rows).alias("session_start")
+    )
+    return per_path.join(visits, ["host", "part"]).groupBy("host", "session_start").agg(
+        F.max("until").alias("session_end"),
+        F.sum("n").alias("requests"),
+        F.count_distinct("path").alias("paths"),
+        F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"),
+    )
+
+
 def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: parsed lines, lines more than an hour older than the file, and the worst delay."""
     p = parsed_lines(spark, data_dir, keep=("arrived_at",))
@@ -166,3 +203,19 @@ STATUS_BY_FILE_SQL = r"""
 SELECT file_name, coalesce(regexp_extract(value, '\s([0-9]{3})\s', 1), '') AS status, count(*) AS n
 FROM access_log GROUP BY 1, 2
 """
+VISITOR_SESSIONS_SQL = PARSED_CTE.replace("FROM access_log", "FROM (SELECT DISTINCT * FROM access_log)") + """
+, g AS (SELECT *, event_time - lag(event_time) OVER (PARTITION BY host ORDER BY event_time) AS idle
+        FROM parsed WHERE parsed),
+  v AS (SELECT *, count(*) FILTER (WHERE idle IS NULL OR idle > INTERVAL 30 MINUTE)
+                  OVER (PARTITION BY host ORDER BY event_time) AS visit FROM g)
+SELECT host, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests,
+       count(DISTINCT path) AS paths, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes
+FROM v GROUP BY host, visit
+"""
+ERROR_WINDOWS_SQL = PARSED_CTE + """
+SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start, count(*) AS requests,
+       count(*) FILTER (WHERE CAST(status AS INT) BETWEEN 500 AND 599) AS errors, errors / requests AS error_share
+FROM parsed
+WHERE parsed AND event_time <= arrived_at AND event_time >= arrived_at - INTERVAL 4 DAY
+GROUP BY window_start
+"""

@@ -146,3 +146,35 @@ WITH tok AS (
 r AS (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY n DESC, word) AS rank FROM c)
 SELECT book_id, CAST(rank AS INT) AS rank, word, n FROM r WHERE rank <= 10
 """
+
+
+def book_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k words that characterise each book: frequent in it, rare in the others.
+
+    score = n · ln(books in all / books with the word), so a word that every
+    book has is no keyword.
+    """
+    lines = read_table(spark, data_dir, "book_lines").select("book_id", "value")
+    words = lines.select("book_id", F.explode(unicode_tokens("value")).alias("word")).filter(F.col("word") != "")
+    counts = words.groupBy("book_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("books"))
+    total = lines.agg(F.count_distinct("book_id").alias("_all"))
+    rarity = spread.crossJoin(F.broadcast(total)).filter(F.col("books") < F.col("_all"))
+    score = F.round(F.col("n") * F.log(F.col("_all") / F.col("books")), 6)
+    scored = counts.join(rarity, "word").withColumn("score", score)
+    w = Window.partitionBy("book_id").orderBy(F.col("score").desc(), F.col("word").asc())
+    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    return ranked.select("book_id", "rank", "word", "n", "books", "score")
+
+
+BOOK_KEYWORDS_SQL = r"""
+WITH tok AS (
+  SELECT book_id, unnest(regexp_split_to_array(lower(value), '[^\p{L}\p{N}_]+')) AS word FROM book_lines
+), c AS (SELECT book_id, word, count(*) AS n FROM tok WHERE word <> '' GROUP BY book_id, word),
+b AS (SELECT word, count(*) AS books FROM c GROUP BY word),
+s AS (SELECT book_id, word, n, books,
+             round(n * ln((SELECT count(DISTINCT book_id) FROM book_lines) / books), 6) AS score
+      FROM c JOIN b USING (word) WHERE books < (SELECT count(DISTINCT book_id) FROM book_lines)),
+r AS (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY score DESC, word) AS rank FROM s)
+SELECT book_id, CAST(rank AS INT) AS rank, word, n, books, score FROM r WHERE rank <= 10
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklens.operators import graph
-from sparklens.operators.relational import join_names
+from sparklens.operators.relational import join_names, one_per_key
 from sparklens.sources import files
 from sparklens.sources.tables import read_table
 
@@ -247,3 +247,10 @@ HUB_REACH_COUNTS_SQL = (
     "m AS (SELECT id, min(distance) AS distance FROM r GROUP BY id) "
     "SELECT (SELECT id FROM hub) AS source, CAST(distance AS INT) AS distance, count(*) AS n FROM m GROUP BY distance"
 )
+
+
+def hero_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, name, score): every hero's PageRank over distinct links; the name is null where unknown."""
+    adjacency = hero_adjacency(spark, data_dir)
+    scores = graph.pagerank(graph.all_nodes(adjacency), graph.directed_links(adjacency))
+    return scores.join(one_per_key(names(spark, data_dir), "id"), "id", "left").select("id", "name", "score")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -519,6 +519,42 @@ def similar_movies_all(
     return spark.read.parquet(out)
 
 
+def user_item_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    min_rating: int = 4,
+    min_score: float = 0.97,
+    min_support: int = 50,
+    k: int = 10,
+    users: Sequence[int] | None = None,
+) -> DataFrame:
+    """The k unrated movies most similar to the movies that each user rated highly, named.
+
+    A movie's score is the sum of its similarities to the liked movies.
+    ``users`` selects whose rows are returned.  Neighbour lists are written
+    once, one row per movie, and meet the likes through a join that splits the
+    most liked movies.
+    """
+    rows = ratings(spark, data_dir)
+    pairs = pair_similarity(rows).filter((F.col("score") >= min_score) & (F.col("view_count") >= min_support))
+    ways = [pairs.select(F.col(a).alias("movie_id"), F.struct(F.col(b).alias("other"), "score").alias("near"))
+            for a, b in (("item0", "item1"), ("item1", "item0"))]
+    path = scratch_path(spark, "movie_neighbours")
+    sinks.write_parquet(ways[0].unionByName(ways[1]).groupBy("movie_id").agg(F.collect_list("near").alias("near")), path)
+    neighbours = spark.read.schema("movie_id long, near array<struct<other: long, score: double>>").parquet(path)
+
+    chosen = rows if users is None else filter_in(rows, "user_id", list(users))
+    rated = chosen.groupBy("user_id", "movie_id").agg(F.max("rating").alias("best"))
+    liked = rated.filter(F.col("best") >= min_rating).select("user_id", "movie_id")
+    near = dimension_join(liked, neighbours, "movie_id", "inner").select("user_id", F.inline("near"))
+    summed = near.groupBy("user_id", F.col("other").alias("movie_id")).agg(F.round(F.sum("score"), 6).alias("score"))
+    new = summed.join(rated, ["user_id", "movie_id"], "left_anti")
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
+    best = new.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    named = lookup_with_default(best, movies(spark, data_dir), "movie_id", "title", UNKNOWN_MOVIE)
+    return named.select("user_id", "rank", "movie_id", "title", "score")
+
+
 # ---------------------------------------------------------------- ALS
 
 
@@ -586,6 +622,40 @@ def als_top10_all_users(
     return spark.read.parquet(out)
 
 
+def rating_model_selection(
+    spark: SparkSession, data_dir: str, regularisations: Sequence[float] = (0.01, 0.05, 0.1, 0.2), seed: int = 42
+) -> DataFrame:
+    """Errors of the factorisation under several regularisations, and of the best one on unused ratings.
+
+    All rows of one user and movie fall into the same part by a hash of the two:
+    eight tenths train, a tenth chooses, a tenth measures.  Only rows whose user
+    and movie were trained on are measured.
+    """
+    part = F.pmod(F.xxhash64("user_id", "movie_id", F.lit(seed)), F.lit(10))
+    known = ratings(spark, data_dir).filter(F.col("rating").isNotNull())
+    dense = ml.DenseRatings(known.filter(part < 8), "user_id", "movie_id", "rating")
+    train = dense.table.persist()
+    held = known.filter(part >= 8).withColumn("test", part == 9)
+    held = dimension_join(dimension_join(held, dense.users, "user_id", "inner"), dense.items, "movie_id", "inner")
+    held = held.select("u", "i", "rating", "test").persist()
+    mean = train.agg(F.avg("rating")).first()[0]
+
+    def error(rows: DataFrame, guess: Column) -> float | None:
+        return rows.agg(F.sqrt(F.avg((F.col("rating") - guess) ** 2))).first()[0]
+
+    models = {reg: ml.fit_als(train, reg=reg, seed=seed) for reg in sorted(regularisations)}
+    errors = {reg: error(m.transform(held.filter("not test")), F.col("prediction")) for reg, m in models.items()}
+    best = min(errors, key=lambda reg: (errors[reg] is None, errors[reg], reg))
+    tested = error(models[best].transform(held.filter("test")), F.col("prediction"))
+    baseline = error(held.filter("test"), F.lit(mean))
+    for table in (train, held):
+        table.unpersist()
+    dense.release()
+    found = [(float(reg), e, reg == best, tested if reg == best else None, baseline) for reg, e in errors.items()]
+    schema = "regularisation double, validation_rmse double, chosen boolean, test_rmse double, baseline_rmse double"
+    return files.inline_table(spark, found, schema)
+
+
 # Reference SQL (DuckDB dialect) for further movie jobs.
 MOVIE_GENRE_ROWS_SQL = """
 SELECT movie_id, unnest(genres) AS genre FROM (SELECT DISTINCT movie_id, genres FROM movies)
@@ -628,3 +698,14 @@ SIMILAR_MOVIES_ALL_SQL = (
     "r AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY score DESC, view_count DESC, other_id) AS rank FROM b) "
     "SELECT movie_id, CAST(rank AS INT) AS rank, other_id, score, view_count FROM r WHERE rank <= 10"
 )
+USER_ITEM_RECOMMENDATIONS_SQL = (
+    "WITH pairs AS (" + MOVIE_PAIR_SIMILARITY_SQL + "), "
+    "g AS (SELECT * FROM pairs WHERE score >= 0.97 AND view_count >= 50), "
+    "b AS (SELECT movie0 AS liked, movie1 AS movie_id, score FROM g UNION ALL SELECT movie1, movie0, score FROM g), "
+    "l AS (SELECT DISTINCT user_id, movie_id AS liked FROM ratings WHERE rating >= 4), "
+    "s AS (SELECT user_id, movie_id, round(sum(score), 6) AS score FROM l JOIN b USING (liked) "
+    "      WHERE (user_id, movie_id) NOT IN (SELECT (user_id, movie_id) FROM ratings) GROUP BY user_id, movie_id), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank FROM s) "
+    "SELECT user_id, CAST(rank AS INT) AS rank, movie_id, coalesce(title, 'Unknown movie') AS title, score "
+    "FROM r LEFT JOIN (SELECT DISTINCT movie_id, title FROM movies) USING (movie_id) WHERE rank <= 10"
+)

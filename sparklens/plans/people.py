@@ -7,7 +7,7 @@ validation with a quarantine, sampling and a JSON round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklens.operators.quality import write_checked
@@ -258,3 +258,26 @@ SELECT DISTINCT id, name, age, friend_count FROM friends
 WHERE age BETWEEN 0 AND 130 AND friend_count >= 0
 """
 ALL_PEOPLE_SQL = "SELECT id, name, age, friend_count FROM friends"
+
+
+def people_from_lines(lines: DataFrame) -> DataFrame:
+    """(id, name, age, friend_count) from plain lines, each field taken by its position.
+
+    Lines are cut at every comma; there is no quoting.  The name is kept as it
+    stands, empty when missing.  The other fields are whole numbers: anything
+    else, or a number too large for its column, gives null.
+    """
+    fields = files.parse_fields(lines, [(i, name, "string") for i, name in enumerate(("id", "name", "age", "friend_count"))])
+
+    def whole(name: str, kind: str) -> Column:
+        digits = F.regexp_extract(name, r"^ *([+-]?[0-9]+) *$", 1)
+        return digits.try_cast(kind).alias(name)
+
+    return fields.select(
+        whole("id", "bigint"), F.coalesce("name", F.lit("")).alias("name"), whole("age", "int"), whole("friend_count", "int")
+    )
+
+
+def people_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """People read from a text file of comma-separated lines without a header."""
+    return people_from_lines(files.scan_text(spark, path))

@@ -7,7 +7,7 @@ extremes job cleans kinds by trimming and upper-casing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklens.functions.scalar import celsius_to_fahrenheit, tenths_to_celsius
@@ -78,6 +78,19 @@ GROUP BY station
 """
 
 
+def _extremes() -> list[Column]:
+    return [F.min("tmin").alias("min_tmin"), F.max("tmax").alias("max_tmax"), F.count(F.lit(1)).alias("n_days")]
+
+
+def _daily_extremes(df: DataFrame) -> DataFrame:
+    """(station, obs_date, tmin, tmax) for every day with a known value of any kind."""
+    kind = F.upper(F.trim(F.col("kind")))
+    return df.filter(F.col("value").isNotNull()).groupBy("station", "obs_date").agg(
+        F.min(F.when(kind == "TMIN", F.col("value"))).alias("tmin"),
+        F.max(F.when(kind == "TMAX", F.col("value"))).alias("tmax"),
+    )
+
+
 def station_temperature_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: lowest TMIN, highest TMAX (kinds trimmed and upper-cased) and days observed.
 
@@ -85,17 +98,7 @@ def station_temperature_extremes(spark: SparkSession, data_dir: str) -> DataFram
     extremes, so the day count is a plain count and no distinct-aggregate
     expansion is needed; both steps combine map-side.
     """
-    df = readings(spark, data_dir).filter(F.col("value").isNotNull())
-    kind = F.upper(F.trim(F.col("kind")))
-    per_day = df.groupBy("station", "obs_date").agg(
-        F.min(F.when(kind == "TMIN", F.col("value"))).alias("tmin"),
-        F.max(F.when(kind == "TMAX", F.col("value"))).alias("tmax"),
-    )
-    return per_day.groupBy("station").agg(
-        F.min("tmin").alias("min_tmin"),
-        F.max("tmax").alias("max_tmax"),
-        F.count(F.lit(1)).alias("n_days"),
-    )
+    return _daily_extremes(readings(spark, data_dir)).groupBy("station").agg(*_extremes())
 
 
 STATION_TEMPERATURE_EXTREMES_SQL = """
@@ -109,6 +112,28 @@ GROUP BY station
 """
 
 
+def station_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and calendar year: lowest TMIN, highest TMAX and days observed.
+
+    Reduced to one row per station and day first, like ``station_temperature_extremes``,
+    whose figures are those of all of a station's years together.
+    """
+    per_day = _daily_extremes(readings(spark, data_dir))
+    year = F.floor(F.col("obs_date") / 10_000).cast("int").alias("year")
+    return per_day.groupBy("station", year).agg(*_extremes())
+
+
+STATION_YEARLY_EXTREMES_SQL = """
+SELECT station, CAST(left(CAST(obs_date AS VARCHAR), 4) AS INT) AS year,
+       min(value) FILTER (WHERE upper(trim(kind, ' ')) = 'TMIN') AS min_tmin,
+       max(value) FILTER (WHERE upper(trim(kind, ' ')) = 'TMAX') AS max_tmax,
+       count(DISTINCT obs_date) AS n_days
+FROM weather_readings
+WHERE value IS NOT NULL
+GROUP BY station, year
+"""
+
+
 def distinct_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique reading rows, compared on all columns as stored."""
     return distinct_rows(readings(spark, data_dir))

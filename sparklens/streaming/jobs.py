@@ -61,6 +61,32 @@ def start_host_counts(
     return _start(writer, name, checkpoint, trigger)
 
 
+def start_error_windows(
+    lines: DataFrame, folder: str, name: str, checkpoint: str, window: str = "5 minutes", latest: str = "4 days",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Running (window_start, requests, errors, error_share) by event time, into the versioned table under ``folder``.
+
+    ``lines`` have the time they arrived at.  Lines later than ``latest``, or
+    from after their arrival, do not count.  As files come in order of arrival,
+    no counted line is older than the newest one by more than ``latest``, so the
+    state of earlier windows is dropped without losing any.
+    """
+    parsed = parse_access_log(lines, keep=("arrived_at",)).filter("parsed")
+    in_time = (F.col("event_time") <= F.col("arrived_at")) & (
+        F.col("event_time") >= F.col("arrived_at") - F.expr(f"INTERVAL {latest}")
+    )
+    counts = (
+        parsed.filter(in_time)
+        .withWatermark("event_time", latest)
+        .groupBy(F.window("event_time", window).alias("w"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").cast("int").between(500, 599)).alias("errors"))
+        .select(F.col("w.start").alias("window_start"), "requests", "errors", (F.col("errors") / F.col("requests")).alias("error_share"))
+    )
+    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_writer(folder, ["window_start"]))
+    return _start(writer, name, checkpoint, trigger)
+
+
 def start_log_ingest(
     lines: DataFrame, folder: str, name: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -25,6 +25,11 @@ CASES = {
     "station_min_temperature": (weather.station_min_temperature, weather.STATION_MIN_TEMPERATURE_SQL),
     "station_min_temperature_substring": (weather.station_min_temperature_substring, weather.STATION_MIN_TEMPERATURE_SUBSTRING_SQL),
     "station_temperature_extremes": (weather.station_temperature_extremes, weather.STATION_TEMPERATURE_EXTREMES_SQL),
+    "station_yearly_extremes": (weather.station_yearly_extremes, weather.STATION_YEARLY_EXTREMES_SQL),
+    "book_keywords": (books.book_keywords, books.BOOK_KEYWORDS_SQL),
+    "products_bought_together": (orders.products_bought_together, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "visitor_sessions": (access_logs.visitor_sessions, access_logs.VISITOR_SESSIONS_SQL),
+    "user_item_recommendations": (movies.user_item_recommendations, movies.USER_ITEM_RECOMMENDATIONS_SQL),
     "distinct_weather_readings": (weather.distinct_weather_readings, weather.DISTINCT_WEATHER_READINGS_SQL),
     "weather_quality_split": (weather.weather_quality_split, weather.WEATHER_QUALITY_SPLIT_SQL),
     "station_kind_grid": (weather.station_kind_grid, weather.STATION_KIND_GRID_SQL),

@@ -129,3 +129,19 @@ def test_default_source_must_head_a_line(spark, sf001):
         heroes.hero_bfs_distances(spark, sf001)
     got = heroes.hero_reach_counts(spark, sf001, source=1, max_hops=3).orderBy("distance").collect()
     assert got[0].distance == 0 and got[0].n == 1 and len(got) <= 4
+
+
+def test_pagerank_solves_its_equations(spark):
+    # Node 4 has no link and node 5 is reached by none.
+    links = [(1, 2), (1, 3), (2, 3), (3, 1), (3, 4), (5, 1), (5, 4)]
+    nodes = spark.createDataFrame([(i,) for i in range(1, 6)], "id long")
+    scores = {r.id: r.score for r in graph.pagerank(nodes, spark.createDataFrame(links, "src long, dst long")).collect()}
+    assert abs(sum(scores.values()) - 1) < 1e-9
+    for node, score in scores.items():
+        received = sum(scores[a] / sum(x == a for x, _ in links) for a, b in links if b == node)
+        assert abs(score - (0.15 / 5 + 0.85 * (received + scores[4] / 5))) < 1e-3 * score
+
+
+def test_links_leave_out_repeats_and_loops(spark):
+    lines = spark.createDataFrame([("1 2 2 1",), ("1 2",), ("3",), ("",)], "value string")
+    assert [tuple(r) for r in graph.directed_links(graph.parse_adjacency(lines)).collect()] == [(1, 2)]

@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparklens.plans import people
 from sparklens.sources import files, sinks
 from sparklens.sources.tables import FRIENDS
 
@@ -71,3 +72,12 @@ def test_parse_fields_by_position(spark):
     assert [tuple(r) for r in df.collect()] == [(0, "Will", 33), (1, "Jean-Luc", None), (None, None, None)]
     piped = files.parse_fields(lines, [(1, "second", "string")], sep="|")
     assert [r.second for r in piped.collect()] == [None, None, "odd"]
+
+
+def test_people_from_plain_lines(spark):
+    # Lines made up for the test.
+    lines = ["1,Ann,30,5", "2, \"Bo, 41 ,+7,extra", "3,Last, First,30,9", "x,,-1,99999999999", "", "4,Cy,3.5,1e3"]
+    got = people.people_from_lines(spark.createDataFrame([(v,) for v in lines], "value string"))
+    assert [tuple(r) for r in got.collect()] == [
+        (1, "Ann", 30, 5), (2, ' "Bo', 41, 7), (3, "Last", None, 30), (None, "", -1, None), (None, "", None, None), (4, "Cy", None, None),
+    ]

@@ -2,10 +2,11 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from sparklens.streaming import jobs
 from sparklens.streaming.sinks import read_latest, read_snapshots
-from sparklens.streaming.sources import log_file_stream
+from sparklens.streaming.sources import arrived_log_stream, log_file_stream
 
 
 def deliver(folder, name, lines):
@@ -86,3 +87,26 @@ def test_rating_histogram_stream_resumes(spark, workdir):
     run(jobs.start_rating_histogram(rating_file_stream(spark, inbox), "t_hist", ck))
     got = {r.rating: r.n for r in spark.table("t_hist").collect()}
     assert got == {5: 3, None: 1, 1: 1}
+
+
+def test_error_windows_over_restarts(spark, workdir):
+    # Log lines made up for the test: (arrival, request time, status).
+    def deliver(rows):
+        lines = [("f", a, f'h - - [{t} +0000] "GET /x HTTP/1.1" {s} 5') for a, t, s in rows]
+        table = spark.createDataFrame(lines, "file_name string, at string, value string")
+        table.select("file_name", F.to_timestamp("at").alias("arrived_at"), "value").write.mode("append").parquet(f"{workdir}/in")
+
+    batches = [
+        [("2025-01-01 00:10:00", "01/Jan/2025:00:05:00", 500), ("2025-01-01 00:10:00", "01/Jan/2025:00:04:59", 200),
+         ("2025-01-01 00:10:00", "01/Jan/2025:00:10:01", 200)],
+        [("2025-01-04 23:00:00", "01/Jan/2025:00:06:00", 200), ("2025-01-04 23:00:00", "04/Jan/2025:22:59:00", 503)],
+        [("2025-01-09 00:00:00", "01/Jan/2025:00:06:00", 200)],
+    ]
+    for i, rows in enumerate(batches):
+        deliver(rows)
+        lines = arrived_log_stream(spark, f"{workdir}/in")
+        jobs.start_error_windows(lines, f"{workdir}/out", f"windows{i}", f"{workdir}/checkpoint").awaitTermination()
+    got = read_latest(spark, f"{workdir}/out").orderBy("window_start")
+    assert [(r.window_start.strftime("%d %H:%M"), r.requests, r.errors, r.error_share) for r in got.collect()] == [
+        ("01 00:00", 1, 0, 0.0), ("01 00:05", 2, 1, 0.5), ("04 22:55", 1, 1, 1.0),
+    ]
