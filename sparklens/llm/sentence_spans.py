@@ -26,6 +26,8 @@ WORDS = 15
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?=\s|$)|\n|[.!?]+|$)\s*")
 CLAUSE = re.compile(r"[^,;:]*[,;:]*\s*")
 LONG_SENTENCE = 20
+# No more than this many runs can each make up more than this part of all repeats.
+COMMON_RUNS = 10_000
 
 
 def sentences(text: str) -> list[str]:
@@ -64,19 +66,27 @@ def _all_runs(docs: DataFrame, least: int, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, first int, count int, run binary")
 
 
-def remove_repeated_passages(docs: DataFrame, least: int = SENTENCES, words: int = WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, least: int = SENTENCES, words: int = WORDS, task_rows: int = 50_000) -> DataFrame:
     """doc_id, n_sentences, n_removed and the text that is left (``kept``) for every row.
 
     The first occurrence of a run is the one in the smallest doc_id, and there
     the earliest.  White space inside sentences does not count.  A null text
     counts as empty.  ``doc_id`` tells rows apart: rows that repeat an id and a
-    text count as one, and a row without an id stays whole.
+    text count as one, and a row without an id stays whole.  A run with more than
+    ``task_rows`` rows is compared with its first occurrence by several tasks.
     """
     found = _all_runs(docs.filter("doc_id is not null"), least, words)
     place = F.struct("doc_id", "first")
-    seen = found.groupBy("run").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-    again = seen.filter("low < high").select("run", "low")
-    later = found.join(again, "run").filter(place > F.col("low"))
+    seen = found.groupBy("run").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count(F.lit(1)).alias("n"))
+    again = settle(seen.filter("low < high").select("run", "low", "n"), "repeated-runs")
+    # The rows of a very common run are split over several tasks.
+    share = max((again.agg(F.sum("n")).first()[0] or 0) / COMMON_RUNS, task_rows)
+    common = again.filter(F.col("n") > share).select("run", F.ceil(F.col("n") / share).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id", "first"), F.coalesce("parts", F.lit(1))).cast("int").alias("part")
+    spread = found.join(F.broadcast(common), "run", "left").select(*found.columns, part)
+    each = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+    again = again.join(F.broadcast(common), "run", "left").select("run", "low", each)
+    later = spread.join(again, ["run", "part"]).filter(place > F.col("low"))
     covered = later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "count")).alias("covered"))
     covered = settle(covered, "repeated-passages")
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -174,6 +174,8 @@ def test_later_occurrence_of_a_passage_goes(docs, texts):
     assert found[first].kept == texts[first]
     assert len(found[second].kept) < len(texts[second]) - 200 and found[second].kept.startswith(prose(4, 90)[:150])
     assert found[len(texts) - 1].kept == texts[-1]
+    split = by_id(sentence_spans.remove_repeated_passages(docs, task_rows=1))
+    assert all(split[i].kept == row.kept for i, row in found.items())
 
 
 def test_languages_of_texts_not_seen(spark):
