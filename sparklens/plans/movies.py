@@ -619,6 +619,7 @@ def als_top10_all_users(
     model = ml.fit_als(dense.table, seed=seed)
     table = dense.recommendations(model.recommendForAllUsers(k))
     sinks.write_parquet(table, out)
+    dense.release()
     return spark.read.parquet(out)
 
 
