@@ -2,12 +2,11 @@
 
 Texts are compared as sets of runs of five words.  A signature is a sample of
 the set in which two texts agree with their probability Jaccard similarity;
-texts that agree in all places of a band meet in a bucket.  In a bucket every
-text is compared with one other, never all with all, and only
-comparisons that reach the wanted similarity on the whole sets become links.
-Linked texts form a group.  Where a bucket's texts are still in different groups,
-each is compared with others drawn from it in some further rounds; as near texts
-share many buckets, each of these gives them another chance to meet.
+texts that agree in all places of a band meet in a bucket.  Only pairs that
+reach the wanted similarity on the whole sets become links, and linked texts form
+a group.  In a bucket every text is first compared with the bucket's first one.
+Where the others are still in different groups, their sets are brought together
+and searched until any two of them are in one group or known not to be near.
 """
 
 from __future__ import annotations
@@ -27,8 +26,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
-# Rounds in which texts are compared with others than the first of their bucket.
-ROUNDS = 3
+# Word runs of a bucket's texts searched in one piece; larger buckets are split into blocks, and each two blocks searched.
+BLOCK_RUNS = 4_000_000
 
 
 def signatures(sets: Sequence[np.ndarray], weights: Sequence[np.ndarray], size: int) -> np.ndarray:
@@ -119,30 +118,112 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _next_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """In buckets with texts of different groups: each text with a drawn one of another group.
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of several stretches, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
-    Two texts are drawn for a bucket, one of its first group and one of a group
-    that changes with ``turn``, so there are no more pairs than texts.
+
+def near_links(sets: Sequence[np.ndarray], labels: Sequence[int], similarity: float) -> list[tuple[int, int]]:
+    """Near pairs that, with the groups given by ``labels``, connect all sets connected by any near pairs.
+
+    Two near sets share one of their rarest elements, so only sets that do are
+    compared.  Sets just linked are searched from next: one that is near to many
+    others soon brings them into its group, where they need no comparison.
     """
-    named = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    chance, mixed = F.xxhash64("node", F.lit(turn)), F.xxhash64("label", F.lit(turn))
-    drawn = named.groupBy("key").agg(
-        F.min(F.struct("label", chance.alias("chance"), "node")).alias("one"),
-        F.max(F.struct(mixed.alias("mixed"), chance.alias("chance"), "node", "label")).alias("other"),
-        F.max("label").alias("high"),
-    )
-    met = named.join(drawn.filter("one.label < high"), "key").select(
-        "node", "label", F.when(F.col("label") == F.col("one.label"), F.struct("other.node", "other.label")).otherwise(F.struct("one.node", "one.label")).alias("drawn")
-    )
-    met = met.filter("label <> drawn.label")
-    return met.select(F.least("node", "drawn.node").alias("a"), F.greatest("node", "drawn.node").alias("b")).distinct()
+    sizes = np.array([len(s) for s in sets])
+    _, elements, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    elements = rank[elements]
+    elements = elements[np.lexsort((elements, owners))]
+    starts = np.cumsum(sizes) - sizes
+
+    rare = sizes - np.ceil(similarity * sizes - 1e-6).astype(np.int64) + 1
+    rare = np.minimum(rare, sizes)
+    places = _spans(starts, rare)
+    places = places[np.argsort(elements[places], kind="stable")]
+    holders = owners[places]
+    first = np.searchsorted(elements[places], np.arange(len(counts) + 1))
+
+    group, waiting = np.unique(labels, return_inverse=True)[1], np.ones(len(sets), bool)
+    marked, links = np.zeros(len(counts), bool), []
+    following = list(range(len(sets) - 1, -1, -1))
+    while following:
+        one = following.pop()
+        if not waiting[one]:
+            continue
+        waiting[one] = False
+        own = elements[starts[one] : starts[one] + sizes[one]]
+        looked = own[: rare[one]]
+        others = holders[_spans(first[looked], first[looked + 1] - first[looked])]
+        others = np.unique(others[waiting[others] & (group[others] != group[one])])
+        if not len(others):
+            continue
+        marked[own] = True
+        ends = np.cumsum(sizes[others])
+        hits = np.concatenate([[0], np.cumsum(marked[elements[_spans(starts[others], sizes[others])]])])
+        marked[own] = False
+        common = hits[ends] - hits[ends - sizes[others]]
+        for other in others[common >= similarity * (sizes[one] + sizes[others] - common)].tolist():
+            following.append(other)
+            if group[other] != group[one]:
+                links.append((one, other))
+                group[group == group[other]] = group[one]
+    return links
+
+
+def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """key, node and label of the texts in buckets where some of different groups were not compared.
+
+    All were compared with the bucket's first text, which is left out.  Of
+    buckets with the same texts one is enough.
+    """
+    named = members.filter("node <> leader").join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
+    texts = [F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("mix"), F.min("node").alias("least"), F.max("node").alias("most")]
+    mixed = named.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), *texts).filter("low < high")
+    return named.join(mixed.groupBy("n", "mix", "least", "most").agg(F.min("key").alias("key")).select("key"), "key")
+
+
+def _remaining_links(members: DataFrame, labels: DataFrame, sets: DataFrame, similarity: float, block_runs: int) -> DataFrame:
+    """Links (a, b) between texts of one bucket that are in different groups so far."""
+    found = settle(_open_buckets(members, labels), "open-buckets")
+    sized = found.join(sets.select("node", F.size("runs").alias("size")), "node")
+    blocks = sized.groupBy("key").agg(F.ceil(F.sum("size") / block_runs).cast("int").alias("blocks")).filter("blocks > 1")
+    placed = found.join(blocks, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    # With several blocks, each meets every other one, and so do the texts inside it.
+    placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("blocks = 1 or block <> with")
+    piece = F.struct("key", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"))
+    rows = placed.select(F.xxhash64(piece).alias("piece"), "node", "label").join(sets, "node")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def linked(nodes: list, labels: list, runs: list) -> pa.RecordBatch:
+            pairs = near_links(runs, labels, similarity)
+            ends = [pa.array([nodes[p[side]] for p in pairs], pa.int64()) for side in (0, 1)]
+            return pa.RecordBatch.from_arrays(ends, names=["a", "b"])
+
+        now, held = None, ([], [], [])
+        for batch in batches:
+            runs = batch.column("runs")
+            values, offsets = runs.values.to_numpy(), runs.offsets.to_numpy()
+            columns = (batch.column(c).to_pylist() for c in ("piece", "node", "label"))
+            for row, (piece, node, label) in enumerate(zip(*columns)):
+                if piece != now:
+                    if len(held[0]) > 1:
+                        yield linked(*held)
+                    now, held = piece, ([], [], [])
+                for part, value in zip(held, (node, label, values[offsets[row] : offsets[row + 1]].copy())):
+                    part.append(value)
+        if len(held[0]) > 1:
+            yield linked(*held)
+
+    return rows.repartition("piece").sortWithinPartitions("piece").select("piece", "node", "label", "runs").mapInArrow(run, "a long, b long")
 
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: float = SIMILARITY, words: int = SHINGLE_WORDS,
-    bands: int = BANDS, rows: int = ROWS,
-    rounds: int = ROUNDS,
+    bands: int = BANDS, rows: int = ROWS, block_runs: int = BLOCK_RUNS,
 ) -> DataFrame:
     """For every row: its group of near duplicates, the group's size, and whether the row stays.
 
@@ -165,11 +246,8 @@ def near_duplicate_groups(
 
     pairs = members.filter("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = settle(verified(pairs, sets, similarity), "links")
-    members = members.select("key", "node")
-    for turn in range(rounds):
-        pairs = _next_pairs(members, components(links), turn)
-        links = links.unionByName(settle(verified(pairs, sets, similarity), "links"))
-    labels = components(links)
+    further = _remaining_links(members, components(links), sets, similarity, block_runs)
+    labels = components(links.unionByName(settle(further, "links")))
 
     grouped = texts.join(labels, "node", "left").select("digest", "first_id", F.coalesce("label", "node").alias("label"))
     sizes = prints.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).join(grouped, "digest")

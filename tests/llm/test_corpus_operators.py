@@ -161,6 +161,36 @@ def test_near_duplicates_form_one_group(docs, texts):
     assert all(found[i].group_size == 1 for i in range(long + 3, len(texts)))
 
 
+@pytest.mark.parametrize("block_runs", [near_duplicates.BLOCK_RUNS, 20_000])
+def test_edited_copies_join_the_group_of_their_original(spark, block_runs):
+    # Each copy has its own edits: near to the original, but not to the other copies.
+    original = prose(8, 400).split(" ")
+    edited = [list(original) for _ in range(300)]
+    for i, copy in enumerate(edited):
+        for place in random.Random(i).sample(range(5, 395, 10), 7):
+            copy[place] = f"edit{i}x{place}"
+    rows = [(i, " ".join(t), None, None, None) for i, t in enumerate([*edited, original])]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), block_runs=block_runs).collect()
+    assert {(r.group_id, r.group_size) for r in found} == {(0, 301)}
+
+
+def test_links_connect_what_all_comparisons_connect():
+    rng = np.random.default_rng(4)
+    bases = [rng.integers(0, 5000, 60) for _ in range(6)]
+    sets = [np.unique(np.concatenate([rng.permutation(bases[i % 6])[: rng.integers(48, 61)], rng.integers(0, 5000, 4)])) for i in range(150)]
+
+    def groups(links):
+        group = list(range(len(sets)))
+        for a, b in links:
+            group = [group[a] if g == group[b] else g for g in group]
+        return {frozenset(i for i, g in enumerate(group) if g == h) for h in group}
+
+    near = lambda a, b: len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b))
+    every = [(i, j) for i in range(len(sets)) for j in range(i) if near(sets[i], sets[j])]
+    assert 6 < len(groups(every)) < 150
+    assert groups(near_duplicates.near_links(sets, range(len(sets)), 0.8)) == groups(every)
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(1)
     elements = rng.integers(1, 1 << 60, 900).astype(np.uint64)
