@@ -1,7 +1,7 @@
 """Near duplicates by ProbMinHash signatures, banding and exact verification.
 
 Texts are compared as sets of runs of five words.  A signature is a sample of
-the set in which two texts agree with their probability Jaccard similarity;
+the set in which two texts agree with their Jaccard similarity;
 texts that agree in all places of a band meet in a bucket.  Only pairs that
 reach the wanted similarity on the whole sets become links, and linked texts form
 a group.  In a bucket every text is first compared with the bucket's first one.
@@ -58,13 +58,17 @@ def signatures(sets: Sequence[np.ndarray], weights: Sequence[np.ndarray], size:
 
 
 def _bands(texts: Sequence[str | None], words: int, bands: int, rows: int) -> list[np.ndarray]:
-    """The bucket keys of each text; none for a text without words."""
-    runs = [np.unique(word_run_hashes(t or "", words), return_counts=True) for t in texts]
-    places = signatures([r for r, _ in runs], [n for _, n in runs], bands * rows).reshape(len(texts), bands, rows)
+    """The bucket keys of each text; none for a text without words.
+
+    All runs weigh the same, however often a text repeats them, as they do when
+    two texts are compared.
+    """
+    runs = [np.unique(word_run_hashes(t or "", words)) for t in texts]
+    places = signatures(runs, [np.ones(len(r)) for r in runs], bands * rows).reshape(len(texts), bands, rows)
     keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(texts), bands)).copy()
     for i in range(rows):
         keys = scramble(keys * np.uint64(BASE) + places[:, :, i])
-    return [k.view(np.int64) if len(r) else k[:0].view(np.int64) for k, (r, _) in zip(keys, runs)]
+    return [k.view(np.int64) if len(r) else k[:0].view(np.int64) for k, r in zip(keys, runs)]
 
 
 def _prints(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:

@@ -174,6 +174,15 @@ def test_edited_copies_join_the_group_of_their_original(spark, block_runs):
     assert {(r.group_id, r.group_size) for r in found} == {(0, 301)}
 
 
+def test_a_line_repeated_in_one_text_does_not_hide_a_near_duplicate(spark):
+    rows = []
+    for i in range(10):
+        text, line = prose(20 + i, 200), " " + prose(40 + i, 10)
+        rows += [(2 * i, text + line, None, None, None), (2 * i + 1, text + line * 300, None, None, None)]
+    found = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)))
+    assert all(r.group_id == i - i % 2 and r.group_size == 2 for i, r in found.items())
+
+
 def test_links_connect_what_all_comparisons_connect():
     rng = np.random.default_rng(4)
     bases = [rng.integers(0, 5000, 60) for _ in range(6)]
