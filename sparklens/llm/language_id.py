@@ -207,8 +207,13 @@ def held_out() -> Column:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose language can be told; those without any letter go."""
+    """The rows of ``docs`` whose language can be told; those without any letter go.
+
+    Where no row has a language to learn from, every text with a letter stays.
+    """
     model = train(docs.filter(~held_out()).select("text", "lang"))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     named = identify(docs.select("*"), model)
     return named.filter(F.col("lang_pred") != UNDETERMINED).select([F.col(f"`{c}`") for c in docs.columns])
 

@@ -226,6 +226,12 @@ def test_languages_of_texts_not_seen(spark):
     assert found[900].lang_pred == found[901].lang_pred == "und" and found[901].score == 0
 
 
+def test_texts_stay_when_no_language_can_be_learnt(spark):
+    rows = [(i, t, None, "x", None) for i, t in enumerate([prose(1, 30), "日本語", "12 !", "", None])]
+    left = language_id.keep_identified(spark.createDataFrame(rows, SCHEMA))
+    assert left.columns == ["doc_id", "text", "lang", "first", "starts"] and set(by_id(left)) == {0, 1}
+
+
 def test_near_fingerprints_are_all_found(spark):
     rng = random.Random(2)
     base = [rng.getrandbits(63) for _ in range(40)]
