@@ -3,14 +3,19 @@
 From every sentence on, the next ones are taken until they are several and make
 up a minimum of words.  Runs that occur more than once in the corpus are found
 by their hashes; their first occurrence stays, and every sentence covered by a
-later one is removed.
+later one is removed.  Long sentences are cut into parts that count as sentences
+here, at places that depend only on the words around them, so that every repeated
+passage of 50 words holds a whole run.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from hashlib import blake2b
+from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,37 +26,96 @@ from sparklens.llm.common import documents, settle, text_slices
 
 SENTENCES = 3
 WORDS = 15
-# A sentence ends at its closing sign or at a line break.  Longer sentences are
-# also cut at commas, so that a passage inside one is found.
-SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?=\s|$)|\n|[.!?]+|$)\s*")
-CLAUSE = re.compile(r"[^,;:]*[,;:]*\s*")
-LONG_SENTENCE = 20
+# A sentence ends at its closing sign or at a line break.  Sentences of more
+# words than this are also cut at commas, and where that leaves more, at words.
+LONG_SENTENCE = 12
+CLOSING = ".!?…‼⁇⁈⁉。｡．！？؟۔।॥።፧፨။៕"
+PAUSE = ",;:、､，；：،؛፣፤፥፦၊។"
+SENTENCE = re.compile(rf"[^{CLOSING}\n]*(?:[{CLOSING}]+|\n|$)\s*")
+CLAUSE = re.compile(rf"[^{PAUSE}]*[{PAUSE}]*\s*")
+# Letters and signs of scripts without spaces between words: Thai, Lao, Burmese,
+# Khmer, Japanese and Chinese.  Each can be a place to cut; two count as a word.
+UNSPACED = (
+    "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3001-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff"
+)
+LETTER = re.compile(f"[{UNSPACED}]")
+UNIT = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
+LETTERS_PER_WORD = 2
 # No more than this many runs can each make up more than this part of all repeats.
 COMMON_RUNS = 10_000
 
 
+@lru_cache(1 << 16)
+def _order(word: str) -> int:
+    return crc32(word.encode())
+
+
+def _cut(clause: str, units: list[str]) -> list[str]:
+    """The clause cut before the word with the least hash of every ``LONG_SENTENCE`` consecutive ones."""
+    order = [_order(u) for u in units]
+    least, chosen = -1, []
+    for end in range(LONG_SENTENCE, len(order) + 1):
+        start = end - LONG_SENTENCE
+        if least < start:
+            near = order[start:end][::-1]
+            least = end - 1 - near.index(min(near))
+        elif order[end - 1] <= order[least]:
+            least = end - 1
+        else:
+            continue
+        chosen.append(least)
+    found, at, begun, last = [], 0, 0, 0
+    for place in chosen:
+        for unit in units[last:place]:
+            at = clause.index(unit, at) + len(unit)
+        last = place
+        start = clause.index(units[place], at)
+        if place:
+            found.append(clause[begun:start])
+            begun = start
+    return [*found, clause[begun:]]
+
+
 def sentences(text: str) -> list[str]:
-    """The text cut into sentences; joined they give the text."""
+    """The text cut into sentences and parts of long ones; joined they give the text."""
+    units = UNIT.findall if not text.isascii() and LETTER.search(text) else str.split
     found: list[str] = []
     for part in SENTENCE.findall(text):
-        if part:
-            found += [c for c in CLAUSE.findall(part) if c] if part.count(" ") >= LONG_SENTENCE else [part]
+        if len(units(part)) <= LONG_SENTENCE:
+            found += [part] if part else []
+            continue
+        for clause in CLAUSE.findall(part):
+            inside = units(clause)
+            if len(inside) > LONG_SENTENCE:
+                found += _cut(clause, inside)
+            elif clause:
+                found.append(clause)
     return found
 
 
+def _words(plain: str) -> float:
+    """The number of words; in scripts without spaces, by the number of letters."""
+    if plain.isascii():
+        return plain.count(" ") + 1
+    rest, letters = LETTER.subn(" ", plain)
+    return len(rest.split()) + letters / LETTERS_PER_WORD
+
+
 def runs(parts: list[str], least: int, words: int) -> list[tuple[int, int, bytes]]:
     """(first, count, hash) of the run from each sentence on, as far as the text reaches."""
     plain = [" ".join(p.split()) for p in parts]
     filled = [i for i, p in enumerate(plain) if p]
-    done = np.cumsum([0] + [plain[i].count(" ") + 1 for i in filled])
-    found = []
-    for i in range(len(filled)):
-        end = max(i + least, int(np.searchsorted(done, done[i] + words)))
-        if end > len(filled):
-            break
-        digest = blake2b("\n".join(plain[j] for j in filled[i:end]).encode(), digest_size=16).digest()
-        found.append((filled[i], filled[end - 1] - filled[i] + 1, digest))
-    return found
+    if len(filled) < least:
+        return []
+    done = np.cumsum([0] + [_words(plain[i]) for i in filled])
+    ends = np.maximum(np.searchsorted(done, done[:-1] + words), np.arange(len(filled)) + least)
+    coded = [plain[i].encode() for i in filled]
+    data, places = b"\n".join(coded), [0, *accumulate(len(c) + 1 for c in coded)]
+    return [
+        (filled[i], filled[end - 1] - filled[i] + 1, blake2b(data[places[i] : places[end] - 1], digest_size=16).digest())
+        for i, end in enumerate(ends[ends <= len(filled)].tolist())
+    ]
 
 
 def _all_runs(docs: DataFrame, least: int, words: int) -> DataFrame:

@@ -217,6 +217,20 @@ def test_later_occurrence_of_a_passage_goes(docs, texts):
     assert all(split[i].kept == row.kept for i, row in found.items())
 
 
+def test_every_shared_passage_of_fifty_words_holds_a_whole_run():
+    rng = random.Random(6)
+    plain = lambda n: prose(rng.random(), n).replace(".", "").split(" ")
+    signs = lambda n: [w + rng.choice(["", "", "", "", "", "", ",", ".", "。"]) for w in plain(n)]
+    letters = lambda n: [chr(rng.randrange(0x4E00, 0x9000)) for _ in range(2 * n)]
+    for made, space in ((plain, " "), (signs, " "), (letters, "")):
+        for _ in range(200):
+            shared = made(50)
+            one, other = (space.join([*made(rng.randrange(40)), *shared, *made(rng.randrange(40))]) for _ in range(2))
+            assert "".join(sentence_spans.sentences(one)) == one
+            found = [{r[2] for r in sentence_spans.runs(sentence_spans.sentences(t), 3, 15)} for t in (one, other)]
+            assert found[0] & found[1]
+
+
 def test_languages_of_texts_not_seen(spark):
     made = [(prose(n, 40) if n % 2 else " ".join(w[::-1].replace("a", "å").replace("e", "ø") for w in prose(n, 40).split()), "xy"[n % 2]) for n in range(200)]
     model = language_id.train(spark.createDataFrame(made[:140], "text string, lang string"))
