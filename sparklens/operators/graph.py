@@ -161,3 +161,26 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
         held, change = stats["lost"] or 0.0, stats["change"]
         ranked = ranked.drop("before")
     return ranked.select("id", "score")
+
+
+def linked_neighbours(edges: DataFrame) -> DataFrame:
+    """(id, partners, linked_pairs): a node's neighbours in the undirected graph, and how many pairs of them are neighbours too.
+
+    Every edge points to the end with more neighbours, which leaves even a hub few
+    edges of its own; so the pairs of edges from one node stay few, and each
+    triangle is found once.
+    """
+    ends = edges.filter("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    ends = ends.checkpoint()
+    each = ends.select(F.explode(F.array("a", "b")).alias("id"))
+    degree = each.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    ranked = lambda name: degree.select(F.col("id").alias(name), F.struct("n", "id").alias(f"rank_{name}"))
+    both = ends.join(ranked("a"), "a").join(ranked("b"), "b")
+    low, high = F.least("rank_a", "rank_b"), F.greatest("rank_a", "rank_b")
+    upward = both.select(low["id"].alias("low"), high["id"].alias("high"), high["n"].alias("n")).checkpoint()
+    one, other = upward.select("low", F.col("high").alias("x"), F.col("n").alias("xn")), upward.select("low", F.col("high").alias("y"), F.col("n").alias("yn"))
+    wedges = one.join(other, "low").filter(F.struct("xn", "x") < F.struct("yn", "y"))
+    closing = upward.select(F.col("low").alias("x"), F.col("high").alias("y"))
+    corners = wedges.join(closing, ["x", "y"]).select(F.explode(F.array("low", "x", "y")).alias("id"))
+    found = corners.groupBy("id").agg(F.count(F.lit(1)).alias("linked_pairs"))
+    return degree.join(found, "id", "left").select("id", F.col("n").alias("partners"), F.coalesce("linked_pairs", F.lit(0)).alias("linked_pairs"))

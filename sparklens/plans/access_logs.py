@@ -13,6 +13,7 @@ from pyspark.sql.window import WindowSpec
 from sparklens.functions.scalar import utc_date
 from sparklens.operators.logs import LINE_PATTERN, host_and_status, parse_access_log
 from sparklens.operators.ranking import top_k
+from sparklens.operators.temporal import with_next
 from sparklens.session import scratch_path
 from sparklens.sources import sinks
 from sparklens.sources.tables import read_table
@@ -219,3 +220,112 @@ FROM parsed
 WHERE parsed AND event_time <= arrived_at AND event_time >= arrived_at - INTERVAL 4 DAY
 GROUP BY window_start
 """
+
+
+def delivered_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed lines, those of a file delivered twice only once."""
+    return parse_access_log(access_log(spark, data_dir).distinct()).filter("parsed")
+
+
+_ONCE_CTE = PARSED_CTE.replace("FROM access_log", "FROM (SELECT DISTINCT * FROM access_log)")
+
+
+def error_aftermath(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
+    """Per path, what clients did within ``minutes`` after a server error: tried again, went elsewhere or gave up.
+
+    Lines are first counted per host, path and second.  Only the next request is
+    looked for, never all that follow.
+    """
+    error = F.col("status").cast("int").between(500, 599)
+    lines = delivered_once(spark, data_dir).select("host", "path", F.unix_seconds("event_time").alias("second"), error.alias("error"))
+    requests = lines.groupBy("host", "path", "second").agg(F.count_if("error").alias("errors"))
+    followed = with_next(requests, "second", 60 * minutes, {"again": ["host", "path"], "next": ["host"]}).filter("errors > 0")
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("errors"))), F.lit(0))
+    return followed.groupBy("path").agg(
+        F.sum("errors").alias("errors"),
+        total(F.col("again").isNotNull()).alias("retried"),
+        total(F.col("again").isNull() & F.col("next").isNotNull()).alias("moved_on"),
+        total(F.col("next").isNull()).alias("gave_up"),
+    )
+
+
+ERROR_AFTERMATH_SQL = _ONCE_CTE + """
+, l AS (SELECT host, path, event_time AS t, status FROM parsed WHERE parsed),
+  e AS (SELECT path,
+               EXISTS (SELECT 1 FROM l n WHERE n.host = l.host AND n.t > l.t AND n.t <= l.t + INTERVAL 10 MINUTE) AS more,
+               EXISTS (SELECT 1 FROM l n WHERE n.host = l.host AND n.path = l.path AND n.t > l.t AND n.t <= l.t + INTERVAL 10 MINUTE) AS again
+        FROM l WHERE CAST(status AS INT) BETWEEN 500 AND 599)
+SELECT path, count(*) AS errors, count(*) FILTER (WHERE again) AS retried,
+       count(*) FILTER (WHERE more AND NOT again) AS moved_on, count(*) FILTER (WHERE NOT more) AS gave_up
+FROM e GROUP BY path
+"""
+
+# A table function: every beginning of a path that ends in a slash, its query and fragment left out.
+PATH_SECTIONS = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION path_sections(path STRING) RETURNS TABLE(section STRING) RETURN
+SELECT explode(transform(sequence(1, size(parts) - 1), i -> array_join(slice(parts, 1, i), '/') || '/'))
+FROM (SELECT split(regexp_extract(path, '^[^?#]*', 0), '/', -1) AS parts)
+WHERE startswith(path, '/')
+"""
+
+
+def site_section_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, visitors, errors and bytes of every section of the site, with all that lies beneath it.
+
+    Lines are counted per path and host before the paths are taken apart, and
+    per section and host before hosts are counted.
+    """
+    spark.sql(PATH_SECTIONS)
+    lines = delivered_once(spark, data_dir)
+    per_path = lines.groupBy("path", "host").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").cast("int") >= 400).alias("errors"), F.sum("size").alias("bytes")
+    )
+    return spark.sql(
+        """
+        WITH visits AS (
+          SELECT section, host, sum(requests) AS requests, sum(errors) AS errors, sum(bytes) AS bytes
+          FROM {per_path}, LATERAL path_sections(path) GROUP BY section, host)
+        SELECT section, sum(requests) AS requests, count(*) AS visitors, sum(errors) AS errors, coalesce(sum(bytes), 0) AS bytes
+        FROM visits GROUP BY section
+        """,
+        per_path=per_path,
+    )
+
+
+SITE_SECTION_TRAFFIC_SQL = _ONCE_CTE + r"""
+, p AS (SELECT *, string_split(regexp_extract(path, '^[^?#]*'), '/') AS parts FROM parsed WHERE parsed AND starts_with(path, '/')),
+  s AS (SELECT *, unnest(range(1, len(parts))) AS depth FROM p)
+SELECT array_to_string(parts[1:depth], '/') || '/' AS section, count(*) AS requests, count(DISTINCT host) AS visitors,
+       count(*) FILTER (WHERE CAST(status AS INT) >= 400) AS errors, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes
+FROM s GROUP BY section
+"""
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the visitors of each first month, how many come back in each month after, up to the last month of the log."""
+    month = F.trunc(utc_date("event_time"), "month").alias("month")
+    active = parsed_lines(spark, data_dir).select("host", month).distinct()
+    first = active.groupBy("host").agg(F.min("month").alias("cohort"))
+    later = F.months_between("month", "cohort").cast("int")
+    returned = active.join(first, "host").groupBy("cohort", later.alias("months_later")).agg(F.count(F.lit(1)).alias("came"))
+    sizes = returned.filter("months_later = 0").select("cohort", F.col("came").alias("new_visitors"))
+    # One row for each month.
+    latest = returned.agg(F.max(F.add_months("cohort", F.col("months_later"))).alias("latest"))
+    every = F.explode(F.sequence(F.lit(0), F.months_between("latest", "cohort").cast("int"))).alias("months_later")
+    grid = sizes.join(F.broadcast(latest)).select("cohort", "new_visitors", every)
+    came = F.coalesce("came", F.lit(0))
+    return grid.join(returned, ["cohort", "months_later"], "left").select(
+        "cohort", "months_later", "new_visitors", came.alias("returned"), (came / F.col("new_visitors")).alias("retention")
+    )
+
+
+VISITOR_RETENTION_SQL = PARSED_CTE + """
+, a AS (SELECT DISTINCT host, CAST(date_trunc('month', event_time AT TIME ZONE 'UTC') AS DATE) AS month FROM parsed WHERE parsed),
+  f AS (SELECT host, min(month) AS cohort FROM a GROUP BY host),
+  n AS (SELECT cohort, count(*) AS new_visitors FROM f GROUP BY cohort),
+  g AS (SELECT cohort, new_visitors, unnest(range(0, date_diff('month', cohort, (SELECT max(month) FROM a)) + 1)) AS months_later FROM n)
+SELECT g.cohort, CAST(g.months_later AS INT) AS months_later, new_visitors, count(a.host) AS returned, count(a.host) / new_visitors AS retention
+FROM g LEFT JOIN (SELECT f.cohort, a.* FROM a JOIN f USING (host)) a
+  ON a.cohort = g.cohort AND date_diff('month', g.cohort, a.month) = g.months_later
+GROUP BY g.cohort, g.months_later, new_visitors
+"""

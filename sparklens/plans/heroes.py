@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from sparklens.operators import graph
 from sparklens.operators.relational import join_names, one_per_key
+from sparklens.session import ensure_checkpoint_dir
 from sparklens.sources import files
 from sparklens.sources.tables import read_table
 
-DEFAULT_SOURCE = 5306
+DEFAULT_SOURCE = 1
 DEFAULT_TARGET = 14
 DEFAULT_MAX_HOPS = 10
 
@@ -254,3 +255,30 @@ def hero_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     adjacency = hero_adjacency(spark, data_dir)
     scores = graph.pagerank(graph.all_nodes(adjacency), graph.directed_links(adjacency))
     return scores.join(one_per_key(names(spark, data_dir), "id"), "id", "left").select("id", "name", "score")
+
+
+def hero_circle_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hero, how many of the pairs of those they appear with also appear with each other."""
+    ensure_checkpoint_dir(spark)
+    adjacency = hero_adjacency(spark, data_dir)
+    circles = graph.linked_neighbours(graph.directed_links(adjacency))
+    everyone = graph.all_nodes(adjacency).join(circles, "id", "left").fillna(0, ["partners", "linked_pairs"])
+    pairs = F.col("partners") * (F.col("partners") - 1) / 2
+    return everyone.join(one_per_key(names(spark, data_dir), "id"), "id", "left").select(
+        "id", "name", "partners", "linked_pairs", F.when(F.col("partners") > 1, F.col("linked_pairs") / pairs).alias("density")
+    )
+
+
+CIRCLE_DENSITY_SQL = (
+    "WITH a AS (" + ADJACENCY_SQL + "), "
+    "e AS (SELECT id AS src, unnest(neighbors) AS dst FROM a), "
+    "u AS (SELECT DISTINCT src AS a, dst AS b FROM (SELECT * FROM e UNION ALL SELECT dst, src FROM e) WHERE src <> dst), "
+    "nodes AS (SELECT id FROM a UNION SELECT dst FROM e WHERE dst IS NOT NULL), "
+    "p AS (SELECT a AS id, count(*) AS partners FROM u GROUP BY a), "
+    "l AS (SELECT x.a AS id, count(*) AS linked_pairs FROM u x JOIN u y ON x.a = y.a AND x.b < y.b "
+    "JOIN u z ON z.a = x.b AND z.b = y.b GROUP BY x.a), "
+    "n AS (SELECT DISTINCT hero_id, name FROM hero_names) "
+    "SELECT nodes.id, name, coalesce(partners, 0) AS partners, coalesce(linked_pairs, 0) AS linked_pairs, "
+    "CASE WHEN partners > 1 THEN coalesce(linked_pairs, 0) / (partners * (partners - 1) / 2) END AS density "
+    "FROM nodes LEFT JOIN p ON p.id = nodes.id LEFT JOIN l ON l.id = nodes.id LEFT JOIN n ON n.hero_id = nodes.id"
+)

@@ -38,6 +38,7 @@ from sparklens.operators.skew import dimension_join
 from sparklens.session import scratch_path
 from sparklens.sources import files, sinks
 from sparklens.sources.tables import RATINGS, read_table
+from sparklens.streaming.sinks import replace_keys
 
 UNKNOWN_MOVIE = "Unknown movie"
 
@@ -710,3 +711,117 @@ USER_ITEM_RECOMMENDATIONS_SQL = (
     "SELECT user_id, CAST(rank AS INT) AS rank, movie_id, coalesce(title, 'Unknown movie') AS title, score "
     "FROM r LEFT JOIN (SELECT DISTINCT movie_id, title FROM movies) USING (movie_id) WHERE rank <= 10"
 )
+
+
+def genre_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings by genre and year with subtotals for each genre, each year and everything.
+
+    Ratings are counted per movie and year before genres come in.  Each of these
+    rows goes under every genre of its movie and once under none, so that totals
+    over all genres count a rating once; all levels are then summed in one pass.
+    """
+    per_movie = ratings(spark, data_dir).groupBy("movie_id", utc_year("rated_at").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"), F.count("rating").alias("rated")
+    )
+    genres = one_per_key(movies(spark, data_dir).select("movie_id", "genres"), "movie_id")
+    known = F.coalesce(F.array_distinct(F.array_compact("genres")), F.array().cast("array<string>"))
+    listed = F.when(F.size(known) > 0, known).otherwise(F.array(F.lit("(none)")))
+    rows = per_movie.join(genres, "movie_id", "left").select(
+        "year", "n", "stars", "rated", F.explode(F.concat(listed, F.array(F.lit(None)))).alias("genre")
+    )
+    summed = rows.groupingSets([["genre", "year"], ["genre"]], "genre", "year").agg(
+        F.grouping("year").alias("every_year"), F.sum("n").alias("n_ratings"), F.sum("stars").alias("stars"), F.sum("rated").alias("rated")
+    )
+    one_genre, one_year = F.col("genre").isNotNull(), F.col("every_year") == 0
+    level = F.when(one_genre & one_year, "genre_year").when(one_genre, "genre").when(one_year, "year").otherwise("all")
+    mean = F.when(F.col("rated") > 0, F.col("stars") / F.col("rated"))
+    return summed.select(level.alias("level"), "genre", "year", "n_ratings", mean.alias("mean_rating"))
+
+
+GENRE_YEAR_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT movie_id, genres FROM movies),
+     g AS (SELECT DISTINCT movie_id, unnest(genres) AS genre FROM m),
+     r AS (SELECT movie_id, rating, CAST(year(rated_at AT TIME ZONE 'UTC') AS INT) AS year FROM ratings),
+     j AS (SELECT coalesce(genre, '(none)') AS genre, year, rating
+           FROM r LEFT JOIN (SELECT * FROM g WHERE genre IS NOT NULL) g ON r.movie_id = g.movie_id)
+SELECT 'genre_year' AS level, genre, year, count(*) AS n_ratings, avg(rating) AS mean_rating FROM j GROUP BY genre, year
+UNION ALL SELECT 'genre', genre, NULL, count(*), avg(rating) FROM j GROUP BY genre
+UNION ALL SELECT 'year', NULL, year, count(*), avg(rating) FROM r GROUP BY year
+UNION ALL SELECT 'all', NULL, NULL, count(*), avg(rating) FROM r HAVING count(*) > 0
+"""
+
+
+def _add_counts(a: Column, b: Column) -> Column:
+    return F.map_zip_with(a, b, lambda star, n, m: F.coalesce(n, F.lit(0)) + F.coalesce(m, F.lit(0)))
+
+
+def user_star_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user and year with ratings, how often each star value was given up to the end of that year.
+
+    The counts of a year are a map, and a user's maps are added up from year to year.
+    """
+    dated = ratings(spark, data_dir).filter("rating is not null and rated_at is not null")
+    counts = dated.groupBy("user_id", utc_year("rated_at").alias("year"), "rating").agg(F.count(F.lit(1)).alias("n"))
+    yearly = counts.groupBy("user_id", "year").agg(F.map_from_entries(F.collect_list(F.struct("rating", "n"))).alias("given"))
+    so_far = Window.partitionBy("user_id").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    none = F.create_map().cast("map<int,bigint>")
+    stars = F.aggregate(F.collect_list("given").over(so_far), none, _add_counts)
+    total = F.aggregate(F.map_values("stars"), F.lit(0).cast("long"), lambda a, b: a + b)
+    return yearly.select("user_id", "year", stars.alias("stars")).withColumn("ratings", total)
+
+
+# Each map as a sorted list of pairs, so that the order of its entries does not matter.
+USER_STAR_PROFILE_SQL = """
+WITH r AS (SELECT user_id, rating, CAST(year(rated_at AT TIME ZONE 'UTC') AS INT) AS year
+           FROM ratings WHERE rating IS NOT NULL AND rated_at IS NOT NULL),
+     y AS (SELECT DISTINCT user_id, year FROM r),
+     c AS (SELECT y.user_id, y.year, r.rating, count(*) AS n
+           FROM y JOIN r ON r.user_id = y.user_id AND r.year <= y.year GROUP BY ALL)
+SELECT user_id, year, map_from_entries(list((rating, n) ORDER BY rating)) AS stars, CAST(sum(n) AS BIGINT) AS ratings
+FROM c GROUP BY user_id, year
+"""
+
+
+RATING_KEYS = ["user_id", "movie_id"]
+
+
+def add_to_rating_history(batch: DataFrame, folder: str) -> DataFrame:
+    """Take a batch of ratings into the history table under ``folder`` and return the history.
+
+    The history has one row for each period in which a user's rating of a movie
+    held: user_id, movie_id, rating, valid_from and valid_to, null if it still
+    holds.  Ratings may come late and in any order.  The table also keeps when a
+    value was given again (``confirmed``), because a late rating may split the
+    period.  Only buckets with a user and movie of the batch are rewritten.
+    """
+    given = batch.filter("rating is not null and rated_at is not null").select(*RATING_KEYS, "rating", "rated_at")
+
+    def extend(earlier: DataFrame) -> DataFrame:
+        before = earlier.select(*RATING_KEYS, "rating", F.explode("confirmed").alias("rated_at"))
+        return rating_periods(given.unionByName(before))
+
+    start = rating_periods(given)
+    current = replace_keys(folder, RATING_KEYS, start, extend)
+    return current.select(*RATING_KEYS, "rating", "valid_from", "valid_to")
+
+
+def rating_periods(given: DataFrame) -> DataFrame:
+    """The periods of all ratings given; of several at one instant the highest counts."""
+    at_once = given.groupBy(*RATING_KEYS, "rated_at").agg(F.max("rating").alias("rating"))
+    in_order = Window.partitionBy(*RATING_KEYS).orderBy("rated_at")
+    changed = F.lag("rating").over(in_order).eqNullSafe(F.col("rating"))
+    marked = at_once.withColumn("begins", F.when(~changed, F.col("rated_at")))
+    begun = F.last("begins", ignorenulls=True).over(in_order)
+    periods = marked.withColumn("valid_from", begun).groupBy(*RATING_KEYS, "rating", "valid_from").agg(F.sort_array(F.collect_list("rated_at")).alias("confirmed"))
+    following = Window.partitionBy(*RATING_KEYS).orderBy("valid_from")
+    return periods.withColumn("valid_to", F.lead("valid_from").over(following))
+
+
+RATING_HISTORY_SQL = """
+WITH t AS (SELECT user_id, movie_id, rated_at, max(rating) AS rating FROM ratings
+           WHERE rating IS NOT NULL AND rated_at IS NOT NULL GROUP BY ALL),
+     c AS (SELECT *, lag(rating) OVER (PARTITION BY user_id, movie_id ORDER BY rated_at) AS before FROM t)
+SELECT user_id, movie_id, rating, rated_at AS valid_from,
+       lead(rated_at) OVER (PARTITION BY user_id, movie_id ORDER BY rated_at) AS valid_to
+FROM c WHERE before IS DISTINCT FROM rating
+"""

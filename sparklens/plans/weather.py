@@ -7,12 +7,13 @@ extremes job cleans kinds by trimming and upper-casing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparklens.functions.scalar import celsius_to_fahrenheit, tenths_to_celsius
 from sparklens.operators.quality import write_checked
 from sparklens.operators.relational import distinct_rows, filter_contains, row_count_at_most
+from sparklens.operators.temporal import last_known
 from sparklens.session import scratch_path
 from sparklens.sources import files, sinks
 from sparklens.sources.tables import WEATHER_READINGS, read_table
@@ -199,3 +200,84 @@ SELECT s.station, k.kind,
        EXISTS (SELECT 1 FROM p WHERE p.station = s.station AND p.kind = k.kind) AS has_readings
 FROM s CROSS JOIN k
 """
+
+
+def _obs_day(date: str = "obs_date") -> Column:
+    """Days since 1970 of a date given as yyyymmdd; null if there is no such day."""
+    return F.unix_date(F.try_to_date(F.col(date).cast("string"), "yyyyMMdd"))
+
+
+def station_filled_minimums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's minimum temperature of every day with a TMIN reading, gaps filled with the last good one.
+
+    ``age_days`` tells how old the value is: 0 for the day's own, null if there
+    is neither an own nor an earlier one.  Readings are first reduced to one row
+    per station and day.
+    """
+    good = F.when(F.col("q_flag").isNull(), F.col("value"))
+    lows = readings(spark, data_dir).filter(F.upper(F.trim("kind")) == "TMIN").groupBy("station", "obs_date").agg(F.min(good).alias("low"))
+    known = F.when(F.col("low").isNotNull(), F.struct("low", _obs_day().alias("day")))
+    filled = lows.withColumn("known", last_known(known, ["station"], "obs_date"))
+    return filled.select("station", "obs_date", F.col("known.low").alias("min_temp"), (_obs_day() - F.col("known.day")).alias("age_days"))
+
+
+STATION_FILLED_MINIMUMS_SQL = """
+WITH d AS (SELECT station, obs_date, min(value) FILTER (WHERE q_flag IS NULL) AS low,
+                  strptime(CAST(obs_date AS VARCHAR), '%Y%m%d')::DATE AS day
+           FROM weather_readings WHERE upper(trim(kind, ' ')) = 'TMIN' GROUP BY station, obs_date)
+SELECT d.station, d.obs_date, g.low AS min_temp, CAST(d.day - g.day AS INT) AS age_days
+FROM d ASOF LEFT JOIN (SELECT * FROM d WHERE low IS NOT NULL) g ON d.station = g.station AND d.obs_date >= g.obs_date
+"""
+
+
+def _daily_highs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(station, obs_date, high) in tenths: the greatest accepted TMAX reading of each day."""
+    accepted = (F.upper(F.trim("kind")) == "TMAX") & F.col("value").isNotNull() & F.col("q_flag").isNull()
+    return readings(spark, data_dir).filter(accepted).groupBy("station", "obs_date").agg(F.max("value").alias("high"))
+
+
+MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+
+def station_monthly_highs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily high in Celsius, one row per station and year with a column for each month.
+
+    The months are declared, so no job looks for them and all twelve columns are
+    always there.
+    """
+    year = F.floor(F.col("obs_date") / 10_000).cast("int").alias("year")
+    month = F.get(F.array(*map(F.lit, MONTHS)), F.floor(F.col("obs_date") / 100).cast("int") % 100 - 1)
+    highs = _daily_highs(spark, data_dir).withColumn("month", month)
+    return highs.groupBy("station", year).pivot("month", MONTHS).agg(F.round(tenths_to_celsius(F.avg("high")), 6))
+
+
+_DAILY_HIGHS_SQL = """
+WITH h AS (SELECT station, obs_date, max(value) AS high, strptime(CAST(obs_date AS VARCHAR), '%Y%m%d')::DATE AS day
+           FROM weather_readings
+           WHERE upper(trim(kind, ' ')) = 'TMAX' AND value IS NOT NULL AND q_flag IS NULL GROUP BY station, obs_date)
+"""
+STATION_MONTHLY_HIGHS_SQL = _DAILY_HIGHS_SQL + "SELECT station, CAST(year(day) AS INT) AS year, " + ", ".join(
+    f"round(avg(high) FILTER (WHERE month(day) = {n}) * 0.1, 6) AS {month}" for n, month in enumerate(MONTHS, 1)
+) + " FROM h GROUP BY ALL"
+
+
+def station_moving_highs(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Each day's high in Celsius with the mean of the ``days`` calendar days that end with it.
+
+    The frame is a range of days and not of rows, so days without a high leave a
+    gap instead of drawing in older ones.
+    """
+    span = Window.partitionBy("station").orderBy(_obs_day()).rangeBetween(1 - days, Window.currentRow)
+    return _daily_highs(spark, data_dir).select(
+        "station",
+        "obs_date",
+        tenths_to_celsius("high").alias("high"),
+        F.round(tenths_to_celsius(F.avg("high").over(span)), 6).alias("mean_30d"),
+        F.count("high").over(span).cast("int").alias("days"),
+    )
+
+
+STATION_MOVING_HIGHS_SQL = _DAILY_HIGHS_SQL + """
+SELECT station, obs_date, high * 0.1 AS high, round(avg(high) OVER w * 0.1, 6) AS mean_30d, CAST(count(*) OVER w AS INT) AS days
+FROM h WINDOW w AS (PARTITION BY station ORDER BY day RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
+"""

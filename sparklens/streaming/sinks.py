@@ -69,3 +69,19 @@ def read_latest(spark: SparkSession, folder: str) -> DataFrame:
     if not where:
         raise FileNotFoundError(f"no complete version under {folder}")
     return spark.read.parquet(*[f"{folder}/v={v}/{BUCKET}={b}" for b, v in sorted(where.items())])
+
+
+def replace_keys(folder: str, keys: Sequence[str], first: DataFrame, extend: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add a batch to a keyed table whose new rows depend on the rows that its keys had before.
+
+    ``first`` are the batch's rows if the table holds none of its keys.
+    ``extend`` gets the earlier rows of those keys and gives the rows that replace
+    them.  Returns the current table.
+    """
+    spark = first.sparkSession
+    known = bucket_versions(spark, folder)
+    rows = first
+    if known:
+        rows = extend(read_latest(spark, folder).join(first.select(*keys).distinct(), list(keys), "left_semi"))
+    upsert_writer(folder, keys)(rows, max(known.values(), default=0))
+    return read_latest(spark, folder)
