@@ -329,3 +329,21 @@ FROM g LEFT JOIN (SELECT f.cohort, a.* FROM a JOIN f USING (host)) a
   ON a.cohort = g.cohort AND date_diff('month', g.cohort, a.month) = g.months_later
 GROUP BY g.cohort, g.months_later, new_visitors
 """
+
+# Lines that are no older at arrival than {latest}, each row once.
+_IN_TIME_CTE = _ONCE_CTE + """
+, l AS (SELECT host, event_time AS t, path, status, CAST(status AS INT) AS code FROM parsed
+        WHERE parsed AND event_time <= arrived_at AND event_time >= arrived_at - INTERVAL {latest})
+"""
+FAILURE_ALERTS_SQL = _IN_TIME_CTE.replace("{latest}", "1 HOUR") + """
+, o AS (SELECT *, code >= 400 AS failed, lag(code >= 400) OVER w AS before, lag(t) OVER w AS earlier FROM l WINDOW w AS (PARTITION BY host ORDER BY t, code >= 400)),
+  s AS (SELECT *, count(*) FILTER (WHERE NOT coalesce(before, false) OR t - earlier > INTERVAL 1 HOUR)
+                  OVER (PARTITION BY host ORDER BY t, failed ROWS UNBOUNDED PRECEDING) AS streak FROM o)
+SELECT host, min(t) AS streak_start, list(t ORDER BY t)[3] AS alert_time FROM s WHERE failed GROUP BY host, streak HAVING count(*) >= 3
+"""
+ERROR_RECOVERY_SQL = _IN_TIME_CTE.replace("{latest}", "4 DAY") + """
+, e AS (SELECT host, t AS error_time, path, status,
+               (SELECT min(g.t) FROM l g WHERE g.host = l.host AND g.code < 400 AND g.t > l.t AND g.t <= l.t + INTERVAL 1 HOUR) AS recovered_at
+        FROM l WHERE code BETWEEN 500 AND 599)
+SELECT *, date_diff('second', error_time, recovered_at) AS wait_s FROM e
+"""

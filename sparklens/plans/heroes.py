@@ -282,3 +282,20 @@ CIRCLE_DENSITY_SQL = (
     "CASE WHEN partners > 1 THEN coalesce(linked_pairs, 0) / (partners * (partners - 1) / 2) END AS density "
     "FROM nodes LEFT JOIN p ON p.id = nodes.id LEFT JOIN l ON l.id = nodes.id LEFT JOIN n ON n.hero_id = nodes.id"
 )
+
+_REACHED = "WITH d AS (" + BFS_DISTANCES_SQL.format(source=DEFAULT_SOURCE, max_hops=DEFAULT_MAX_HOPS) + ") "
+REACH_COUNTS_SQL = _REACHED + "SELECT distance, count(*) AS n FROM d GROUP BY distance"
+SEPARATION_SQL = _REACHED + (
+    f"SELECT CAST({DEFAULT_SOURCE} AS BIGINT) AS source, CAST({DEFAULT_TARGET} AS BIGINT) AS target, "
+    f"coalesce((SELECT distance FROM d WHERE id = {DEFAULT_TARGET}), -1) AS distance"
+)
+ROUND_STATUS_SQL = (
+    _REACHED[:-1] + ", a AS (" + ADJACENCY_SQL + "), "
+    "v AS (SELECT id FROM a UNION SELECT unnest(neighbors) FROM a), "
+    f"t AS (SELECT coalesce((SELECT distance FROM d WHERE id = {DEFAULT_TARGET}), (SELECT max(distance) FROM d)) AS last), "
+    "r AS (SELECT unnest(range(0, last + 1)) AS round FROM t) "
+    "SELECT CAST(round AS INT) AS round, count(*) FILTER (WHERE distance IS NULL OR distance > round) AS unvisited, "
+    "count(*) FILTER (WHERE distance = round) AS discovered, count(*) FILTER (WHERE distance < round) AS processed, "
+    f"coalesce(bool_or(v.id = {DEFAULT_TARGET} AND distance <= round), false) AS target_found "
+    "FROM r, v LEFT JOIN d ON d.id = v.id WHERE v.id IS NOT NULL GROUP BY round"
+)

@@ -18,7 +18,7 @@ from sparklens.streaming.sinks import snapshot_writer, upsert_writer
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _start(writer, name: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start(writer, name: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return (
         writer.queryName(name)
         .option("checkpointLocation", checkpoint)
@@ -40,7 +40,7 @@ def start_status_counts(
     There are at most a thousand status values, so the table stays small.
     """
     writer = status_counts(lines).writeStream.outputMode("complete").format("memory")
-    return _start(writer, name, checkpoint, trigger)
+    return start(writer, name, checkpoint, trigger)
 
 
 def start_status_snapshots(
@@ -48,7 +48,7 @@ def start_status_snapshots(
 ) -> StreamingQuery:
     """Write the complete status-count table after each batch to ``folder/batch_id=<id>``."""
     writer = status_counts(lines).writeStream.outputMode("complete").foreachBatch(snapshot_writer(folder))
-    return _start(writer, name, checkpoint, trigger)
+    return start(writer, name, checkpoint, trigger)
 
 
 def start_host_counts(
@@ -58,7 +58,7 @@ def start_host_counts(
     which replace their rows in the versioned table under ``folder``."""
     counts = lines.select(host_of().alias("host")).groupBy("host").agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert_writer(folder, ["host"]))
-    return _start(writer, name, checkpoint, trigger)
+    return start(writer, name, checkpoint, trigger)
 
 
 def start_error_windows(
@@ -84,7 +84,7 @@ def start_error_windows(
         .select(F.col("w.start").alias("window_start"), "requests", "errors", (F.col("errors") / F.col("requests")).alias("error_share"))
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert_writer(folder, ["window_start"]))
-    return _start(writer, name, checkpoint, trigger)
+    return start(writer, name, checkpoint, trigger)
 
 
 def start_log_ingest(
@@ -97,7 +97,7 @@ def start_log_ingest(
     """
     parsed = parse_access_log(lines)
     writer = parsed.writeStream.outputMode("append").format("parquet").option("path", folder)
-    return _start(writer, name, checkpoint, trigger)
+    return start(writer, name, checkpoint, trigger)
 
 
 def start_status_by_file(
@@ -117,7 +117,7 @@ def start_status_by_file(
 
     tagged = lines.select("file_name", status_of().alias("status"))
     writer = tagged.writeStream.foreachBatch(write)
-    return _start(writer, name, checkpoint, trigger)
+    return start(writer, name, checkpoint, trigger)
 
 
 def start_rating_histogram(
@@ -126,7 +126,7 @@ def start_rating_histogram(
     """Running (rating, n) over a stream of rating rows, emitted whole to the memory table ``name``."""
     hist = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
     writer = hist.writeStream.outputMode("complete").format("memory")
-    return _start(writer, name, checkpoint, trigger)
+    return start(writer, name, checkpoint, trigger)
 
 
 def per_file_status_totals(appended: DataFrame) -> DataFrame:

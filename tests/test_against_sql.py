@@ -30,6 +30,20 @@ CASES = {
     "products_bought_together": (orders.products_bought_together, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "visitor_sessions": (access_logs.visitor_sessions, access_logs.VISITOR_SESSIONS_SQL),
     "user_item_recommendations": (movies.user_item_recommendations, movies.USER_ITEM_RECOMMENDATIONS_SQL),
+    "station_filled_minimums": (weather.station_filled_minimums, weather.STATION_FILLED_MINIMUMS_SQL),
+    "station_monthly_highs": (weather.station_monthly_highs, weather.STATION_MONTHLY_HIGHS_SQL),
+    "station_moving_highs": (weather.station_moving_highs, weather.STATION_MOVING_HIGHS_SQL),
+    "error_aftermath": (access_logs.error_aftermath, access_logs.ERROR_AFTERMATH_SQL),
+    "site_section_traffic": (access_logs.site_section_traffic, access_logs.SITE_SECTION_TRAFFIC_SQL),
+    "visitor_retention": (access_logs.visitor_retention, access_logs.VISITOR_RETENTION_SQL),
+    "genre_year_report": (movies.genre_year_report, movies.GENRE_YEAR_REPORT_SQL),
+    "user_star_profile": (movies.user_star_profile, movies.USER_STAR_PROFILE_SQL),
+    "product_revenue_classes": (orders.product_revenue_classes, orders.PRODUCT_REVENUE_CLASSES_SQL),
+    "hero_circle_density": (heroes.hero_circle_density, heroes.CIRCLE_DENSITY_SQL),
+    "hero_bfs_distances": (heroes.hero_bfs_distances, heroes.BFS_DISTANCES_SQL.format(source=1, max_hops=10)),
+    "hero_reach_counts": (heroes.hero_reach_counts, heroes.REACH_COUNTS_SQL),
+    "degrees_of_separation": (heroes.degrees_of_separation, heroes.SEPARATION_SQL),
+    "bfs_round_status": (heroes.bfs_round_status, heroes.ROUND_STATUS_SQL),
     "distinct_weather_readings": (weather.distinct_weather_readings, weather.DISTINCT_WEATHER_READINGS_SQL),
     "weather_quality_split": (weather.weather_quality_split, weather.WEATHER_QUALITY_SPLIT_SQL),
     "station_kind_grid": (weather.station_kind_grid, weather.STATION_KIND_GRID_SQL),

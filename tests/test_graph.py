@@ -120,14 +120,12 @@ def test_round_status_job(spark, tmp_path):
         heroes.hero_bfs_distances(spark, str(folder), source=5)
 
 
-def test_default_source_must_head_a_line(spark, sf001):
+def test_source_must_head_a_line(spark, sf001):
     from sparklens.plans import heroes
 
-    # The default source id does not occur in the small test graphs, so the
-    # search refuses to start rather than report an empty reach.
     with pytest.raises(ValueError, match="heads no line"):
-        heroes.hero_bfs_distances(spark, sf001)
-    got = heroes.hero_reach_counts(spark, sf001, source=1, max_hops=3).orderBy("distance").collect()
+        heroes.hero_bfs_distances(spark, sf001, source=-1)
+    got = heroes.hero_reach_counts(spark, sf001, max_hops=3).orderBy("distance").collect()
     assert got[0].distance == 0 and got[0].n == 1 and len(got) <= 4
 
 
