@@ -1,30 +1,20 @@
 """The one scalar function that is offered to SQL text by name.
 
-Pulling a year out of a title is a small per-value parse; it runs as an
-Arrow-batched pandas function so a whole batch crosses to Python at once.
+It is a SQL function, so the planner puts its body in place of each call.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The year is four ASCII digits in the parenthesised group that ends the title.
-TITLE_YEAR_PATTERN = r"\(([0-9]{4})\)\Z"
-
-
-def title_year_values(titles: pd.Series) -> pd.Series:
-    """The year of each title as a nullable integer series."""
-    years = titles.str.strip(" ").str.extract(TITLE_YEAR_PATTERN, expand=False)
-    return pd.to_numeric(years, errors="coerce").astype("Int32")
-
-
-title_year = F.pandas_udf(title_year_values, T.IntegerType())
+TITLE_YEAR_PATTERN = r"\(([0-9]{4})\)\z"
 
 
 def register_title_year(spark: SparkSession, name: str = "title_year") -> str:
     """Register the title-year function for SQL under ``name`` and return the name."""
-    spark.udf.register(name, title_year)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(title STRING) RETURNS INT "
+        f"RETURN CAST(nullif(regexp_extract(trim(title), r'{TITLE_YEAR_PATTERN}', 1), '') AS INT)"
+    )
     return name

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparklens.operators.sizing import DEFAULT_BROADCAST_ROWS, maybe_broadcast, row_count_at_most
+from sparklens.operators.sizing import BROADCAST_BYTES, maybe_broadcast, row_count_at_most
 from sparklens.operators.skew import dimension_join
 
 
@@ -83,29 +83,24 @@ def lookup_with_default(
     value: str,
     default: str | None,
     out: str | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = BROADCAST_BYTES,
     small_left: bool = False,
 ) -> DataFrame:
     """Left-join ``dim[value]`` onto ``df`` by ``key``; a missing key gives ``default``.
 
     ``dim`` is reduced to one row per key.  With ``small_left`` (the left side is
-    a short result such as a top-k list), ``dim`` is first cut down to the keys
-    the left side holds, through a broadcast semi-join of those keys, so only
-    those rows are ever shuffled.
+    a short result such as a top-k list) no key can be hot, and the join is a
+    plain one that runs the left side once.
     """
-    names = dim.select(key, value)
-    if small_left:
-        wanted = df.select(key).distinct()
-        names = names.join(maybe_broadcast(wanted, max_broadcast_rows), key, "left_semi")
-    names = one_per_key(names, key)
-    joined = dimension_join(df, names, key, "left", max_broadcast_rows)
+    names = one_per_key(dim.select(key, value), key)
+    joined = df.join(names, key, "left") if small_left else dimension_join(df, names, key, "left", max_broadcast_bytes)
     filled = F.coalesce(F.col(value), F.lit(default)) if default is not None else F.col(value)
     return joined.withColumn(out or value, filled)
 
 
-def join_names(df: DataFrame, names: DataFrame, key: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_names(df: DataFrame, names: DataFrame, key: str, max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Inner join to a name table (one row per key); keys without a name drop out."""
-    return df.join(maybe_broadcast(one_per_key(names, key), max_broadcast_rows), key, "inner")
+    return df.join(maybe_broadcast(one_per_key(names, key), max_broadcast_bytes), key, "inner")
 
 
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:

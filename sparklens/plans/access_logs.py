@@ -12,17 +12,12 @@ from pyspark.sql.window import WindowSpec
 
 from sparklens.functions.scalar import utc_date
 from sparklens.operators.logs import LINE_PATTERN, host_and_status, parse_access_log
+from sparklens.operators.quality import write_checked
 from sparklens.operators.ranking import top_k
 from sparklens.operators.temporal import with_next
 from sparklens.session import scratch_path
-from sparklens.sources import sinks
 from sparklens.sources.tables import read_table
 
-PARSED_SCHEMA = (
-    "file_name STRING, host STRING, event_time TIMESTAMP, method STRING, path STRING, "
-    "status STRING, size BIGINT, parsed BOOLEAN"
-)
-
 
 def access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The access log table (file_name, arrived_at, value)."""
@@ -48,30 +43,17 @@ def parsed_lines(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ())
 
 
 def access_log_parsed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse every line; write parsed rows to ``table`` and unparsed lines to ``quarantine``.
+    """Parse every line; write parsed rows to ``valid=true`` and the text of the others to ``valid=false`` under ``out_dir``.
 
     Returns all rows as written: parsed ones with their fields, unparsed ones
     with null fields and ``parsed`` false.
     """
     out = out_dir or scratch_path(spark, "access_log_parsed")
-    full = parse_access_log(access_log(spark, data_dir), keep=("value",)).persist()
-    try:
-        sinks.write_parquet(full.filter("parsed").drop("value"), f"{out}/table")
-        sinks.write_parquet(full.filter(~F.col("parsed")).select("file_name", "value"), f"{out}/quarantine")
-    finally:
-        full.unpersist()
-    good = spark.read.schema(PARSED_SCHEMA).parquet(f"{out}/table")
-    bad = spark.read.schema("file_name STRING, value STRING").parquet(f"{out}/quarantine").select(
-        "file_name",
-        F.lit(None).cast("string").alias("host"),
-        F.lit(None).cast("timestamp").alias("event_time"),
-        F.lit(None).cast("string").alias("method"),
-        F.lit(None).cast("string").alias("path"),
-        F.lit(None).cast("string").alias("status"),
-        F.lit(None).cast("bigint").alias("size"),
-        F.lit(False).alias("parsed"),
-    )
-    return good.unionByName(bad)
+    full = parse_access_log(access_log(spark, data_dir), keep=("value",))
+    # Only a line that failed is kept as it was.
+    full = full.withColumn("value", F.when(~F.col("parsed"), F.col("value")))
+    good, bad = write_checked(full, F.when(~F.col("parsed"), F.lit("not in the log format")), out)
+    return good.drop("value").unionByName(bad.drop("value", "reason"))
 
 
 def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,11 +102,7 @@ def count_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_rated_movies_of(rating_rows: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
-    """The k movies with most rating rows, named; titles are looked up only for those k.
-
-    The k winners (a proven bound) pick their titles through a broadcast
-    semi-join, and the resulting short title table is shipped to every task.
-    """
+    """The k movies with most rating rows, named; titles are looked up only for those k."""
     counts = rating_rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
     best = top_k(counts, [F.col("n").desc(), F.col("movie_id").asc()], k)
     named = lookup_with_default(
@@ -452,16 +448,13 @@ def similar_movies_for(
 ) -> DataFrame:
     """Best named neighbours of each given movie, above both (inclusive) thresholds.
 
-    Only the given movies' raters are paired.  With several movies the scored
-    neighbour table is cached, since ranking and naming both read it.
+    Only the given movies' raters are paired.
     """
     spark = rating_rows.sparkSession
     targets = spark.createDataFrame([(int(m),) for m in dict.fromkeys(movie_ids)], "movie_id long")
     scored = neighbour_similarity(rating_rows, targets)
     scored = scored.filter((F.col("score") >= min_score) & (F.col("view_count") >= min_support))
     scored = scored.select(F.col("target").alias("movie_id"), F.col("other").alias("other_id"), "score", "view_count")
-    if len(movie_ids) > 1:
-        scored = scored.persist()
     best = rank_neighbours(scored, k)
     named = lookup_with_default(
         best.withColumnRenamed("movie_id", "target_id").withColumnRenamed("other_id", "movie_id"),
@@ -620,7 +613,6 @@ def als_top10_all_users(
     model = ml.fit_als(dense.table, seed=seed)
     table = dense.recommendations(model.recommendForAllUsers(k))
     sinks.write_parquet(table, out)
-    dense.release()
     return spark.read.parquet(out)
 
 
@@ -652,7 +644,6 @@ def rating_model_selection(
     baseline = error(held.filter("test"), F.lit(mean))
     for table in (train, held):
         table.unpersist()
-    dense.release()
     found = [(float(reg), e, reg == best, tested if reg == best else None, baseline) for reg, e in errors.items()]
     schema = "regularisation double, validation_rmse double, chosen boolean, test_rmse double, baseline_rmse double"
     return files.inline_table(spark, found, schema)

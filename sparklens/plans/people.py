@@ -183,8 +183,8 @@ def friends_clean(
     """Deduplicate people, keep valid rows, quarantine the rest with a reason.
 
     Valid: age known and within 0..130, friend count known and not negative.
-    Writes ``valid`` and ``quarantine`` tables under ``out_dir`` and returns the
-    valid table as written.
+    Writes both, to ``valid=true`` and ``valid=false`` under ``out_dir``, and
+    returns the valid table as written.
     """
     out = out_dir or scratch_path(spark, "friends_clean")
     df = people(spark, data_dir).distinct()
@@ -194,8 +194,8 @@ def friends_clean(
         .when(F.col("friend_count").isNull(), F.lit("friend_count missing"))
         .when(F.col("friend_count") < 0, F.lit("friend_count negative"))
     )
-    write_checked(df, reason, f"{out}/valid", f"{out}/quarantine", sinks.write_parquet)
-    return spark.read.schema(FRIENDS).parquet(f"{out}/valid")
+    valid, _ = write_checked(df, reason, out)
+    return valid
 
 
 def sample_friends(

@@ -15,7 +15,7 @@ from sparklens.operators.quality import write_checked
 from sparklens.operators.relational import distinct_rows, filter_contains, row_count_at_most
 from sparklens.operators.temporal import last_known
 from sparklens.session import scratch_path
-from sparklens.sources import files, sinks
+from sparklens.sources import files
 from sparklens.sources.tables import WEATHER_READINGS, read_table
 
 
@@ -148,8 +148,8 @@ def weather_quality_split(
 ) -> DataFrame:
     """Deduplicated readings flagged ``usable`` (no failed quality check, value known).
 
-    Writes the usable rows to ``usable`` and the others, with a reason, to
-    ``quarantine`` under ``out_dir``; returns every written row with its flag.
+    Writes the usable rows to ``valid=true`` and the others, with a reason, to
+    ``valid=false`` under ``out_dir``; returns every written row with its flag.
     """
     out = out_dir or scratch_path(spark, "weather_quality")
     df = readings(spark, data_dir).distinct()
@@ -157,14 +157,8 @@ def weather_quality_split(
         F.when(F.col("q_flag").isNotNull(), F.lit("failed quality check"))
         .when(F.col("value").isNull(), F.lit("value missing"))
     )
-    write_checked(df, reason, f"{out}/usable", f"{out}/quarantine", sinks.write_parquet)
-    usable = spark.read.schema(WEATHER_READINGS).parquet(f"{out}/usable").withColumn("usable", F.lit(True))
-    unusable = (
-        spark.read.parquet(f"{out}/quarantine")
-        .select(*WEATHER_READINGS.fieldNames())
-        .withColumn("usable", F.lit(False))
-    )
-    return usable.unionByName(unusable)
+    usable, unusable = write_checked(df, reason, out)
+    return usable.withColumn("usable", F.lit(True)).unionByName(unusable.drop("reason").withColumn("usable", F.lit(False)))
 
 
 WEATHER_QUALITY_SPLIT_SQL = """

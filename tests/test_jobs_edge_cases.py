@@ -149,7 +149,7 @@ def test_salted_dimension_join_equals_plain_join(spark):
     dim = spark.createDataFrame([(m, f"t{m}") for m in range(0, 40)], "movie_id long, title string")
     for how in ("left", "inner"):
         want = sorted(tuple(r) for r in fact.join(dim, "movie_id", how).collect())
-        got = sorted(tuple(r) for r in dimension_join(fact, dim, "movie_id", how, max_broadcast_rows=0, rows_per_task=50).collect())
+        got = sorted(tuple(r) for r in dimension_join(fact, dim, "movie_id", how, max_broadcast_bytes=0, rows_per_task=50).collect())
         assert got == want
 
 

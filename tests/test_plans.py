@@ -61,3 +61,25 @@ def test_day_count_needs_no_distinct_expansion(spark, sf001):
 def test_pairing_is_an_equi_join(spark, sf001):
     p = plan(movies.movie_pair_similarity(spark, sf001))
     assert "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p
+
+
+def jobs_of(spark, run) -> int:
+    spark.sparkContext.setJobGroup(f"count-{id(run)}", "")
+    try:
+        run()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"count-{id(run)}"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.mark.parametrize("job", [movies.similar_movies, movies.most_rated_movies, movies.movie_pair_similarity, orders.products_bought_together])
+def test_planning_runs_no_jobs(spark, sf001, job):
+    assert jobs_of(spark, lambda: job(spark, sf001)) <= 1
+    rated = plan(movies.similar_movies(spark, sf001))
+    assert rated.count("Scan parquet") <= 4
+
+
+def test_split_tables_are_written_without_caching(spark, sf001):
+    for job in (access_logs.access_log_parsed, people.friends_clean, weather.weather_quality_split):
+        job(spark, sf001)
+        assert not spark.sparkContext._jsc.sc().getPersistentRDDs().size()
