@@ -11,10 +11,9 @@ passage of 50 words holds a whole run.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from hashlib import blake2b
-from itertools import accumulate
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklens.llm.common import documents, settle, text_slices
+from sparklens.llm.string_hash import Hasher, scramble, sequence_hashes
 
 SENTENCES = 3
 WORDS = 15
@@ -42,6 +42,7 @@ UNSPACED = (
 LETTER = re.compile(f"[{UNSPACED}]")
 UNIT = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
 LETTERS_PER_WORD = 2
+WIDE_SPACE = re.compile(r"[^\S\x00-\x7f]")
 # No more than this many runs can each make up more than this part of all repeats.
 COMMON_RUNS = 10_000
 
@@ -102,32 +103,80 @@ def _words(plain: str) -> float:
     return len(rest.split()) + letters / LETTERS_PER_WORD
 
 
-def runs(parts: list[str], least: int, words: int) -> list[tuple[int, int, bytes]]:
-    """(first, count, hash) of the run from each sentence on, as far as the text reaches."""
-    plain = [" ".join(p.split()) for p in parts]
-    filled = [i for i, p in enumerate(plain) if p]
+def _words_in(text: str, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash for each word of a text cut into parts, and for each part its first word and how many words it counts for."""
+    if not text.isascii() and WIDE_SPACE.search(text):
+        text = WIDE_SPACE.sub(" ", text)
+    data = np.frombuffer(text.encode(), np.uint8)
+    ends = np.cumsum(lengths)
+    if not text.isascii():
+        letters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        ends = letters[ends]
+    inside = np.zeros(len(data) + 1, bool)
+    inside[:-1] = data > 32
+    # A word also begins where a part does.
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    cuts = ends[:-1]
+    begins[cuts] = inside[cuts]
+    stops = inside[:-1] & ~inside[1:]
+    stops[cuts - 1] = inside[cuts - 1]
+    starts = np.flatnonzero(begins)
+    first = np.searchsorted(starts, np.append(0, ends))
+    counted = np.diff(first).astype(np.float64)
+    if not text.isascii() and LETTER.search(text):
+        places = np.append(0, np.cumsum(lengths))
+        counted = np.array([_words(" ".join(text[a:b].split())) if n else 0 for a, b, n in zip(places, places[1:], counted)])
+    return Hasher(data).stretches(starts, np.flatnonzero(stops) + 1), first, counted
+
+
+class Runs(NamedTuple):
+    """The runs of several consecutive parts of a text: first part, number of parts, and a hash in two halves."""
+
+    first: np.ndarray
+    count: np.ndarray
+    high: np.ndarray
+    low: np.ndarray
+
+
+def runs(text: str, lengths: Sequence[int], least: int, words: int) -> Runs:
+    """The run from each part on that has words, as far as the text reaches."""
+    hashes, first, counted = _words_in(text, np.asarray(lengths, np.int64)) if len(lengths) else (None, None, np.zeros(0))
+    filled = np.flatnonzero(counted)
     if len(filled) < least:
-        return []
-    done = np.cumsum([0] + [_words(plain[i]) for i in filled])
+        return Runs(*(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64)))
+    done = np.append(0, np.cumsum(counted[filled]))
     ends = np.maximum(np.searchsorted(done, done[:-1] + words), np.arange(len(filled)) + least)
-    coded = [plain[i].encode() for i in filled]
-    data, places = b"\n".join(coded), [0, *accumulate(len(c) + 1 for c in coded)]
-    return [
-        (filled[i], filled[end - 1] - filled[i] + 1, blake2b(data[places[i] : places[end] - 1], digest_size=16).digest())
-        for i, end in enumerate(ends[ends <= len(filled)].tolist())
-    ]
+    ends = ends[ends <= len(filled)]
+    begun, last = filled[: len(ends)], filled[ends - 1]
+    halves = [sequence_hashes(h, first[begun], first[last + 1]) for h in (hashes, scramble(hashes + np.uint64(1)))]
+    return Runs(begun, last - begun + 1, *halves)
 
 
-def _all_runs(docs: DataFrame, least: int, words: int) -> DataFrame:
+CUTS = "lengths array<int>, first array<int>, count array<int>, high array<long>, low array<long>, first_again array<int>, count_again array<int>"
+
+
+def _cuts(docs: DataFrame, least: int, words: int) -> DataFrame:
+    """For every row the lengths of its sentences, its different runs, and the runs that it has had before."""
+
+    def one(text: str) -> list[np.ndarray]:
+        lengths = np.fromiter(map(len, sentences(text)), np.int32)
+        found = runs(text, lengths, least, words)
+        _, new = np.unique(found.high, return_index=True)
+        old = np.ones(len(found.high), bool)
+        old[new] = False
+        new = np.sort(new)
+        plain = found.first.astype(np.int32), found.count.astype(np.int32)
+        return [lengths, plain[0][new], plain[1][new], found.high[new].view(np.int64), found.low[new].view(np.int64), plain[0][old], plain[1][old]]
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [c.split()[0] for c in CUTS.split(", ")]
         for part, texts in text_slices(batches):
-            found = [(row, *r) for row, t in enumerate(texts) for r in runs(sentences(t or ""), least, words)]
-            row, first, count, digest = zip(*found) if found else ((), (), (), ())
-            columns = [part.column("doc_id").take(pa.array(row, pa.int64())), pa.array(first, pa.int32()), pa.array(count, pa.int32())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(digest, pa.binary())], names=["doc_id", "first", "count", "run"])
+            columns = [pa.array(c, pa.list_(pa.from_numpy_dtype(c[0].dtype))) for c in zip(*(one(t or "") for t in texts))]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("version"), *columns], names=["doc_id", "version", *names])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, first int, count int, run binary")
+    return docs.select("doc_id", "version", "text").mapInArrow(run, f"doc_id {kind}, version long, {CUTS}")
 
 
 def remove_repeated_passages(docs: DataFrame, least: int = SENTENCES, words: int = WORDS, task_rows: int = 50_000) -> DataFrame:
@@ -135,40 +184,54 @@ def remove_repeated_passages(docs: DataFrame, least: int = SENTENCES, words: int
 
     The first occurrence of a run is the one in the smallest doc_id, and there
     the earliest.  White space inside sentences does not count.  A null text
-    counts as empty.  ``doc_id`` tells rows apart: rows that repeat an id and a
-    text count as one, and a row without an id stays whole.  A run with more than
-    ``task_rows`` rows is compared with its first occurrence by several tasks.
+    counts as empty.  Rows that share an id are not compared with each other, and
+    a row without an id stays whole.  A run with more than ``task_rows`` rows is
+    compared with its first occurrence by several tasks.
     """
-    found = _all_runs(docs.filter("doc_id is not null"), least, words)
-    place = F.struct("doc_id", "first")
-    seen = found.groupBy("run").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count(F.lit(1)).alias("n"))
-    again = settle(seen.filter("low < high").select("run", "low", "n"), "repeated-runs")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    cut = settle(_cuts(docs.filter("doc_id is not null"), least, words), "sentence-runs")
+    run = ["high", "low"]
+    found = cut.select("doc_id", "version", F.explode(F.arrays_zip("first", "count", *run)).alias("r")).select("doc_id", "version", "r.*")
+    seen = found.groupBy(*run).agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n"))
+    again = settle(seen.filter("n > 1"), "repeated-runs")
     # The rows of a very common run are split over several tasks.
     share = max((again.agg(F.sum("n")).first()[0] or 0) / COMMON_RUNS, task_rows)
-    common = again.filter(F.col("n") > share).select("run", F.ceil(F.col("n") / share).cast("int").alias("parts"))
+    common = again.filter(F.col("n") > share).select(*run, F.ceil(F.col("n") / share).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("doc_id", "first"), F.coalesce("parts", F.lit(1))).cast("int").alias("part")
-    spread = found.join(F.broadcast(common), "run", "left").select(*found.columns, part)
+    spread = found.join(F.broadcast(common), run, "left").select(*found.columns, part)
     each = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
-    again = again.join(F.broadcast(common), "run", "left").select("run", "low", each)
-    later = spread.join(again, ["run", "part"]).filter(place > F.col("low"))
-    covered = later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "count")).alias("covered"))
-    covered = settle(covered, "repeated-passages")
+    again = again.join(F.broadcast(common), run, "left").select(*run, "owner", each)
+    later = spread.join(again, [*run, "part"]).filter("doc_id > owner")
+    covered = later.groupBy("doc_id", "version").agg(F.collect_list("first").alias("first_later"), F.collect_list("count").alias("count_later"))
+    row = ["doc_id", "version"]
+    known = cut.select(*row, "lengths", "first_again", "count_again").dropDuplicates(row).join(covered, row, "left")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans = [(f"first_{c}", f"count_{c}") for c in ("again", "later")]
         for part, texts in text_slices(batches):
             total, removed, kept = [], [], []
-            for text, listed in zip(texts, part.column("covered").to_pylist()):
-                parts = sentences(text or "")
-                gone = {i for x in listed or () for i in range(x["first"], x["first"] + x["count"])}
-                total.append(len(parts))
-                kept.append("".join(p for i, p in enumerate(parts) if i not in gone))
-                removed.append(sum(i < len(parts) for i in gone))
+            for i, text in enumerate(t or "" for t in texts):
+                lengths = part.column("lengths")[i].values
+                if lengths is None:
+                    lengths = pa.array(map(len, sentences(text)), pa.int32())
+                gone = np.zeros(len(lengths) + 1, np.int64)
+                for first, count in spans:
+                    if (starts := part.column(first)[i].values) is not None:
+                        starts = starts.to_numpy()
+                        np.add.at(gone, starts, 1)
+                        np.add.at(gone, starts + part.column(count)[i].values.to_numpy(), -1)
+                gone = np.cumsum(gone[:-1]) > 0
+                total.append(len(gone))
+                removed.append(int(gone.sum()))
+                if removed[-1]:
+                    places = [0, *np.cumsum(lengths.to_numpy()).tolist()]
+                    text = "".join(text[places[i] : places[i + 1]] for i in np.flatnonzero(~gone).tolist())
+                kept.append(text)
             columns = [part.column("doc_id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_sentences", "n_removed", "kept"])
 
-    joined = docs.select("doc_id", "text").join(covered, "doc_id", "left")
-    return joined.mapInArrow(run, f"doc_id {kind}, n_sentences long, n_removed long, kept string")
+    return docs.join(known, row, "left").mapInArrow(remove, f"doc_id {kind}, n_sentences long, n_removed long, kept string")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

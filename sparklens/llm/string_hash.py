@@ -57,6 +57,14 @@ class Hasher:
         return scramble((self._sums[ends] - self._sums[starts]) * _inverses[starts])
 
 
+def sequence_hashes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each stretch of a sequence that is given by the hashes of its items."""
+    _room(len(items) + 1)
+    sums = np.zeros(len(items) + 1, np.uint64)
+    np.cumsum(items * _powers[: len(items)], out=sums[1:])
+    return scramble((sums[ends] - sums[starts]) * _inverses[starts])
+
+
 def word_run_hashes(text: str, words: int) -> np.ndarray:
     """Hashes of every run of ``words`` words of the lower-cased text, in order.
 

@@ -227,7 +227,7 @@ def test_every_shared_passage_of_fifty_words_holds_a_whole_run():
             shared = made(50)
             one, other = (space.join([*made(rng.randrange(40)), *shared, *made(rng.randrange(40))]) for _ in range(2))
             assert "".join(sentence_spans.sentences(one)) == one
-            found = [{r[2] for r in sentence_spans.runs(sentence_spans.sentences(t), 3, 15)} for t in (one, other)]
+            found = [set(sentence_spans.runs(t, list(map(len, sentence_spans.sentences(t))), 3, 15).high.tolist()) for t in (one, other)]
             assert found[0] & found[1]
 
 
