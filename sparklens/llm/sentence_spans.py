@@ -173,10 +173,11 @@ def _cuts(docs: DataFrame, least: int, words: int) -> DataFrame:
         names = [c.split()[0] for c in CUTS.split(", ")]
         for part, texts in text_slices(batches):
             columns = [pa.array(c, pa.list_(pa.from_numpy_dtype(c[0].dtype))) for c in zip(*(one(t or "") for t in texts))]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("version"), *columns], names=["doc_id", "version", *names])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "version", "row")), *columns], names=["doc_id", "version", "row", *names])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "version", "text").mapInArrow(run, f"doc_id {kind}, version long, {CUTS}")
+    rows = docs.select("doc_id", "version", F.monotonically_increasing_id().alias("row"), "text")
+    return rows.mapInArrow(run, f"doc_id {kind}, version long, row long, {CUTS}")
 
 
 def remove_repeated_passages(docs: DataFrame, least: int = SENTENCES, words: int = WORDS, task_rows: int = 50_000) -> DataFrame:
@@ -191,7 +192,7 @@ def remove_repeated_passages(docs: DataFrame, least: int = SENTENCES, words: int
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     cut = settle(_cuts(docs.filter("doc_id is not null"), least, words), "sentence-runs")
     run = ["high", "low"]
-    found = cut.select("doc_id", "version", F.explode(F.arrays_zip("first", "count", *run)).alias("r")).select("doc_id", "version", "r.*")
+    found = cut.select("doc_id", "row", F.explode(F.arrays_zip("first", "count", *run)).alias("r")).select("doc_id", "row", "r.*")
     seen = found.groupBy(*run).agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n"))
     again = settle(seen.filter("n > 1"), "repeated-runs")
     # The rows of a very common run are split over several tasks.
@@ -202,9 +203,9 @@ def remove_repeated_passages(docs: DataFrame, least: int = SENTENCES, words: int
     each = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
     again = again.join(F.broadcast(common), run, "left").select(*run, "owner", each)
     later = spread.join(again, [*run, "part"]).filter("doc_id > owner")
-    covered = later.groupBy("doc_id", "version").agg(F.collect_list("first").alias("first_later"), F.collect_list("count").alias("count_later"))
-    row = ["doc_id", "version"]
-    known = cut.select(*row, "lengths", "first_again", "count_again").dropDuplicates(row).join(covered, row, "left")
+    covered = later.groupBy("row").agg(F.collect_list("first").alias("first_later"), F.collect_list("count").alias("count_later"))
+    text = ["doc_id", "version"]
+    known = cut.select(*text, "row", "lengths", "first_again", "count_again").join(covered, "row", "left").dropDuplicates(text)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +232,7 @@ def remove_repeated_passages(docs: DataFrame, least: int = SENTENCES, words: int
             columns = [part.column("doc_id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_sentences", "n_removed", "kept"])
 
-    return docs.join(known, row, "left").mapInArrow(remove, f"doc_id {kind}, n_sentences long, n_removed long, kept string")
+    return docs.join(known, text, "left").mapInArrow(remove, f"doc_id {kind}, n_sentences long, n_removed long, kept string")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

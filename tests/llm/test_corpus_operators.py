@@ -153,6 +153,16 @@ def test_pieces_equal_the_library_s(docs, texts):
     assert all(found[i].ids == library.encode(t or "") and found[i].lossless for i, t in enumerate(texts))
 
 
+def test_long_text_without_spaces_is_cut_where_no_piece_crosses():
+    library = SentencePieceProcessor(model_file=piece_codec.model_path())
+    with open(piece_codec.model_path(), "rb") as f:
+        codec = piece_codec.PieceCodec(f.read())
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("的一是不了人我在有他这为之大来以个龘🎉é", k=n)) for n in (40, 20_000)]
+    texts += ["".join(rng.choices("abcdehiñß的龘ſ▁ .", k=rng.randint(1, 150))) for _ in range(300)]
+    assert [i.tolist() for i in codec.encode(texts)] == library.encode(texts)
+
+
 def test_near_duplicates_form_one_group(docs, texts):
     found = by_id(near_duplicates.near_duplicate_groups(docs))
     long = texts.index(prose(1, 600))
