@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,6 +37,30 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
+def join_repeated(rows: DataFrame, repeated: DataFrame, keys: Sequence[str], task_rows: int = 50_000) -> DataFrame:
+    """``rows`` joined with ``repeated``, which has one row for each key and its number of rows (``n``).
+
+    The rows of a key with more than ``task_rows``, or more than a ten-thousandth
+    of all, are split over several tasks.
+    """
+    share = max((repeated.agg(F.sum("n")).first()[0] or 0) / 10_000, task_rows)
+    # At most ten thousand keys.
+    common = F.broadcast(repeated.filter(F.col("n") > share).select(*keys, F.ceil(F.col("n") / share).cast("int").alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = F.pmod(F.xxhash64(*rows.columns), parts).cast("int").alias("_part")
+    each = F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
+    left = rows.join(common, list(keys), "left").select(*rows.columns, dealt)
+    right = repeated.join(common, list(keys), "left").select(*repeated.drop("n").columns, each)
+    return left.join(right, [*keys, "_part"]).drop("_part")
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], text: str = "text", most: int = SLICE_CHARS
 ) -> Iterator[tuple[pa.RecordBatch, list[str]]]:

@@ -8,12 +8,12 @@ backpropagation through time on a bounded sample of labelled text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ SAMPLE_DOCUMENTS = 3000
 SAMPLE_CHARS = 400
 WINDOW = 96
 HIDDEN = 12
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -206,16 +206,22 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
+def keep_identified(docs: DataFrame, wanted: Sequence[str] = ()) -> DataFrame:
     """The rows of ``docs`` whose language can be told; those without any letter go.
 
+    With ``wanted``, only texts predicted to be in one of these languages stay.
+    A row that has no ``lang`` gets the predicted one; all else is unchanged.
     Where no row has a language to learn from, every text with a letter stays.
     """
     model = train(docs.filter(~held_out()).select("text", "lang"))
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    named = identify(docs.select("*"), model)
-    return named.filter(F.col("lang_pred") != UNDETERMINED).select([F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
+    named = identify(rows, model).filter(F.col("lang_pred") != UNDETERMINED)
+    if wanted:
+        named = named.filter(F.col("lang_pred").isin(list(wanted)))
+    filled = {"lang": F.coalesce("doc.lang", "lang_pred").alias("lang")}
+    return named.select([filled.get(c, F.col(f"doc.`{c}`")) for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

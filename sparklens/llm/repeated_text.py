@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklens.llm.common import documents, settle, text_slices
+from sparklens.llm.common import documents, free_name, join_repeated, settle, text_slices
 from sparklens.llm.string_hash import BASE, Hasher, scramble
 
 SPAN = 200
@@ -143,10 +143,10 @@ def _single_starts(rows: DataFrame, span: int) -> DataFrame:
 
 def repeated_starts(docs: DataFrame, span: int = SPAN, common_seed: int = COMMON_SEED) -> DataFrame:
     """doc_id, first, count: the starts of strings of ``span`` bytes that also start elsewhere."""
-    found = _all_stretches(docs, span)
+    found = settle(_all_stretches(docs, span), "stretches")
     seeds = found.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-    seeds = seeds.filter("n > 1").select("seed", (F.col("low") < F.col("high")).alias("differ"))
-    shared = settle(found.join(seeds, "seed"), "shared-seeds")
+    seeds = settle(seeds.filter("n > 1").select("seed", "n", (F.col("low") < F.col("high")).alias("differ")), "repeated-seeds")
+    shared = settle(join_repeated(found, seeds, ["seed"]), "shared-seeds")
 
     kinds = shared.filter("differ").groupBy("seed", "whole").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "count")).alias("one")
@@ -222,14 +222,15 @@ def drop_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
     The same bytes go as in :func:`remove_repeats`; a character that was cut in
     two goes whole.  A null text stays null, and no row is dropped.
     """
-    starts = repeated_starts(docs, span).groupBy("doc_id").agg(F.collect_set(F.struct("first", "count")).alias("_starts"))
+    listed_in = free_name(docs, "starts")
+    starts = repeated_starts(docs, span).groupBy("doc_id").agg(F.collect_set(F.struct("first", "count")).alias(listed_in))
     names = docs.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
             left = [
                 cut(text.encode(), [(x["first"], x["count"]) for x in listed], span)[0].decode("utf-8", "ignore") if listed and text else text
-                for text, listed in zip(texts, part.column("_starts").to_pylist())
+                for text, listed in zip(texts, part.column(listed_in).to_pylist())
             ]
             changed = {"text": pa.array(left, pa.string())}
             if "n_chars" in names:
@@ -237,7 +238,7 @@ def drop_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
                 changed["n_chars"] = pa.array([None if t is None else len(t) for t in left], kind)
             yield pa.RecordBatch.from_arrays([changed.get(n, part.column(n)) for n in names], names=names)
 
-    return _with_starts(docs, starts).select(*[F.col(f"`{n}`") for n in names], "_starts").mapInArrow(run, docs.schema)
+    return _with_starts(docs, starts).select(*[F.col(f"`{n}`") for n in names], listed_in).mapInArrow(run, docs.schema)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklens.llm.common import documents, settle, text_slices
+from sparklens.llm.common import documents, join_repeated, settle, text_slices
 from sparklens.llm.string_hash import Hasher, scramble, sequence_hashes
 
 SENTENCES = 3
@@ -43,8 +43,6 @@ LETTER = re.compile(f"[{UNSPACED}]")
 UNIT = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
 LETTERS_PER_WORD = 2
 WIDE_SPACE = re.compile(r"[^\S\x00-\x7f]")
-# No more than this many runs can each make up more than this part of all repeats.
-COMMON_RUNS = 10_000
 
 
 @lru_cache(1 << 16)
@@ -195,14 +193,7 @@ def remove_repeated_passages(docs: DataFrame, least: int = SENTENCES, words: int
     found = cut.select("doc_id", "row", F.explode(F.arrays_zip("first", "count", *run)).alias("r")).select("doc_id", "row", "r.*")
     seen = found.groupBy(*run).agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n"))
     again = settle(seen.filter("n > 1"), "repeated-runs")
-    # The rows of a very common run are split over several tasks.
-    share = max((again.agg(F.sum("n")).first()[0] or 0) / COMMON_RUNS, task_rows)
-    common = again.filter(F.col("n") > share).select(*run, F.ceil(F.col("n") / share).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id", "first"), F.coalesce("parts", F.lit(1))).cast("int").alias("part")
-    spread = found.join(F.broadcast(common), run, "left").select(*found.columns, part)
-    each = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
-    again = again.join(F.broadcast(common), run, "left").select(*run, "owner", each)
-    later = spread.join(again, [*run, "part"]).filter("doc_id > owner")
+    later = join_repeated(found, again, run, task_rows).filter("doc_id > owner")
     covered = later.groupBy("row").agg(F.collect_list("first").alias("first_later"), F.collect_list("count").alias("count_later"))
     text = ["doc_id", "version"]
     known = cut.select(*text, "row", "lengths", "first_again", "count_again").join(covered, "row", "left").dropDuplicates(text)
