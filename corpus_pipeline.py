@@ -20,7 +20,7 @@ from sparklens.llm.repeated_text import drop_repeats
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go."""
+    """Documents whose language can be told, with that language where they had none; those without any letter go."""
     return keep_identified(docs)
 
 
