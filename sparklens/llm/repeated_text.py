@@ -152,7 +152,7 @@ def repeated_starts(docs: DataFrame, span: int = SPAN, common_seed: int = COMMON
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "count")).alias("one")
     )
     kinds = settle(kinds, "stretch-kinds")
-    recurring = shared.join(kinds.filter("n > 1").select("seed", "whole"), ["seed", "whole"])
+    recurring = join_repeated(shared, kinds.filter("n > 1").select("seed", "whole", "n"), ["seed", "whole"])
     columns = ["doc_id", "first", "count"]
     known = shared.filter("not differ").select(columns).unionByName(recurring.select(columns))
 

@@ -196,7 +196,8 @@ def remove_repeated_passages(docs: DataFrame, least: int = SENTENCES, words: int
     later = join_repeated(found, again, run, task_rows).filter("doc_id > owner")
     covered = later.groupBy("row").agg(F.collect_list("first").alias("first_later"), F.collect_list("count").alias("count_later"))
     text = ["doc_id", "version"]
-    known = cut.select(*text, "row", "lengths", "first_again", "count_again").join(covered, "row", "left").dropDuplicates(text)
+    covered = cut.select(*text, "row").join(covered, "row").drop("row").dropDuplicates(text)
+    known = cut.select(*text, "lengths", "first_again", "count_again").dropDuplicates(text).join(covered, text, "left")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
