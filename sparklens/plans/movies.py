@@ -525,19 +525,31 @@ def user_item_recommendations(
     """The k unrated movies most similar to the movies that each user rated highly, named.
 
     A movie's score is the sum of its similarities to the liked movies.
-    ``users`` selects whose rows are returned.  Neighbour lists are written
-    once, one row per movie, and meet the likes through a join that splits the
-    most liked movies.
+    ``users`` selects whose rows are returned.
     """
     rows = ratings(spark, data_dir)
+    chosen = rows if users is None else filter_in(rows, "user_id", list(users))
+    best = similar_to_liked(rows, chosen, min_rating, min_score, min_support, k)
+    named = lookup_with_default(best, movies(spark, data_dir), "movie_id", "title", UNKNOWN_MOVIE)
+    return named.select("user_id", "rank", "movie_id", "title", "score")
+
+
+def similar_to_liked(
+    rows: DataFrame, chosen: DataFrame, min_rating: int = 4, min_score: float = 0.97, min_support: int = 50, k: int = 10
+) -> DataFrame:
+    """user_id, rank, movie_id and score of the movies most similar to those liked in ``chosen``.
+
+    Similarity comes from all ``rows``.  Neighbour lists are written once, one
+    row per movie, and meet the likes through a join that splits the most liked
+    movies.
+    """
     pairs = pair_similarity(rows).filter((F.col("score") >= min_score) & (F.col("view_count") >= min_support))
     ways = [pairs.select(F.col(a).alias("movie_id"), F.struct(F.col(b).alias("other"), "score").alias("near"))
             for a, b in (("item0", "item1"), ("item1", "item0"))]
-    path = scratch_path(spark, "movie_neighbours")
+    path = scratch_path(rows.sparkSession, "movie_neighbours")
     sinks.write_parquet(ways[0].unionByName(ways[1]).groupBy("movie_id").agg(F.collect_list("near").alias("near")), path)
-    neighbours = spark.read.schema("movie_id long, near array<struct<other: long, score: double>>").parquet(path)
+    neighbours = rows.sparkSession.read.schema("movie_id long, near array<struct<other: long, score: double>>").parquet(path)
 
-    chosen = rows if users is None else filter_in(rows, "user_id", list(users))
     rated = chosen.groupBy("user_id", "movie_id").agg(F.max("rating").alias("best"))
     liked = rated.filter(F.col("best") >= min_rating).select("user_id", "movie_id")
     near = dimension_join(liked, neighbours, "movie_id", "inner").select("user_id", F.inline("near"))
@@ -545,8 +557,7 @@ def user_item_recommendations(
     new = summed.join(rated, ["user_id", "movie_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
     best = new.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    named = lookup_with_default(best, movies(spark, data_dir), "movie_id", "title", UNKNOWN_MOVIE)
-    return named.select("user_id", "rank", "movie_id", "title", "score")
+    return best.select("user_id", "rank", "movie_id", "score")
 
 
 # ---------------------------------------------------------------- ALS

@@ -1,7 +1,7 @@
-"""Regression jobs: elastic-net least squares of label on x, and a regression
-tree of house price per area on three features.
+"""Regression jobs: elastic-net least squares of label on x, a regression tree of
+house price per area on three features, and prices against comparable sales.
 
-Both split rows by the md5 of their key (first hex digit 0-7 trains), so the
+The two models split rows by the md5 of their key (first hex digit 0-7 trains), so the
 split is the same on every run and cluster layout.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparklens.functions.scalar import md5_half
 from sparklens.operators import ml
+from sparklens.operators.nearest import nearest_earlier
 from sparklens.sources import files
 from sparklens.sources.tables import read_table
 
@@ -133,3 +134,44 @@ def decision_tree_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     return decision_tree_mse_of(house_sales(spark, data_dir))
 
 
+def comparable_sales(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Every sale's price against the median of the ``k`` nearest earlier sales with a price.
+
+    Columns: sale_no, comparables (their number), farthest_m, expected_price and
+    difference.  The last three are null without comparables, and the difference
+    also where the sale has no price of its own.
+    """
+    sales = house_sales(spark, data_dir).select("sale_no", "transaction_date", "latitude", "longitude", "price_per_area")
+    priced = sales.filter("price_per_area is not null")
+    near = nearest_earlier(sales, priced, k, "sale_no", "transaction_date", "price_per_area")
+    summed = near.groupBy("sale_no").agg(
+        F.count(F.lit(1)).cast("int").alias("comparables"),
+        F.max("metres").alias("farthest_m"),
+        F.sort_array(F.collect_list("price_per_area")).alias("prices"),
+    )
+    middle = F.floor((F.col("comparables") - 1) / 2).cast("int"), F.floor(F.col("comparables") / 2).cast("int")
+    expected = (F.get("prices", middle[0]) + F.get("prices", middle[1])) / 2
+    judged = sales.join(summed.withColumn("expected_price", expected), "sale_no", "left")
+    return judged.select(
+        "sale_no",
+        F.coalesce("comparables", F.lit(0)).alias("comparables"),
+        "farthest_m",
+        "expected_price",
+        F.round(F.col("price_per_area") - F.col("expected_price"), 6).alias("difference"),
+    )
+
+
+COMPARABLE_SALES_SQL = """
+WITH d AS (SELECT s.sale_no, c.sale_no AS other, c.transaction_date AS sold, c.price_per_area AS price,
+                  CAST(round(12742000 * asin(least(1, sqrt(pow(sin(radians(c.latitude - s.latitude) / 2), 2)
+                      + cos(radians(s.latitude)) * cos(radians(c.latitude))
+                      * pow(sin(radians(c.longitude - s.longitude) / 2), 2))))) AS BIGINT) AS metres
+           FROM house_sales s JOIN house_sales c
+             ON c.transaction_date < s.transaction_date AND c.price_per_area IS NOT NULL),
+     n AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY sale_no ORDER BY metres, sold DESC, other) <= 5),
+     e AS (SELECT sale_no, count(*) AS comparables, max(metres) AS farthest_m, median(price) AS expected_price
+           FROM n GROUP BY sale_no)
+SELECT sale_no, CAST(coalesce(comparables, 0) AS INT) AS comparables, farthest_m, expected_price,
+       round(price_per_area - expected_price, 6) AS difference
+FROM house_sales LEFT JOIN e USING (sale_no)
+"""

@@ -90,6 +90,7 @@ CASES = {
     "linear_regression_predictions": (regression.linear_regression_predictions, regression.LINEAR_REGRESSION_PREDICTIONS_SQL),
     "regression_mse": (regression.regression_mse, regression.REGRESSION_MSE_SQL),
     "house_sales_split": (regression.house_sales_split, regression.HOUSE_SALES_SPLIT_SQL),
+    "comparable_sales": (regression.comparable_sales, regression.COMPARABLE_SALES_SQL),
 }
 
 
