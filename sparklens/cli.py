@@ -19,9 +19,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparklens.plans import access_logs, books, heroes, movies, orders, people, regression, weather
+from sparklens.plans import access_logs, books, heroes, movies, orders, people, recommender_trial, regression, weather
 
-PLAN_MODULES = (people, orders, weather, books, movies, heroes, access_logs, regression)
+PLAN_MODULES = (people, orders, weather, books, movies, heroes, access_logs, regression, recommender_trial)
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
