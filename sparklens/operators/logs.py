@@ -77,8 +77,7 @@ def parse_access_log(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     def when_ok(c: Column) -> Column:
         return F.when(ok, c)
 
-    return staged.select(
-        "file_name",
+    fields = F.struct(
         when_ok(g(1)).alias("host"),
         when_ok(F.col("_t")).alias("event_time"),
         when_ok(g(5)).alias("method"),
@@ -86,5 +85,7 @@ def parse_access_log(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         when_ok(g(8)).alias("status"),
         when_ok(size).cast("bigint").alias("size"),
         ok.alias("parsed"),
-        *keep,
     )
+    # A list of one: conditions on the fields then use the values, where they
+    # would otherwise be moved before the parsing and each repeat it.
+    return staged.select("file_name", F.inline(F.array(fields)), *keep)

@@ -23,16 +23,23 @@ from sparklens.streaming.jobs import start
 from sparklens.streaming.sinks import read_latest, upsert_writer
 
 PAUSE = 3600
+# Every line with a server error has this; the few others are told apart once parsed.
+MAYBE_ERROR = """value rlike '" 5[0-9][0-9] '"""
 ALERTS = "host string, streak_start timestamp, alert_time timestamp"
 
 
-def lines_in_time(lines: DataFrame, latest: str) -> DataFrame:
-    """Parsed lines no older at arrival than ``latest``, each row once, with a watermark on ``event_time``."""
+def answers_in_time(lines: DataFrame, latest: str) -> DataFrame:
+    """Parsed lines no older at arrival than ``latest``, with a watermark on ``event_time``; repeated rows stay."""
     parsed = parse_access_log(lines, keep=("arrived_at", "value")).filter("parsed")
     oldest = F.col("arrived_at") - F.expr(f"INTERVAL {latest}")
     in_time = parsed.filter((F.col("event_time") <= F.col("arrived_at")) & (F.col("event_time") >= oldest))
     # A line as old as the watermark counts as late, so it stays a second behind.
-    return in_time.withWatermark("event_time", f"{latest} 1 second").dropDuplicates(["file_name", "arrived_at", "value", "event_time"])
+    return in_time.withWatermark("event_time", f"{latest} 1 second")
+
+
+def each_row_once(lines: DataFrame) -> DataFrame:
+    """Drop repeated rows of :func:`answers_in_time`.  Every row given is remembered for a while, so leave out others first."""
+    return lines.dropDuplicates(["file_name", "arrived_at", "value", "event_time"])
 
 
 # ---------------------------------------------------------------- failures in a row
@@ -101,7 +108,7 @@ def start_failure_alerts(
     may still change are kept by host under ``folder/open`` and replaced as
     lines come in, so :func:`read_alerts` has the newest ones too.
     """
-    requests = lines_in_time(lines, latest).select(
+    requests = each_row_once(answers_in_time(lines, latest)).select(
         "host", F.unix_seconds("event_time").alias("second"), (F.col("status").cast("int") >= 400).alias("failed"), "event_time"
     )
     followed = requests.groupBy("host").applyInPandasWithState(
@@ -142,8 +149,8 @@ def start_error_log(
     lines: DataFrame, folder: str, name: str, checkpoint: str, latest: str = "4 days", trigger: dict | None = None
 ) -> StreamingQuery:
     """Append every server error (host, error_time, path, status) to ``folder/errors``."""
-    errors = lines_in_time(lines, latest).filter(F.col("status").cast("int").between(500, 599))
-    rows = errors.select("host", F.col("event_time").alias("error_time"), "path", "status")
+    errors = answers_in_time(lines.filter(MAYBE_ERROR), latest).filter(F.col("status").cast("int").between(500, 599))
+    rows = each_row_once(errors).select("host", F.col("event_time").alias("error_time"), "path", "status")
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/errors")
     return start(writer, name, checkpoint, trigger)
 
@@ -153,18 +160,26 @@ def start_recoveries(
 ) -> StreamingQuery:
     """Join errors with later good answers to the same client, into ``folder/recoveries``.
 
-    Both sides of the join have one row for each client and second, so an error
-    meets at most as many rows as the span has seconds; of these a batch keeps
-    the earliest.
+    Both sides of the join have one row for each client and second.  They meet by
+    client and stretch of time, as long as ``within``: an error looks for answers
+    in its own stretch and in the next.  So it meets at most the seconds of two
+    stretches, however busy its client is; of these a batch keeps the earliest.
     """
-    requests = lines_in_time(lines, latest).withColumn("code", F.col("status").cast("int"))
-
-    def seconds(condition, host: str, time: str) -> DataFrame:
-        return requests.filter(condition).select(F.col("host").alias(host), F.col("event_time").alias(time)).dropDuplicates([host, time])
-
-    errors = seconds(F.col("code").between(500, 599), "host", "error_time")
-    good = seconds(F.col("code") < 400, "good_host", "good_time")
-    soon = F.expr(f"host = good_host and good_time > error_time and good_time <= error_time + INTERVAL {within}")
+    code = F.col("status").cast("int")
+
+    def seconds(given: DataFrame, condition, host: str, time: str) -> DataFrame:
+        return answers_in_time(given, latest).filter(condition).select(F.col("host").alias(host), F.col("event_time").alias(time)).dropDuplicates([host, time])
+
+    errors = seconds(lines.filter(MAYBE_ERROR), code.between(500, 599), "host", "error_time")
+    good = seconds(lines, code < 400, "good_host", "good_time")
+    length = F.expr(f"unix_seconds(timestamp_seconds(0) + INTERVAL {within})")
+    own = F.floor(F.unix_seconds("error_time") / length)
+    errors = errors.withColumn("stretch", F.explode(F.array(own, own + 1)))
+    good = good.withColumn("good_stretch", F.floor(F.unix_seconds("good_time") / length))
+    soon = F.expr(
+        "host = good_host and stretch = good_stretch "
+        f"and good_time > error_time and good_time <= error_time + INTERVAL {within}"
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         first = batch.groupBy("host", "error_time").agg(F.min("good_time").alias("recovered_at"))

@@ -77,3 +77,18 @@ def test_alerts_and_recoveries_do_not_depend_on_batches(spark, workdir):
             wanted.append((host, second, str(status), min(good, default=None), min(good) - second if good else None))
     found = [(r.host, seconds(r.error_time), r.status, seconds(r.recovered_at), r.wait_s) for r in clients.read_recoveries(spark, f"{workdir}/out").collect()]
     assert sorted(found, key=str) == sorted(wanted, key=str)
+
+
+def test_recovery_state_holds_errors_only_and_meets_by_time(spark, workdir):
+    """A busy client's errors are not compared with all its answers, and good lines are not remembered to drop repeats of errors."""
+    lines = [line("a", s, 500 if s % 100 == 0 else 200) for s in range(0, 4000, 10)]
+    deliver(spark, f"{workdir}/in", 4000, lines)
+    stream = arrived_log_stream(spark, f"{workdir}/in")
+    log = clients.start_error_log(stream, f"{workdir}/out", "busy_errors", f"{workdir}/errors")
+    log.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in log.recentProgress) == 40
+    found = clients.start_recoveries(stream, f"{workdir}/out", "busy_recoveries", f"{workdir}/recoveries")
+    found.awaitTermination()
+    join = next(x for x in found._jsq.explainInternal(False).splitlines() if "StreamingSymmetricHashJoin" in x)
+    assert "stretch" in join.split("Inner")[0]
+    assert {r.wait_s for r in clients.read_recoveries(spark, f"{workdir}/out").collect()} == {10}
