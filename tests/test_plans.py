@@ -63,6 +63,11 @@ def test_pairing_is_an_equi_join(spark, sf001):
     assert "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p
 
 
+def test_neighbours_of_liked_movies_are_summed_before_any_shuffle(spark, sf001):
+    p = plan(movies.user_item_recommendations(spark, sf001))
+    assert "Exchange hashpartitioning" not in p[: p.index("Generate inline")]
+
+
 def jobs_of(spark, run) -> int:
     spark.sparkContext.setJobGroup(f"count-{id(run)}", "")
     try:
