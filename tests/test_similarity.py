@@ -2,8 +2,10 @@ import itertools
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
+from sparklens.operators import similarity
 from sparklens.operators.similarity import neighbour_similarity, pair_similarity
 
 SCHEMA = "user_id long, movie_id long, rating int"
@@ -62,6 +64,25 @@ def test_blocked_heavy_users_equal_brute_force(spark, block_rows):
     assert got == brute(rows)
 
 
+def test_co_ratings_are_summed_where_they_arise(spark):
+    df = spark.createDataFrame([(1, 10, 3), (1, 11, 4), (2, 10, 4), (2, 11, 3), (2, 12, 1)], SCHEMA)
+    plan = pair_similarity(df)._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan.split("FlatMapGroups")[0] and "FlatMapGroups" in plan
+    assert scores(pair_similarity(df, min_support=2)) == {(10, 11): (0.96, 2)}
+
+
+@pytest.mark.parametrize("step", [1, 5, 40])
+def test_sums_do_not_depend_on_the_step(monkeypatch, step):
+    rnd = random.Random(step)
+    lists = [[x for m in rnd.sample(range(9), 4) for x in (m, 1, 3, 9)] for _ in range(12)]
+    for block in (0, 1):
+        batches = [pa.RecordBatch.from_pydict({"b0": [0] * 6, "b1": [block] * 6, "left": half, "right": half}) for half in (lists[:6], lists[6:])]
+        monkeypatch.setattr(similarity, "STEP", 1 << 20)
+        want = pa.Table.from_batches(similarity._summed_pairs(iter(batches), 2)).to_pylist()
+        monkeypatch.setattr(similarity, "STEP", step)
+        assert pa.Table.from_batches(similarity._summed_pairs(iter(batches), 2)).to_pylist() == want != []
+
+
 def test_neighbours_equal_filtered_pairs(spark):
     rnd = random.Random(3)
     rows = [(rnd.randrange(20), rnd.randrange(12), rnd.randint(1, 5)) for _ in range(300)]
