@@ -1,6 +1,7 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparklens.operators import ml
@@ -99,3 +100,22 @@ def test_top10_for_every_user(spark, sf001, tmp_path):
         assert [r["rank"] for r in recs] == list(range(1, 11))
         assert len({r.movie_id for r in recs}) == 10
         assert all(a.score >= b.score for a, b in zip(recs, recs[1:]))
+
+
+@pytest.mark.parametrize("k", [3, 6, 40])
+def test_best_items_equal_the_highest_of_all_scores(spark, monkeypatch, k):
+    monkeypatch.setattr(ml, "USER_BLOCK", 4)
+    monkeypatch.setattr(ml, "ITEM_BLOCK", 5)
+    rows = [(u, i, float(1 + u * i % 5)) for u in range(9) for i in range(17) if (u + i) % 3]
+    table = spark.createDataFrame(rows, "u int, i int, rating float")
+    model = ml.fit_als(table)
+    users, items = ({r.id: r.features for r in side.collect()} for side in (model.userFactors, model.itemFactors))
+    rated = {(u, i) for u, i, _ in rows if u != 2}
+    for seen, asked in ((None, set(users)), (table.filter("u <> 2").select("u", "i"), set(users) - {2})):
+        got = {r.u: r.recommendations for r in ml.best_items(model, k, seen).collect()}
+        assert set(got) == asked
+        for u, found in got.items():
+            scores = {i: sum(a * b for a, b in zip(users[u], f)) for i, f in items.items() if seen is None or (u, i) not in rated}
+            assert [r.rating for r in found] == pytest.approx(sorted(scores.values(), reverse=True)[:k], abs=1e-4)
+            assert len({r.i for r in found}) == len(found)
+            assert all(scores[r.i] == pytest.approx(r.rating, abs=1e-4) for r in found)
