@@ -9,8 +9,11 @@ offered there.  Cubes have no seam at the date line and do not shrink towards th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +53,15 @@ def _reach(size: Column) -> Column:
     return _edge(size) * 3**0.5 + 1
 
 
+def _nearest_at_once(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Only the ``k`` nearest of each row's places that come in one batch."""
+    nearest = [("_key", "ascending"), ("metres", "ascending"), ("_time1", "descending"), ("_key1", "ascending")]
+    for batch in batches:
+        batch = batch.sort_by(nearest)
+        row = batch["_key"].dictionary_encode().indices.to_numpy()
+        yield batch.filter(pa.array(np.arange(len(row)) - np.searchsorted(row, row) < k))
+
+
 def nearest_earlier(
     rows: DataFrame, known: DataFrame, k: int, key: str, time: str, value: str, latitude: str = "latitude", longitude: str = "longitude"
 ) -> DataFrame:
@@ -91,6 +103,12 @@ def nearest_earlier(
     # From the straight line through the earth to the way along its surface.
     along = F.asin(F.least(straight / (2 * EARTH_RADIUS_M), F.lit(1.0))) * (2 * EARTH_RADIUS_M)
     found = found.select("_key", "_time1", "_key1", "_value1", F.round(along).cast("long").alias("metres"))
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _nearest_at_once(batches, k)
+
+    # A row's places in a cube come one after the other: most leave here, before anything is sorted.
+    found = found.mapInArrow(thin_out, found.schema)
     nearest = Window.partitionBy("_key").orderBy("metres", F.desc("_time1"), "_key1")
     ranked = found.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= k)
     return ranked.select(F.col("_key").alias(key), "place", "metres", F.col("_value1").alias(value))

@@ -3,7 +3,9 @@
 import math
 import random
 
-from sparklens.operators.nearest import EARTH_RADIUS_M, nearest_earlier
+import pyarrow as pa
+
+from sparklens.operators.nearest import EARTH_RADIUS_M, _nearest_at_once, nearest_earlier
 
 SCHEMA = "id long, day double, latitude double, longitude double, price double"
 
@@ -58,3 +60,13 @@ def test_ties_missing_values_and_few_places(spark):
     assert found(spark, rows, 2) == by_all_pairs(rows, 2)
     assert {r for r in found(spark, rows, 3) if r[0] == 4} == {(4, 1, 0, 7.0), (4, 2, 0, 5.0), (4, 3, 0, 6.0)}
     assert found(spark, rows[:1], 3) == set() == found(spark, [], 3)
+
+
+def test_far_places_leave_before_they_are_sorted(spark):
+    rows = [(i, float(i % 3), 10 + i * 1e-5, 10.0, 1.0) for i in range(60)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    plan = nearest_earlier(df, df, 2, "id", "day", "price")._jdf.queryExecution().sparkPlan().toString()
+    assert "MapInArrow" in plan
+    columns = {"_key": [7, 5, 7, 7, 5], "metres": [3, 1, 2, 2, 9], "_time1": [1.0, 1.0, 1.0, 2.0, 1.0], "_key1": [1, 2, 3, 4, 5]}
+    (kept,) = _nearest_at_once(iter([pa.RecordBatch.from_pydict(columns)]), 2)
+    assert sorted(zip(*kept.select(["_key", "_key1"]).to_pydict().values())) == [(5, 2), (5, 5), (7, 3), (7, 4)]
