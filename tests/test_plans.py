@@ -85,6 +85,9 @@ def test_planning_runs_no_jobs(spark, sf001, job):
 
 
 def test_split_tables_are_written_without_caching(spark, sf001):
+    # Factors of models fitted by other tests stay cached until they are collected.
+    for earlier in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+        earlier.unpersist()
     for job in (access_logs.access_log_parsed, people.friends_clean, weather.weather_quality_split):
         job(spark, sf001)
         assert not spark.sparkContext._jsc.sc().getPersistentRDDs().size()
